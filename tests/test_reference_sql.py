@@ -1,0 +1,44 @@
+"""Every job with reference SQL returns the same rows as DuckDB running it."""
+
+from __future__ import annotations
+
+import importlib
+import os
+
+import pytest
+
+from encore.plans import reference_sql, reference_sql_names
+from tests.oracle import assert_same
+
+JOB_MODULES = [
+    "encore.plans.questions",
+    "encore.plans.charts",
+    "encore.plans.findings",
+    "encore.plans.measures",
+    "encore.plans.engagement",
+    "encore.plans.lifecycle",
+    "encore.plans.quality",
+    "encore.plans.drops",
+    "encore.plans.models",
+]
+
+
+def find_job(name):
+    for mod_name in JOB_MODULES:
+        try:
+            mod = importlib.import_module(mod_name)
+        except ModuleNotFoundError:
+            continue
+        if hasattr(mod, name):
+            return getattr(mod, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_root, name, scale):
+    folder = os.path.join(data_root, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    job = find_job(name)
+    assert_same(job(spark, folder), folder, reference_sql(name))
