@@ -7,6 +7,8 @@ build_calendar -> one row per day of a year.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,16 +39,18 @@ _TRACK_TYPES = {
 }
 
 
-def stage_listens(listens: DataFrame) -> DataFrame:
+def stage_listens(listens: DataFrame, keep_revenue: bool = False) -> DataFrame:
     """Keep events with a known, non-negative listening time.
 
     The filter also drops NULL durations.  Nothing else is removed: repeated
     rows are valid repeated events, and odd keys, hours and sources are left
-    for the quality checks.  Output: the ten event columns, typed.
+    for the quality checks.  Output: the ten event columns, typed, and
+    `revenue_cents` as an eleventh when `keep_revenue` is set.
     """
-    return listens.where(F.col("listen_duration_sec") >= 0).select(
-        *[F.col(c).cast(t).alias(c) for c, t in _EVENT_TYPES.items()]
-    )
+    columns = [F.col(c).cast(t).alias(c) for c, t in _EVENT_TYPES.items()]
+    if keep_revenue:
+        columns.append(F.col("revenue_cents").cast("bigint").alias("revenue_cents"))
+    return listens.where(F.col("listen_duration_sec") >= 0).select(*columns)
 
 
 def stage_tracks(tracks: DataFrame) -> DataFrame:
@@ -54,24 +58,27 @@ def stage_tracks(tracks: DataFrame) -> DataFrame:
     return tracks.select(*[F.col(c).cast(t).alias(c) for c, t in _TRACK_TYPES.items()])
 
 
-def enrich_listens(staged: DataFrame, tracks: DataFrame) -> DataFrame:
+def enrich_listens(staged: DataFrame, tracks: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Staged events with `completion_ratio` and `is_engaged_stream`.
 
     A left join to every catalog row: a track listed k times yields k rows and
     an unknown or NULL track keeps one row with a NULL ratio.  The catalog side
-    is broadcast only when a row count proves it small.
+    is broadcast only when a row count proves it small.  Catalog columns named
+    in `carry` are appended from the same join.
     """
-    lengths = tracks.select(
+    catalog = tracks.select(
         F.col("track_id").cast("bigint").alias("track_id"),
         F.col("total_duration_sec").cast("bigint").alias("_track_length"),
+        *[F.col(c).alias(f"_carry_{c}") for c in carry],
     )
-    joined = join_dimension(staged, lengths, on="track_id", how="left")
+    joined = join_dimension(staged, catalog, on="track_id", how="left")
     return joined.select(
         *EVENT_COLUMNS,
         completion_ratio("listen_duration_sec", "_track_length").alias("completion_ratio"),
         engaged_flag("is_skipped", "listen_duration_sec", "_track_length").alias(
             "is_engaged_stream"
         ),
+        *[F.col(f"_carry_{c}").alias(c) for c in carry],
     )
 
 
