@@ -20,6 +20,7 @@ JOB_MODULES = [
     "encore.plans.quality",
     "encore.plans.drops",
     "encore.plans.models",
+    "encore.plans.storage",
 ]
 
 
