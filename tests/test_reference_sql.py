@@ -21,6 +21,7 @@ JOB_MODULES = [
     "encore.plans.drops",
     "encore.plans.models",
     "encore.plans.storage",
+    "encore.plans.streaming",
 ]
 
 
