@@ -2,8 +2,8 @@
 accepted-values and uniqueness, each reported with its failure count.
 
 NULLs pass every test except the not-null ones.  The fact-level tests share
-one grouped pass over the fact, grouped by (track_id, stream_source), so the
-relationship and accepted-values tests read aggregated rows.
+one grouped pass over the fact, grouped by (track_id, stream_source); the
+relationship and accepted-values tests then read those aggregated rows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.quality import orphan_rows
+from encore.operators.quality import mark_known
 from encore.tables import ACCEPTED_SOURCES
 
 MODEL_TESTS = [
@@ -33,19 +33,18 @@ def run_model_tests(fct: DataFrame, stg_tracks: DataFrame, mart: DataFrame) -> D
         F.count_if(F.col("user_id").isNull()).alias("null_user"),
         F.count_if(F.col("is_engaged_stream").isNull()).alias("null_engaged"),
     )
-    fact = per_key.agg(
+    marked = mark_known(per_key, "track_id", stg_tracks, "track_id", "_track_known")
+    unaccepted = F.col("stream_source").isNotNull() & ~F.col("stream_source").isin(*ACCEPTED_SOURCES)
+    fact = marked.agg(
         F.coalesce(F.sum("null_user"), F.lit(0)).alias("not_null_fct_user_id"),
         F.coalesce(F.sum(F.when(F.col("track_id").isNull(), F.col("rows"))), F.lit(0)).alias(
             "not_null_fct_track_id"
         ),
         F.coalesce(F.sum("null_engaged"), F.lit(0)).alias("not_null_fct_is_engaged_stream"),
-    )
-    known_tracks = per_key.where(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.sum("rows").alias("rows"))
-    relationships = orphan_rows(known_tracks, "track_id", stg_tracks, "track_id").scalar()
-    unaccepted = (
-        per_key.where(F.col("stream_source").isNotNull() & ~F.col("stream_source").isin(*ACCEPTED_SOURCES))
-        .agg(F.count_distinct("stream_source").alias("n"))
-        .scalar()
+        F.coalesce(
+            F.sum(F.when(F.col("track_id").isNotNull() & ~F.col("_track_known"), F.col("rows"))), F.lit(0)
+        ).alias("relationships_fct_track_id"),
+        F.count_distinct(F.when(unaccepted, F.col("stream_source"))).alias("accepted_values_fct_stream_source"),
     )
     per_source = mart.groupBy("stream_source").agg(F.count(F.lit(1)).alias("n"))
     mart_counts = mart.agg(
@@ -57,8 +56,8 @@ def run_model_tests(fct: DataFrame, stg_tracks: DataFrame, mart: DataFrame) -> D
         "not_null_fct_user_id",
         "not_null_fct_track_id",
         "not_null_fct_is_engaged_stream",
-        relationships.alias("relationships_fct_track_id"),
-        unaccepted.alias("accepted_values_fct_stream_source"),
+        "relationships_fct_track_id",
+        "accepted_values_fct_stream_source",
         mart_counts.select("null_source").scalar().alias("not_null_mart_stream_source"),
         mart_counts.select("null_skip").scalar().alias("not_null_mart_skip_rate_pct"),
         duplicated.alias("unique_mart_stream_source"),

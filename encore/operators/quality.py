@@ -58,25 +58,49 @@ def check_not_null(frame: DataFrame, columns=tuple(REQUIRED_EVENT_COLUMNS)) -> D
     return _unpivot_counts(counts, columns, "column_name")
 
 
-def _keys(dim: DataFrame, key: str) -> DataFrame:
-    return dim.select(F.col(key).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
+def _keys(dim: DataFrame, key: str, alias: str = "_parent_key") -> DataFrame:
+    return dim.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()).distinct()
+
+
+def mark_known(per_key: DataFrame, key: str, dim: DataFrame, dim_key: str, marker: str) -> DataFrame:
+    """`per_key` with `marker` true when its key exists in the dimension.
+
+    A left outer join of aggregated rows against the distinct dimension keys;
+    unlike an anti join, Catalyst keeps it above the aggregation, so the join
+    sees one row per key rather than one per event.
+    """
+    keys = _keys(dim, dim_key, f"_{marker}_key").withColumn(marker, F.lit(True))
+    joined = per_key.join(keys, per_key[key] == F.col(f"_{marker}_key"), "left").drop(f"_{marker}_key")
+    return joined.withColumn(marker, F.coalesce(F.col(marker), F.lit(False)))
 
 
 def orphan_rows(per_key: DataFrame, key: str, dim: DataFrame, dim_key: str, rows: str = "rows") -> DataFrame:
     """One row: sum of `rows` over keys that are NULL or absent from the dimension."""
-    orphans = per_key.join(_keys(dim, dim_key), per_key[key] == F.col("_parent_key"), "left_anti")
-    return orphans.agg(F.coalesce(F.sum(rows), F.lit(0)).cast("bigint").alias("violations"))
+    marked = mark_known(per_key, key, dim, dim_key, "_known")
+    return marked.agg(
+        F.coalesce(F.sum(F.when(~F.col("_known"), F.col(rows))), F.lit(0)).cast("bigint").alias("violations")
+    )
 
 
 def check_foreign_keys(listens: DataFrame, tracks: DataFrame, platforms: DataFrame) -> DataFrame:
-    """Rows whose track or platform key is NULL or missing from its dimension."""
-    per_track = listens.groupBy("track_id").agg(F.count(F.lit(1)).alias("rows"))
-    per_platform = listens.groupBy("platform_id").agg(F.count(F.lit(1)).alias("rows"))
-    t = orphan_rows(per_track, "track_id", tracks, "track_id").select(F.lit("track_id").alias("target"), "violations")
-    p = orphan_rows(per_platform, "platform_id", platforms, "platform_id").select(
-        F.lit("platform_id").alias("target"), "violations"
+    """Rows whose track or platform key is NULL or missing from its dimension.
+
+    One aggregation of the events per (track_id, platform_id), then both key
+    lookups on the aggregated rows.
+    """
+    per_key = listens.groupBy("track_id", "platform_id").agg(F.count(F.lit(1)).alias("rows"))
+    marked = mark_known(mark_known(per_key, "track_id", tracks, "track_id", "_track_known"),
+                        "platform_id", platforms, "platform_id", "_platform_known")
+    totals = marked.agg(
+        F.coalesce(F.sum(F.when(~F.col("_track_known"), F.col("rows"))), F.lit(0)).cast("bigint").alias("track_id"),
+        F.coalesce(F.sum(F.when(~F.col("_platform_known"), F.col("rows"))), F.lit(0)).cast("bigint").alias(
+            "platform_id"
+        ),
+    )
+    pairs = F.array(
+        *[F.struct(F.lit(t).alias("target"), F.col(t).alias("violations")) for t in ("track_id", "platform_id")]
     )
-    return t.unionByName(p).select("target", "violations", (F.col("violations") == 0).alias("passed"))
+    return totals.select(F.inline(pairs)).select("target", "violations", (F.col("violations") == 0).alias("passed"))
 
 
 def _range_check(frame: DataFrame, bad, col: str) -> DataFrame:
@@ -250,6 +274,13 @@ def raw_listens_gate(spark: SparkSession, listens: DataFrame, tracks: DataFrame,
         F.count_if(edit & F.col("is_skipped").isNotNull()).alias("edit_known"),
     ]
     per_key = listens.groupBy("track_id", "platform_id").agg(*counters)
+    marked = mark_known(
+        mark_known(per_key, "track_id", tracks, "track_id", "_track_known"),
+        "platform_id",
+        platforms,
+        "platform_id",
+        "_platform_known",
+    )
     sums = [
         "rows",
         *[n for n, _ in row_level_checks()],
@@ -262,9 +293,13 @@ def raw_listens_gate(spark: SparkSession, listens: DataFrame, tracks: DataFrame,
         "edit_true",
         "edit_known",
     ]
-    totals = per_key.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in sums])
-    track_orphans = orphan_rows(per_key, "track_id", tracks, "track_id").scalar()
-    platform_orphans = orphan_rows(per_key, "platform_id", platforms, "platform_id").scalar()
+    totals = marked.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in sums],
+        F.coalesce(F.sum(F.when(~F.col("_track_known"), F.col("rows"))), F.lit(0)).cast("bigint").alias("track_in_tracks"),
+        F.coalesce(F.sum(F.when(~F.col("_platform_known"), F.col("rows"))), F.lit(0)).cast("bigint").alias(
+            "platform_in_platforms"
+        ),
+    )
     skip_rate = _fraction(F.col("skip_true"), F.col("skip_known"))
     algo_rate = _fraction(F.col("algo_true"), F.col("algo_known"))
     edit_rate = _fraction(F.col("edit_true"), F.col("edit_known"))
@@ -272,8 +307,8 @@ def raw_listens_gate(spark: SparkSession, listens: DataFrame, tracks: DataFrame,
         F.lit(0).cast("bigint").alias("columns_present"),
         F.when(F.col("rows") == 0, 1).otherwise(0).cast("bigint").alias("non_empty"),
         *[F.col(n) for n, _ in row_level_checks()],
-        track_orphans.alias("track_in_tracks"),
-        platform_orphans.alias("platform_in_platforms"),
+        "track_in_tracks",
+        "platform_in_platforms",
         F.when(F.coalesce(skip_rate.between(0.15, 0.45), F.lit(False)), 0).otherwise(1).alias("skip_rate_plausible"),
         F.when(
             (F.col("algo_rows") > 0) & (F.col("edit_rows") > 0),
