@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.rates import rate_pct
+from encore.functions.rates import completion_ratio, engaged_flag, half_up_ratio, rate_pct
+from encore.operators.joins import join_dimension
 
 MART_COLUMNS = [
     "stream_source",
@@ -42,8 +43,6 @@ def mart_from_counters(counters: DataFrame) -> DataFrame:
     `counters` has stream_source, streams, skipped, skip_known, engaged,
     engaged_known, completion_sum, completion_known, liked, like_known.
     """
-    from encore.functions.rates import half_up_ratio
-
     return counters.select(
         "stream_source",
         F.col("streams").cast("bigint").alias("streams"),
@@ -69,3 +68,42 @@ def mart_counters(enriched: DataFrame, keys=("stream_source",)) -> DataFrame:
         F.count_if("is_liked").alias("liked"),
         F.count("is_liked").alias("like_known"),
     )
+
+
+def discovery_mart_from_staged(staged: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The mart over the enriched fact, computed without enriching every event.
+
+    Events are first counted per (source, track, seconds, skip and like
+    flags); the catalog join and the ratio then work on those counted rows,
+    and every counter is weighted by the count.  A hot track collapses to a
+    few thousand rows before any shuffle, whatever its event volume.  The
+    result equals `discovery_mart(enrich_listens(staged, tracks))`.
+    """
+    keys = ["stream_source", "track_id", "listen_duration_sec", "is_skipped", "is_liked"]
+    counted = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    lengths = tracks.select("track_id", F.col("total_duration_sec").alias("_len"))
+    joined = join_dimension(counted, lengths, "track_id", "left")
+    completion = completion_ratio("listen_duration_sec", "_len")
+    engaged = engaged_flag("is_skipped", "listen_duration_sec", "_len")
+    n = F.col("n")
+
+    def weighted_true(flag):
+        return F.coalesce(F.sum(F.when(flag, n)), F.lit(0))
+
+    def weighted_known(flag):
+        return F.coalesce(F.sum(F.when(flag.isNotNull(), n)), F.lit(0))
+
+    counters = joined.groupBy("stream_source").agg(
+        F.sum(n).alias("streams"),
+        weighted_true(F.col("is_skipped")).alias("skipped"),
+        weighted_known(F.col("is_skipped")).alias("skip_known"),
+        weighted_true(engaged).alias("engaged"),
+        weighted_known(engaged).alias("engaged_known"),
+        F.sum(completion * n).alias("completion_sum"),
+        weighted_known(completion).alias("completion_known"),
+        weighted_true(F.col("is_liked")).alias("liked"),
+        weighted_known(F.col("is_liked")).alias("like_known"),
+    )
+    return mart_from_counters(counters).orderBy(
+        F.col("skip_rate_pct").desc_nulls_last(), F.col("stream_source").asc_nulls_last()
+    )

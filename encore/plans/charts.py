@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import charts as c
-from encore.operators.marts import discovery_mart as build_mart
-from encore.operators.staging import enrich_listens, stage_listens
+from encore.operators.marts import discovery_mart_from_staged
+from encore.operators.staging import stage_listens
 from encore.tables import Star
 
 
@@ -39,4 +39,4 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
 def discovery_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Per-source KPIs over the enriched event fact."""
     star = Star(spark, folder)
-    return build_mart(enrich_listens(stage_listens(star.listens), star.tracks))
+    return discovery_mart_from_staged(stage_listens(star.listens), star.tracks)

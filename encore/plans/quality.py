@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import quality as qc
-from encore.operators.marts import discovery_mart
-from encore.operators.staging import enrich_listens, stage_listens
+from encore.operators.marts import discovery_mart_from_staged
+from encore.operators.staging import stage_listens
 from encore.tables import Star
 
 
@@ -49,7 +49,7 @@ def check_accepted_sources(spark: SparkSession, folder: str) -> DataFrame:
 def check_unique_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Key uniqueness of the per-source KPI mart."""
     star = Star(spark, folder)
-    return qc.check_unique_mart(discovery_mart(enrich_listens(stage_listens(star.listens), star.tracks)))
+    return qc.check_unique_mart(discovery_mart_from_staged(stage_listens(star.listens), star.tracks))
 
 
 def check_skip_rate_bounds(spark: SparkSession, folder: str) -> DataFrame:
