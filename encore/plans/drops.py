@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.sources import drops as d
+from encore.sources.landing import land_listen_drops
 from encore.tables import Star
 
 
 def load_listen_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed event rows of the good delivered lines."""
-    return d.parse_listen_drops(Star(spark, folder).listen_drops)
+    """Land the delivered files; return their typed good rows as stored."""
+    good, _ = land_listen_drops(spark, Star(spark, folder).listen_drops)
+    return good
 
 
 def reject_drop_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered lines that fail typed parsing, with a reason each."""
-    return d.reject_drop_lines(Star(spark, folder).listen_drops)
+    """Land the delivered files; return their quarantined lines with reasons."""
+    _, bad = land_listen_drops(spark, Star(spark, folder).listen_drops)
+    return bad
 
 
 def infer_drop_schema(spark: SparkSession, folder: str) -> DataFrame:

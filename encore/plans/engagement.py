@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators import engagement as e
 from encore.operators.staging import enrich_listens, stage_listens
+from encore.sources.landing import replace_partitions
 from encore.tables import Star
 
 
@@ -21,9 +23,19 @@ def artist_engagement(spark: SparkSession, folder: str) -> DataFrame:
     return e.artist_engagement(stage_listens(star.listens), star.tracks)
 
 
-def daily_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Streams, users, rates and revenue per event date."""
-    return e.daily_kpis(stage_listens(Star(spark, folder).listens, keep_revenue=True))
+def daily_kpis(spark: SparkSession, folder: str, database: str = "listening_marts") -> DataFrame:
+    """Compute daily KPIs, store them by date and return the stored rows of those dates.
+
+    A rerun replaces the dates it recomputes and leaves other dates alone.
+    The computed table holds one row per date, so it is cached to select the
+    stored dates without recomputing it.
+    """
+    kpis = e.daily_kpis(stage_listens(Star(spark, folder).listens, keep_revenue=True)).cache()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    table = f"{database}.daily_kpis"
+    replace_partitions(spark, kpis, table, ["listen_date"])
+    stored = spark.table(table).join(F.broadcast(kpis.select("listen_date")), "listen_date", "left_semi")
+    return stored.select(*kpis.columns)
 
 
 def user_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import charts as c
-from encore.operators.engagement import daily_kpis as compute_daily_kpis
-from encore.operators.staging import stage_listens
 from encore.sources.csv_export import export_csv
 from encore.sources.warehouse import (
     STAR_DATABASE,
@@ -21,7 +19,6 @@ from encore.sources.warehouse import (
 from encore.tables import Star
 
 CHARTS_DATABASE = "listening_charts"
-MARTS_DATABASE = "listening_marts"
 
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,22 +65,3 @@ def chart_data_export(spark: SparkSession, folder: str) -> DataFrame:
     """Produce and store the four chart datasets from the folder's raw events."""
     star = Star(spark, folder)
     return export_chart_data(spark, star.listens, star.tracks)
-
-
-def store_daily_kpis(spark: SparkSession, kpis: DataFrame, table: str) -> None:
-    """Write daily KPIs partitioned by listen_date, replacing only recomputed dates."""
-    if spark.catalog.tableExists(table):
-        kpis.select(*spark.table(table).columns).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).insertInto(table)
-    else:
-        kpis.write.mode("overwrite").partitionBy("listen_date").format("parquet").saveAsTable(table)
-
-
-def daily_kpis_table(spark: SparkSession, folder: str, database: str = MARTS_DATABASE) -> DataFrame:
-    """Compute daily KPIs from the folder's events, store them and return the stored table."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    table = f"{database}.daily_kpis"
-    kpis = compute_daily_kpis(stage_listens(Star(spark, folder).listens, keep_revenue=True))
-    store_daily_kpis(spark, kpis, table)
-    return spark.table(table)

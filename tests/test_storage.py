@@ -101,3 +101,19 @@ def test_drop_lines_classification(spark):
     assert types["listen_duration_sec"] == ("double", 0)
     assert types["is_liked"] == ("boolean", 1)
     assert types["listen_date"] == ("string", 0)
+
+
+def test_landing_a_file_twice_keeps_one_copy(spark):
+    from encore.sources.landing import land_listen_drops
+
+    # made-up delivered lines for two files
+    lines = [("a.csv", 1, "1,2,3,2024-01-01,5,Radio,30,True,False,False"),
+             ("a.csv", 2, "bad"),
+             ("b.csv", 1, "4,5,6,2024-01-02,7,Search,40,False,False,True")]
+    frame = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    good, bad = land_listen_drops(spark, frame, "landing_test")
+    assert good.count() == 2 and bad.count() == 1
+    good, bad = land_listen_drops(spark, frame.where("file_name = 'a.csv'"), "landing_test")
+    assert good.count() == 1 and bad.count() == 1
+    assert spark.table("landing_test.landed_listens").count() == 2
+    assert spark.table("landing_test.drop_quarantine").count() == 1
