@@ -19,9 +19,14 @@ LANDING_DATABASE = "listening_star"
 def replace_partitions(spark: SparkSession, frame: DataFrame, table: str, partition_by: list[str]) -> None:
     """Write `frame` into `table`, replacing only the partitions present in `frame`."""
     if spark.catalog.tableExists(table):
-        frame.select(*spark.table(table).columns).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).insertInto(table)
+        # an insert into a catalog table reads the overwrite mode from the session
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            frame.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        finally:
+            spark.conf.set(key, previous)
     else:
         frame.write.mode("overwrite").partitionBy(*partition_by).format("parquet").saveAsTable(table)
 
