@@ -11,6 +11,7 @@ from encore.plans import reference_sql, reference_sql_names
 from tests.oracle import assert_same
 
 JOB_MODULES = [
+    "encore.plans.staging",
     "encore.plans.questions",
     "encore.plans.charts",
     "encore.plans.findings",
@@ -22,6 +23,8 @@ JOB_MODULES = [
     "encore.plans.models",
     "encore.plans.storage",
     "encore.plans.streaming",
+    "encore.plans.learning",
+    "encore.plans.approximate",
 ]
 
 
@@ -31,8 +34,9 @@ def find_job(name):
             mod = importlib.import_module(mod_name)
         except ModuleNotFoundError:
             continue
-        if hasattr(mod, name):
-            return getattr(mod, name)
+        job = getattr(mod, name, None)
+        if job is not None and getattr(job, "__module__", None) == mod.__name__:
+            return job
     raise LookupError(name)
 
 
