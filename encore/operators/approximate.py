@@ -12,13 +12,10 @@ merged, so only small sketches cross the shuffle:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from encore.operators.frequent import frequent_keys
 from encore.operators.joins import join_dimension
 
 # HLL precision: relative standard error about 1.04 / sqrt(2 ** lg_k).
@@ -85,31 +82,6 @@ def approx_duration_quantiles(staged: DataFrame, tracks: DataFrame, k: int = DUR
     )
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [T.StructField("track_id", T.LongType()), T.StructField("weight", T.LongType())]
-)
-
-
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            keys = batch["track_id"]
-            total += len(keys)
-            counts = counts.add(keys.dropna().astype("int64").value_counts(), fill_value=0)
-        counts = counts.astype("int64")
-        if len(counts) > counters:
-            floor = counts.nlargest(counters + 1).iloc[-1]
-            counts = counts[counts > floor] - floor
-        out = pd.DataFrame({"track_id": counts.index.astype("int64"), "weight": counts.values.astype("int64")})
-        # one extra row carries the partition's row count, keyed by NULL
-        total_row = pd.DataFrame({"track_id": pd.array([None], dtype="Int64"), "weight": [total]})
-        yield pd.concat([out.astype({"track_id": "Int64"}), total_row], ignore_index=True)
-
-    return summarise
-
-
 def approx_heavy_hitter_tracks(
     staged: DataFrame, share: float = 0.01, counters: int = HEAVY_HITTER_COUNTERS
 ) -> DataFrame:
@@ -122,19 +94,6 @@ def approx_heavy_hitter_tracks(
     candidates exactly, broadcasting a candidate list of at most `counters`
     rows.
     """
-    keys = staged.select("track_id")
-    summary = keys.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summary.groupBy("track_id").agg(F.sum("weight").alias("weight"))
-    total = merged.where(F.col("track_id").isNull()).agg(F.sum("weight")).scalar()
-    candidates = (
-        merged.where(F.col("track_id").isNotNull())
-        .orderBy(F.col("weight").desc(), "track_id")
-        .limit(counters)
-        .select("track_id")
-    )
-    counted = (
-        keys.join(F.broadcast(candidates), "track_id", "left_semi")
-        .groupBy("track_id")
-        .agg(F.count(F.lit(1)).alias("streams_estimate"))
+    return frequent_keys(staged, "track_id", share, counters).select(
+        "track_id", F.col("rows").alias("streams_estimate")
     )
-    return counted.where(F.col("streams_estimate") >= total * F.lit(share)).select("track_id", "streams_estimate")

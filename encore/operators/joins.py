@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators.frequent import frequent_keys
+
 # Largest dimension, in rows, that is broadcast to every task.  Callers project
 # the dimension to the few columns they need first, so this stays well under
 # the broadcast size limit.
@@ -42,3 +44,34 @@ def join_dimension(
 ) -> DataFrame:
     """Join `fact` to a dimension, broadcasting the dimension when it is small."""
     return fact.join(checked_broadcast(dim, max_rows), on=on, how=how)
+
+
+# Share of all rows above which a key is treated as hot in a row-level join.
+HOT_KEY_SHARE = 0.01
+
+
+def skew_split_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+    hot_share: float = HOT_KEY_SHARE,
+) -> DataFrame:
+    """Row-level join of events to a dimension that survives a hot key.
+
+    A small dimension is broadcast.  Otherwise the keys holding at least
+    `hot_share` of the events (at most 1 / hot_share of them, found with a
+    bounded frequent-items pass) are split off: their events join a broadcast
+    of just their dimension rows, and the remaining events take an ordinary
+    shuffle join, in which no key is hot any more.  `how` is inner or left.
+    """
+    if fits_broadcast(dim, max_rows):
+        return fact.join(F.broadcast(dim), key, how)
+    hot = frequent_keys(fact, key, hot_share).select(key)
+    hot_dim = dim.join(F.broadcast(hot), key, "left_semi")
+    if not fits_broadcast(hot_dim, max_rows):
+        return fact.join(dim, key, how)
+    hot_part = fact.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_dim), key, how)
+    cold_part = fact.join(F.broadcast(hot), key, "left_anti").join(dim, key, how)
+    return hot_part.unionByName(cold_part)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.rates import completion_ratio, engaged_flag
-from encore.operators.joins import join_dimension
+from encore.operators.joins import BROADCAST_MAX_ROWS, skew_split_join
 from encore.tables import EVENT_COLUMNS, TRACK_COLUMNS
 
 _EVENT_TYPES = {
@@ -58,20 +58,27 @@ def stage_tracks(tracks: DataFrame) -> DataFrame:
     return tracks.select(*[F.col(c).cast(t).alias(c) for c, t in _TRACK_TYPES.items()])
 
 
-def enrich_listens(staged: DataFrame, tracks: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def enrich_listens(
+    staged: DataFrame,
+    tracks: DataFrame,
+    carry: Sequence[str] = (),
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
     """Staged events with `completion_ratio` and `is_engaged_stream`.
 
     A left join to every catalog row: a track listed k times yields k rows and
-    an unknown or NULL track keeps one row with a NULL ratio.  The catalog side
-    is broadcast only when a row count proves it small.  Catalog columns named
-    in `carry` are appended from the same join.
+    an unknown or NULL track keeps one row with a NULL ratio.  The catalog is
+    broadcast only when a row count proves it small; otherwise hot tracks are
+    split off and joined against a broadcast of their own catalog rows (see
+    `skew_split_join`).  Catalog columns named in `carry` are appended from
+    the same join.
     """
     catalog = tracks.select(
         F.col("track_id").cast("bigint").alias("track_id"),
         F.col("total_duration_sec").cast("bigint").alias("_track_length"),
         *[F.col(c).alias(f"_carry_{c}") for c in carry],
     )
-    joined = join_dimension(staged, catalog, on="track_id", how="left")
+    joined = skew_split_join(staged, catalog, "track_id", how="left", max_rows=max_broadcast_rows)
     return joined.select(
         *EVENT_COLUMNS,
         completion_ratio("listen_duration_sec", "_track_length").alias("completion_ratio"),

@@ -89,3 +89,17 @@ def test_calendar_of_a_leap_year(spark):
     assert cal.where("is_weekend").count() == 104
     first = cal.orderBy("time_key").first()
     assert first.time_key == dt.date(2024, 1, 1) and first.day_of_week == "Monday"
+
+
+def test_enrichment_splits_hot_tracks_when_the_catalog_is_large(spark, mid_dir):
+    import os
+
+    listens = spark.read.parquet(os.path.join(mid_dir, "listens.parquet"))
+    tracks = spark.read.parquet(os.path.join(mid_dir, "tracks.parquet"))
+    staged = stage_listens(listens)
+    broadcast = enrich_listens(staged, tracks)
+    # a 20-row bound forbids broadcasting the whole catalog, forcing the hot-key split
+    split = enrich_listens(staged, tracks, max_broadcast_rows=20)
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan
+    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, broadcast.collect()), key=str)
