@@ -11,7 +11,7 @@ Layout:
     operators  - frame-to-frame logic: staging, analyses, measures, checks.
     sources    - readers and writers: raw CSV drops, exports, the warehouse.
     plans      - runnable jobs of (spark, folder) that read the tables and
-                 call the operators, with reference SQL beside them.
+                 call the operators, with answer SQL beside them.
     streaming  - Structured Streaming versions of the incremental jobs.
 """
 

@@ -103,26 +103,75 @@ def check_foreign_keys(listens: DataFrame, tracks: DataFrame, platforms: DataFra
     return totals.select(F.inline(pairs)).select("target", "violations", (F.col("violations") == 0).alias("passed"))
 
 
-def _range_check(frame: DataFrame, bad, col: str) -> DataFrame:
+def _null_policy(nulls: str) -> bool:
+    if nulls not in ("fail", "ignore"):
+        raise ValueError("nulls must be 'fail' or 'ignore'")
+    return nulls == "fail"
+
+
+def check_violations(frame: DataFrame, column: str, bad, nulls: str = "fail") -> DataFrame:
+    """Rows where `bad` holds, plus NULL rows when `nulls` is 'fail'.
+
+    Returns (violations, null_violations, passed); null_violations is the NULL
+    part of the count (0 when NULLs are ignored).
+    """
+    null = F.col(column).isNull()
+    counted_nulls = null if _null_policy(nulls) else F.lit(False)
     return frame.agg(
-        F.count_if(F.col(col).isNull() | bad).alias("violations"),
-        F.count_if(F.col(col).isNull()).alias("null_violations"),
+        F.count_if(counted_nulls | (~null & bad)).alias("violations"),
+        F.count_if(counted_nulls).alias("null_violations"),
     ).select("violations", "null_violations", (F.col("violations") == 0).alias("passed"))
 
 
+def check_range(frame: DataFrame, column: str, lo, hi, nulls: str = "fail") -> DataFrame:
+    """Rows whose value lies outside [lo, hi] (bounds inclusive)."""
+    return check_violations(frame, column, ~F.col(column).between(lo, hi), nulls)
+
+
+def check_non_negative(frame: DataFrame, column: str, nulls: str = "fail") -> DataFrame:
+    """Rows whose value is below 0."""
+    return check_violations(frame, column, F.col(column) < 0, nulls)
+
+
 def check_hour_range(frame: DataFrame, lo: int = 0, hi: int = 23) -> DataFrame:
     """Rows whose hour is NULL or outside [lo, hi]."""
-    return _range_check(frame, ~F.col("listen_hour").between(lo, hi), "listen_hour")
+    return check_range(frame, "listen_hour", lo, hi, "fail")
 
 
 def check_non_negative_duration(frame: DataFrame) -> DataFrame:
     """Rows whose listening time is NULL or negative: the rows staging drops."""
-    return _range_check(frame, F.col("listen_duration_sec") < 0, "listen_duration_sec")
+    return check_non_negative(frame, "listen_duration_sec", "fail")
+
+
+def check_accepted_values(frame: DataFrame, column: str, values, nulls: str = "fail") -> DataFrame:
+    """One row per offending value with its row count; NULL offends when `nulls` is 'fail'.
+
+    Comparison is exact, so case and white space matter.
+    """
+    known = F.coalesce(F.col(column).isin(*values), F.lit(False))
+    offending = ~known if _null_policy(nulls) else (F.col(column).isNotNull() & ~known)
+    return frame.where(offending).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, key: str, nulls: str = "fail") -> DataFrame:
+    """Child rows whose key is absent from the parent (NULL keys per `nulls`).
+
+    The child is counted per key first; the lookup joins those counts.
+    """
+    per_key = child.groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("rows"))
+    if not _null_policy(nulls):
+        per_key = per_key.where(F.col("_k").isNotNull())
+    return orphan_rows(per_key, "_k", parent, key).select("violations", (F.col("violations") == 0).alias("passed"))
 
 
 def check_accepted_sources(frame: DataFrame) -> DataFrame:
     """One row per source value outside the accepted list, NULL included."""
-    return frame.where(~_accepted()).groupBy("stream_source").agg(F.count(F.lit(1)).alias("rows"))
+    return check_accepted_values(frame, "stream_source", ACCEPTED_SOURCES, "fail")
+
+
+def check_unique(frame: DataFrame, column: str) -> DataFrame:
+    """Repeated non-NULL values and NULL rows of a key column."""
+    return check_unique_mart(frame, column)
 
 
 def check_unique_mart(mart: DataFrame, column: str = "stream_source") -> DataFrame:
@@ -138,33 +187,45 @@ def check_unique_mart(mart: DataFrame, column: str = "stream_source") -> DataFra
     )
 
 
+def check_rate_bounds(frame: DataFrame, flag: str, lo: float, hi: float, name: str = "rate") -> DataFrame:
+    """Share of true among non-NULL `flag` values and whether it lies in [lo, hi]; NULL fails."""
+    rate = _fraction(F.count_if(flag), F.count(flag))
+    return frame.agg(rate.alias(name)).select(
+        name, F.coalesce(F.col(name).between(lo, hi), F.lit(False)).alias("passed")
+    )
+
+
 def check_skip_rate_bounds(frame: DataFrame, lo: float = 0.15, hi: float = 0.45) -> DataFrame:
     """Overall skip fraction and whether it lies in [lo, hi]; NULL fails."""
-    rate = _fraction(F.count_if("is_skipped"), F.count("is_skipped"))
-    return frame.agg(rate.alias("skip_rate")).select(
-        "skip_rate", F.coalesce(F.col("skip_rate").between(lo, hi), F.lit(False)).alias("passed")
-    )
+    return check_rate_bounds(frame, "is_skipped", lo, hi, "skip_rate")
 
 
-def check_source_ordering(frame: DataFrame, higher: str = "Algorithmic", lower: str = "Editorial") -> DataFrame:
-    """Skip rates of two sources; passes when the first is strictly higher.
+def check_group_ordering(
+    frame: DataFrame, group: str, flag: str, higher: str, lower: str, names=("higher_rate", "lower_rate")
+) -> DataFrame:
+    """Flag rates of two groups; passes when the first is strictly higher.
 
-    No row when either source has no rows at all.
+    No row when either group has no rows at all.
     """
-    hi = F.col("stream_source") == F.lit(higher)
-    lo = F.col("stream_source") == F.lit(lower)
-    hi_flag = F.when(hi, F.col("is_skipped"))
-    lo_flag = F.when(lo, F.col("is_skipped"))
+    hi = F.col(group) == F.lit(higher)
+    lo = F.col(group) == F.lit(lower)
+    hi_flag = F.when(hi, F.col(flag))
+    lo_flag = F.when(lo, F.col(flag))
     rates = frame.agg(
         F.count_if(hi).alias("hi_rows"),
         F.count_if(lo).alias("lo_rows"),
-        _fraction(F.count_if(hi_flag), F.count(hi_flag)).alias("algorithmic_skip_rate"),
-        _fraction(F.count_if(lo_flag), F.count(lo_flag)).alias("editorial_skip_rate"),
+        _fraction(F.count_if(hi_flag), F.count(hi_flag)).alias(names[0]),
+        _fraction(F.count_if(lo_flag), F.count(lo_flag)).alias(names[1]),
     )
     return rates.where((F.col("hi_rows") > 0) & (F.col("lo_rows") > 0)).select(
-        "algorithmic_skip_rate",
-        "editorial_skip_rate",
-        F.coalesce(F.col("algorithmic_skip_rate") > F.col("editorial_skip_rate"), F.lit(False)).alias("passed"),
+        names[0], names[1], F.coalesce(F.col(names[0]) > F.col(names[1]), F.lit(False)).alias("passed")
+    )
+
+
+def check_source_ordering(frame: DataFrame, higher: str = "Algorithmic", lower: str = "Editorial") -> DataFrame:
+    """Algorithmic events must be skipped more often than editorial ones."""
+    return check_group_ordering(
+        frame, "stream_source", "is_skipped", higher, lower, ("algorithmic_skip_rate", "editorial_skip_rate")
     )
 
 
@@ -319,7 +380,7 @@ def raw_listens_gate(spark: SparkSession, listens: DataFrame, tracks: DataFrame,
 
 
 def gate_failures(report: DataFrame, name_col: str = "check_name") -> list[str]:
-    """Names of failed checks in a small report (collected to the driver)."""
+    """Names of failed checks in a small report (collected to the Spark driver)."""
     return [r[0] for r in report.where(~F.col("passed")).select(name_col).collect()]
 
 

@@ -11,13 +11,13 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def answer_sql(name: str) -> str:
     """SQL text of `<name>.sql` stored beside the job modules."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
-    """Names of all jobs that have reference SQL."""
+def answer_sql_names() -> list[str]:
+    """Names of all jobs that have answer SQL."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()

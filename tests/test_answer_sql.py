@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running it."""
+"""Every job with answer SQL returns the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from encore.plans import reference_sql, reference_sql_names
+from encore.plans import answer_sql, answer_sql_names
 from tests.oracle import assert_same
 
 JOB_MODULES = [
@@ -40,11 +40,11 @@ def find_job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", answer_sql_names())
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_answer_sql(spark, data_root, name, scale):
     folder = os.path.join(data_root, scale)
     if not os.path.isdir(folder):
         pytest.skip(f"no {scale} tables")
     job = find_job(name)
-    assert_same(job(spark, folder), folder, reference_sql(name))
+    assert_same(job(spark, folder), folder, answer_sql(name))

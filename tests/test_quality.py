@@ -119,3 +119,18 @@ def test_model_tests_on_edge_rows(spark):
     assert tests["not_null_fct_is_engaged_stream"] == 3
     assert tests["not_null_mart_skip_rate_pct"] == 1
     assert sum(1 for v in tests.values() if v) == 3
+
+
+def test_generic_checks_follow_the_null_policy(spark):
+    frame = spark.createDataFrame([(1,), (5,), (None,), (-2,), (30,)], "v bigint")
+    assert tuple(qc.check_range(frame, "v", 0, 23, "fail").first()) == (3, 1, False)
+    assert tuple(qc.check_range(frame, "v", 0, 23, "ignore").first()) == (2, 0, False)
+    assert tuple(qc.check_non_negative(frame, "v", "ignore").first()) == (1, 0, False)
+    words = spark.createDataFrame([("a",), ("A",), (None,), ("b",)], "w string")
+    assert {tuple(r) for r in qc.check_accepted_values(words, "w", ["a", "b"], "fail").collect()} == {("A", 1), (None, 1)}
+    assert {tuple(r) for r in qc.check_accepted_values(words, "w", ["a", "b"], "ignore").collect()} == {("A", 1)}
+    parent = spark.createDataFrame([(1,), (5,)], "k bigint")
+    assert tuple(qc.check_foreign_key(frame, "v", parent, "k", "fail").first()) == (3, False)
+    assert tuple(qc.check_foreign_key(frame, "v", parent, "k", "ignore").first()) == (2, False)
+    with pytest.raises(ValueError):
+        qc.check_range(frame, "v", 0, 1, "skip")
