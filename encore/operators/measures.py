@@ -250,13 +250,37 @@ def key_influencers(
 DECOMPOSITION_DIMS = ["stream_source", "main_genre", "service_name"]
 
 
+def drill_down(leaves: DataFrame, dims, value: str = "n") -> DataFrame:
+    """Rollup of an additive measure along an ordered list of dimensions.
+
+    `leaves` holds one row per combination of `dims` with the measure in
+    `value`.  depth d groups by the first d dimensions (0 is the total);
+    deeper columns are NULL, and a real NULL value is a group of its own,
+    told apart by depth.  share_of_parent is the node's value over its
+    parent's; sibling_rank is 1 + the number of siblings with a larger value.
+    """
+    n = len(dims)
+    rolled = leaves.rollup(*dims).agg(F.sum(value).cast("bigint").alias("value"), F.grouping_id().alias("gid"))
+    nodes = rolled.where(F.col("value") > 0).withColumn(
+        "depth", (F.lit(n) - F.bit_count(F.col("gid"))).cast("bigint")
+    )
+    parent = Window.partitionBy(
+        "depth", *[F.when(F.col("depth") >= i + 2, F.col(d)) for i, d in enumerate(dims[:-1])]
+    )
+    return nodes.select(
+        "depth",
+        *dims,
+        "value",
+        (F.col("value") / F.sum("value").over(parent)).alias("share_of_parent"),
+        F.rank().over(parent.orderBy(F.col("value").desc())).cast("bigint").alias("sibling_rank"),
+    )
+
+
 def decomposition_tree(staged: DataFrame, tracks: DataFrame, platforms: DataFrame) -> DataFrame:
     """Drill-down of event counts by source, then genre, then platform name.
 
-    depth 0 is the total; deeper levels group by the first `depth` dimensions.
-    share_of_parent is the node's value over its parent's; sibling_rank is 1 +
-    the number of siblings with a larger value.  Events are counted per
-    (source, track, platform) before the dimension joins and the rollup.
+    Events are counted per (source, track, platform) before the dimension
+    joins, so the joins and the rollup work on counted rows.
     """
     base = staged.groupBy("stream_source", "track_id", "platform_id").agg(F.count(F.lit(1)).alias("n"))
     with_genre = join_dimension(base, tracks.select("track_id", "main_genre"), "track_id", "left")
@@ -264,24 +288,61 @@ def decomposition_tree(staged: DataFrame, tracks: DataFrame, platforms: DataFram
         with_genre, platforms.select("platform_id", "service_name"), "platform_id", "left"
     )
     leaves = with_platform.groupBy(*DECOMPOSITION_DIMS).agg(F.sum("n").alias("n"))
-    rolled = leaves.rollup(*DECOMPOSITION_DIMS).agg(
-        F.sum("n").cast("bigint").alias("value"), F.grouping_id().alias("gid")
-    )
-    depth = (
-        F.when(F.col("gid") == 0, 3).when(F.col("gid") == 1, 2).when(F.col("gid") == 3, 1).otherwise(0)
-    ).cast("bigint")
-    nodes = rolled.where(F.col("value") > 0).withColumn("depth", depth)
-    parent = Window.partitionBy(
-        "depth",
-        F.when(F.col("depth") >= 2, F.col("stream_source")),
-        F.when(F.col("depth") >= 3, F.col("main_genre")),
-    )
-    return nodes.select(
-        "depth",
-        "stream_source",
-        "main_genre",
-        "service_name",
-        "value",
-        (F.col("value") / F.sum("value").over(parent)).alias("share_of_parent"),
-        F.rank().over(parent.orderBy(F.col("value").desc())).cast("bigint").alias("sibling_rank"),
+    return drill_down(leaves, DECOMPOSITION_DIMS, "n")
+
+
+# Which dimension carries each star attribute: (table name, join key on the
+# event side, key in the dimension).
+STAR_ATTRIBUTES = {
+    "country": ("listeners", "user_id", "user_id"),
+    "signup_date": ("listeners", "user_id", "user_id"),
+    "track_title": ("tracks", "track_id", "track_id"),
+    "artist_id": ("tracks", "track_id", "track_id"),
+    "main_genre": ("tracks", "track_id", "track_id"),
+    "is_frontline": ("tracks", "track_id", "track_id"),
+    "service_name": ("platforms", "platform_id", "platform_id"),
+    "year": ("calendar", "listen_date", "time_key"),
+    "month": ("calendar", "listen_date", "time_key"),
+    "day_of_week": ("calendar", "listen_date", "time_key"),
+    "is_weekend": ("calendar", "listen_date", "time_key"),
+}
+
+
+def engagement_by(
+    staged: DataFrame,
+    by,
+    filters: dict | None = None,
+    dimensions: dict[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Streams, skip rate and like rate by any event or dimension attributes, under slicers.
+
+    `by` names the output attributes; `filters` maps attributes to the values
+    kept (a slicer).  Only the dimensions those attributes need are joined,
+    each as a left join (a repeated key multiplies, a missing one gives NULL).
+    Events are first counted per event attribute and dimension key, so the
+    joins work on counted rows.  `dimensions` maps 'listeners', 'tracks',
+    'platforms' and 'calendar' to their frames.
+    """
+    filters = filters or {}
+    dimensions = dimensions or {}
+    wanted = list(dict.fromkeys([*by, *filters]))
+    from_dims = [a for a in wanted if a in STAR_ATTRIBUTES and a not in staged.columns]
+    joins: dict[str, tuple[str, str, list[str]]] = {}
+    for attr in from_dims:
+        table, event_key, dim_key = STAR_ATTRIBUTES[attr]
+        joins.setdefault(table, (event_key, dim_key, []))[2].append(attr)
+    event_keys = list(dict.fromkeys([a for a in wanted if a not in from_dims] + [j[0] for j in joins.values()]))
+    counted = _flag_counters(staged, event_keys)
+    for table, (event_key, dim_key, attrs) in joins.items():
+        dim = dimensions[table].select(F.col(dim_key).alias(f"_{table}_key"), *attrs)
+        counted = join_dimension(counted, dim, counted[event_key] == F.col(f"_{table}_key"), "left").drop(
+            f"_{table}_key"
+        )
+    for attr, values in filters.items():
+        counted = counted.where(F.col(attr).isin(*values))
+    return _sum_counters(counted, list(by)).select(
+        *by,
+        F.col("streams").cast("bigint").alias("streams"),
+        half_up_ratio(F.col("skipped"), F.col("skip_known"), 100, 1).alias("skip_rate_pct"),
+        half_up_ratio(F.col("liked"), F.col("like_known"), 100, 2).alias("like_rate_pct"),
     )

@@ -69,3 +69,31 @@ def export_csv(spark: SparkSession, frame: DataFrame, path: str) -> DataFrame:
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files with names from the header and inferred types."""
     return spark.read.options(**_CSV_OPTIONS).option("inferSchema", "true").csv(path)
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, required=()) -> DataFrame:
+    """Read headed CSV files by position against `schema`, failing on bad input.
+
+    A value that does not parse as its column's type fails the read, and a
+    NULL in a `required` column raises `LoadRejected`.  One validation pass
+    touches every column (a bare count would parse none), then the lazily
+    read frame is returned.
+    """
+    from encore.sources.warehouse import LoadRejected
+
+    frame = (
+        spark.read.option("header", "true")
+        .option("mode", "FAILFAST")
+        .option("enforceSchema", "true")
+        .option("dateFormat", "yyyy-MM-dd")
+        .schema(schema)
+        .csv(path)
+    )
+    probe = frame.agg(
+        *[F.count(F.col(c)).alias(f"_seen_{i}") for i, c in enumerate(frame.columns)],
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in required],
+    ).first()
+    missing = {c: probe[f"_null_{c}"] for c in required if probe[f"_null_{c}"]}
+    if missing:
+        raise LoadRejected(f"NULL required values: {missing}")
+    return frame

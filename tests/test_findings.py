@@ -51,3 +51,26 @@ def test_half_up_rounding_is_exact_at_ties(spark):
     df = spark.createDataFrame([(57, 20000), (1, 8), (201, 20000), (1, 3), (0, 0), (2, 3)], "a bigint, b bigint")
     got = [r[0] for r in df.select(half_up_ratio(F.col("a"), F.col("b"), 100, 2)).collect()]
     assert got == [0.29, 12.5, 1.01, 33.33, None, 66.67]
+
+
+def test_engagement_by_slices_any_attribute(spark, mid_dir):
+    import os
+
+    from encore.operators.measures import engagement_by, engagement_by_country_genre
+    from encore.operators.staging import stage_listens
+
+    def read(table):
+        return spark.read.parquet(os.path.join(mid_dir, f"{table}.parquet"))
+
+    staged = stage_listens(read("listens"))
+    dims = {"listeners": read("listeners"), "tracks": read("tracks"), "calendar": read("calendar_days")}
+    generic = engagement_by(staged, ["country", "main_genre"], dimensions=dims)
+    specific = engagement_by_country_genre(staged, read("listeners"), read("tracks"))
+    assert sorted(map(tuple, generic.collect()), key=str) == sorted(map(tuple, specific.collect()), key=str)
+    sliced = engagement_by(staged, ["stream_source", "is_weekend"], {"main_genre": ["Pop"], "month": [12]}, dims)
+    pop_december = (
+        staged.join(read("tracks").where("main_genre = 'Pop'").select("track_id"), "track_id")
+        .join(read("calendar_days").where("month = 12"), F.col("listen_date") == F.col("time_key"))
+        .count()
+    )
+    assert sliced.agg(F.sum("streams")).first()[0] == pop_december

@@ -117,3 +117,29 @@ def test_landing_a_file_twice_keeps_one_copy(spark):
     assert good.count() == 1 and bad.count() == 1
     assert spark.table("landing_test.landed_listens").count() == 2
     assert spark.table("landing_test.drop_quarantine").count() == 1
+
+
+def test_typed_csv_read_fails_on_bad_values_and_null_keys(spark):
+    from encore.sources.csv_export import read_typed_csv
+    from encore.streaming.sources import LISTENS_SCHEMA
+
+    folder = tempfile.mkdtemp(prefix="typed-")
+    header = ",".join(LISTENS_SCHEMA.names)
+    good = os.path.join(folder, "good")
+    os.makedirs(good)
+    with open(os.path.join(good, "a.csv"), "w") as f:
+        f.write(header + "\n1,2,3,2024-01-01,5,Radio,30,True,False,false,7\n4,5,6,2024-01-02,,Search,,,,,\n")
+    rows = read_typed_csv(spark, good, LISTENS_SCHEMA, ["user_id", "track_id"]).collect()
+    assert rows[0].is_skipped is True and rows[0].revenue_cents == 7 and rows[1].listen_hour is None
+    bad = os.path.join(folder, "bad")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "a.csv"), "w") as f:
+        f.write(header + "\n1,2,3,2024-01-01,5,Radio,30,True,False,False,abc\n")
+    with pytest.raises(Exception):
+        read_typed_csv(spark, bad, LISTENS_SCHEMA)
+    nulls = os.path.join(folder, "nulls")
+    os.makedirs(nulls)
+    with open(os.path.join(nulls, "a.csv"), "w") as f:
+        f.write(header + "\n,2,3,2024-01-01,5,Radio,30,True,False,False,1\n")
+    with pytest.raises(LoadRejected):
+        read_typed_csv(spark, nulls, LISTENS_SCHEMA, ["user_id"])
