@@ -54,14 +54,20 @@ def stream_input(table_path: str) -> tuple[str, str | None]:
     return table_path, None
 
 
+# Raise when a streaming query's state or output layout changes, so new code
+# never resumes from a checkpoint written by an incompatible query.
+STATE_LAYOUT_VERSION = 1
+
+
 def job_state_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder for one job's checkpoint and output over one source.
 
-    Keyed by the source path, so a rerun over the same source resumes from its
-    checkpoint, and runs over different sources never share state.
+    Keyed by the source path and the state layout version, so a rerun over the
+    same source resumes from its checkpoint, and runs over different sources
+    (or with an incompatible query) never share state.
     """
     key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return f"{work_dir(spark)}/streams/{job}/{key}"
+    return f"{work_dir(spark)}/streams/{job}/v{STATE_LAYOUT_VERSION}/{key}"
 
 
 def overwrite_table(batch: DataFrame, path: str) -> None:
