@@ -12,22 +12,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.operators.frequent import frequent_keys
 
-# Largest dimension, in rows, that is broadcast to every task.  Callers project
-# the dimension to the few columns they need first, so this stays well under
-# the broadcast size limit.
+# Largest dimension broadcast to every task, in rows and in bytes.  Callers
+# project the dimension to the few columns they need first.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when `dim` holds at most `max_rows` rows.
+# Bytes per value of fixed-width types; other fixed types count 8.
+_FIXED_WIDTH = {T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.DateType: 4, T.FloatType: 4}
 
-    The count stops reading after max_rows + 1 rows, so the check is cheap
-    whatever the size of the dimension.
+
+def _row_bytes(dim: DataFrame):
+    """Approximate bytes of a row: fixed widths plus the actual string lengths."""
+    size = F.lit(0).cast("bigint")
+    for field in dim.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size = size + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
+        else:
+            size = size + F.lit(_FIXED_WIDTH.get(type(field.dataType), 8))
+    return size
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when `dim` holds at most `max_rows` rows and about `max_bytes` bytes.
+
+    Both are measured in one pass that stops reading after max_rows + 1 rows,
+    so the check is cheap whatever the size of the dimension.
     """
-    return dim.limit(max_rows + 1).count() <= max_rows
+    probe = dim.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(_row_bytes(dim)), F.lit(0)).alias("bytes")
+    ).first()
+    return probe["rows"] <= max_rows and probe["bytes"] <= max_bytes
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

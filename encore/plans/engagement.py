@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from encore.operators import engagement as e
+from encore.operators.joins import checked_broadcast
 from encore.operators.staging import enrich_listens, stage_listens
 from encore.sources.landing import replace_partitions
 from encore.tables import Star
@@ -34,7 +34,7 @@ def daily_kpis(spark: SparkSession, folder: str, database: str = "listening_mart
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     table = f"{database}.daily_kpis"
     replace_partitions(spark, kpis, table, ["listen_date"])
-    stored = spark.table(table).join(F.broadcast(kpis.select("listen_date")), "listen_date", "left_semi")
+    stored = spark.table(table).join(checked_broadcast(kpis.select("listen_date")), "listen_date", "left_semi")
     return stored.select(*kpis.columns)
 
 

@@ -9,8 +9,8 @@ never duplicates its rows and leaves other files untouched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from encore.operators.joins import checked_broadcast
 from encore.sources.drops import parse_listen_drops, reject_drop_lines
 
 LANDING_DATABASE = "listening_star"
@@ -44,8 +44,9 @@ def land_listen_drops(
     replace_partitions(spark, parse_listen_drops(drops), landed, ["file_name"])
     replace_partitions(spark, reject_drop_lines(drops), quarantine, ["file_name"])
     files = drops.select("file_name").distinct()
-    good = spark.table(landed).join(F.broadcast(files), "file_name", "left_semi")
-    bad = spark.table(quarantine).join(F.broadcast(files), "file_name", "left_semi")
+    files = checked_broadcast(files)
+    good = spark.table(landed).join(files, "file_name", "left_semi")
+    bad = spark.table(quarantine).join(files, "file_name", "left_semi")
     order = ["file_name", "line_no"]
     return (
         good.select(*order, *[c for c in good.columns if c not in order]),
