@@ -27,14 +27,17 @@ _EMPTY_MARK = "\u0000"
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
-    """Write `frame` as headed CSV part files into the folder `path` (replaced)."""
+    """Write `frame` as headed CSV part files into the new folder `path`.
+
+    The folder must not exist yet; nothing already stored is replaced.
+    """
     columns = []
     for field in frame.schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, T.BooleanType):
             c = F.when(c, F.lit("True")).when(~c, F.lit("False"))
         columns.append(c.alias(field.name))
-    frame.select(*columns).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    frame.select(*columns).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

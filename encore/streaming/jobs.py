@@ -1,8 +1,9 @@
 """Streaming queries over arriving listening events.
 
 Each query keeps additive state (counters, or per-key running counts) in the
-checkpointed state store and writes through an idempotent sink, so a restart
-replays at most the last unfinished batch and never counts a row twice.
+checkpointed state store and appends each batch's output under its batch id;
+readers keep the latest attempt of each batch, so a restart that replays the
+last unfinished batch never counts a row twice, and nothing is deleted.
 `run_to_end` processes what is available and stops, which is how the batch
 jobs and the tests drive them.
 """
@@ -17,7 +18,7 @@ from encore.operators.joins import checked_broadcast
 from encore.operators.marts import MART_COLUMNS, mart_from_counters
 from encore.operators.quality import row_level_checks
 from encore.operators.staging import enrich_listens, stage_listens
-from encore.streaming.sources import latest_values, overwrite_table, write_changelog
+from encore.streaming.sources import append_batch, latest_snapshot, latest_values
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -53,10 +54,11 @@ MART_COUNTERS = [
 
 
 def discovery_mart_stream(events: DataFrame, tracks: DataFrame, state_dir: str) -> StreamingQuery:
-    """Keep `<state_dir>/mart` equal to the mart over all events seen so far.
+    """Keep the mart over all events seen so far under `<state_dir>/mart`.
 
     The stream keeps one row of additive counters per source; after every
-    batch the whole (small) mart is rewritten from them.
+    batch the whole (small) mart is stored again from them, and readers take
+    the newest copy.
     """
     enriched = enrich_listens(stage_listens(events), tracks)
     counters = enriched.groupBy("stream_source").agg(
@@ -73,13 +75,13 @@ def discovery_mart_stream(events: DataFrame, tracks: DataFrame, state_dir: str)
     out = f"{state_dir}/mart"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        overwrite_table(mart_from_counters(batch).select(*MART_COLUMNS), out)
+        append_batch(mart_from_counters(batch).select(*MART_COLUMNS), batch_id, out)
 
     return _start(counters, "complete", sink, state_dir)
 
 
 def read_mart(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/mart").orderBy(
+    return latest_snapshot(spark, f"{state_dir}/mart").orderBy(
         F.col("skip_rate_pct").desc_nulls_last(), F.col("stream_source").asc_nulls_last()
     )
 
@@ -92,7 +94,7 @@ def daily_activity_stream(events: DataFrame, state_dir: str, lateness_days: int
 
     The watermark trails the latest event day by `lateness_days`, so state for
     older days is dropped once no row can still arrive for them.  Updated
-    per-(day, user) totals go to a changelog under `<state_dir>/log`.
+    per-(day, user) totals are appended to a log under `<state_dir>/log`.
     """
     staged = stage_listens(events).where(F.col("listen_date").isNotNull())
     pairs = (
@@ -104,7 +106,7 @@ def daily_activity_stream(events: DataFrame, state_dir: str, lateness_days: int
     out = f"{state_dir}/log"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changelog(batch, batch_id, out)
+        append_batch(batch, batch_id, out)
 
     return _start(pairs, "update", sink, state_dir)
 
@@ -153,13 +155,13 @@ def quality_counter_stream(
     out = f"{state_dir}/counters"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        overwrite_table(batch, out)
+        append_batch(batch, batch_id, out)
 
     return _start(counters, "complete", sink, state_dir)
 
 
 def read_quality_counters(spark: SparkSession, state_dir: str) -> DataFrame:
-    wide = spark.read.parquet(f"{state_dir}/counters")
+    wide = latest_snapshot(spark, f"{state_dir}/counters")
     rows = F.array(
         *[F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("violations")) for n in QUALITY_CHECKS]
     )
@@ -170,7 +172,7 @@ def read_quality_counters(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def breakout_stream(events: DataFrame, calendar: DataFrame, state_dir: str) -> StreamingQuery:
-    """Running event counts per (track, calendar month) into a changelog."""
+    """Running event counts per (track, calendar month), appended to a log."""
     days = calendar.select("time_key", F.col("month").cast("bigint").alias("month"))
     staged = stage_listens(events).where(F.col("track_id").isNotNull())
     counts = (
@@ -181,7 +183,7 @@ def breakout_stream(events: DataFrame, calendar: DataFrame, state_dir: str) -> S
     out = f"{state_dir}/log"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changelog(batch, batch_id, out)
+        append_batch(batch, batch_id, out)
 
     return _start(counts, "update", sink, state_dir)
 

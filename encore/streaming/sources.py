@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,30 +70,36 @@ def job_state_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{work_dir(spark)}/streams/{job}/v{STATE_LAYOUT_VERSION}/{key}"
 
 
-def overwrite_table(batch: DataFrame, path: str) -> None:
-    """Replace a small result table; replaying a batch rewrites the same content."""
-    batch.write.mode("overwrite").parquet(path)
+def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Append a batch's rows under its batch id, stamped with the write time.
 
-
-def write_changelog(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Store a batch's updated rows under its batch id, replacing that id only.
-
-    Replaying a batch after a failure overwrites its own partition, so the
-    changelog holds each batch exactly once.
+    Nothing is ever replaced.  A batch replayed after a failure is written
+    again with a later stamp, and readers keep only the latest attempt of each
+    batch, so every batch counts exactly once.
     """
     (
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .withColumn("written_at", F.current_timestamp())
+        .write.mode("append")
         .partitionBy("batch_id")
         .parquet(path)
     )
 
 
-def latest_values(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The most recent value of each key in a changelog of running totals."""
+def _latest_attempts(spark: SparkSession, path: str) -> DataFrame:
     log = spark.read.parquet(path)
-    latest = log.groupBy(*keys).agg(
-        *[F.max_by(F.col(v), F.col("batch_id")).alias(v) for v in values]
-    )
-    return latest
+    last = F.max("written_at").over(Window.partitionBy("batch_id"))
+    return log.withColumn("_last", last).where(F.col("written_at") == F.col("_last")).drop("_last")
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the most recent batch (a full result written every batch)."""
+    rows = _latest_attempts(spark, path)
+    newest = rows.agg(F.max("batch_id")).scalar()
+    return rows.where(F.col("batch_id") == newest).drop("batch_id", "written_at")
+
+
+def latest_values(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The most recent value of each key in a log of running totals."""
+    rows = _latest_attempts(spark, path)
+    return rows.groupBy(*keys).agg(*[F.max_by(F.col(v), F.col("batch_id")).alias(v) for v in values])
