@@ -37,13 +37,15 @@ def discovery_mart(enriched: DataFrame) -> DataFrame:
     )
 
 
-def mart_from_counters(counters: DataFrame) -> DataFrame:
+def mart_from_counters(counters: DataFrame, by=()) -> DataFrame:
     """The mart from additive per-source counters (used by incremental builds).
 
     `counters` has stream_source, streams, skipped, skip_known, engaged,
-    engaged_known, completion_sum, completion_known, liked, like_known.
+    engaged_known, completion_sum, completion_known, liked, like_known, and
+    any extra keys named in `by`, which lead the output.
     """
     return counters.select(
+        *by,
         "stream_source",
         F.col("streams").cast("bigint").alias("streams"),
         half_up_ratio(F.col("skipped"), F.col("skip_known"), 100, 1).alias("skip_rate_pct"),
@@ -70,16 +72,17 @@ def mart_counters(enriched: DataFrame, keys=("stream_source",)) -> DataFrame:
     )
 
 
-def discovery_mart_from_staged(staged: DataFrame, tracks: DataFrame) -> DataFrame:
+def discovery_mart_from_staged(staged: DataFrame, tracks: DataFrame, by=()) -> DataFrame:
     """The mart over the enriched fact, computed without enriching every event.
 
     Events are first counted per (source, track, seconds, skip and like
     flags); the catalog join and the ratio then work on those counted rows,
     and every counter is weighted by the count.  A hot track collapses to a
     few thousand rows before any shuffle, whatever its event volume.  The
-    result equals `discovery_mart(enrich_listens(staged, tracks))`.
+    result equals `discovery_mart(enrich_listens(staged, tracks))`.  Columns
+    of `by` (already on `staged`) split the mart further, e.g. by week.
     """
-    keys = ["stream_source", "track_id", "listen_duration_sec", "is_skipped", "is_liked"]
+    keys = [*by, "stream_source", "track_id", "listen_duration_sec", "is_skipped", "is_liked"]
     counted = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     lengths = tracks.select("track_id", F.col("total_duration_sec").alias("_len"))
     joined = join_dimension(counted, lengths, "track_id", "left")
@@ -93,7 +96,7 @@ def discovery_mart_from_staged(staged: DataFrame, tracks: DataFrame) -> DataFram
     def weighted_known(flag):
         return F.coalesce(F.sum(F.when(flag.isNotNull(), n)), F.lit(0))
 
-    counters = joined.groupBy("stream_source").agg(
+    counters = joined.groupBy(*by, "stream_source").agg(
         F.sum(n).alias("streams"),
         weighted_true(F.col("is_skipped")).alias("skipped"),
         weighted_known(F.col("is_skipped")).alias("skip_known"),
@@ -104,6 +107,16 @@ def discovery_mart_from_staged(staged: DataFrame, tracks: DataFrame) -> DataFram
         weighted_true(F.col("is_liked")).alias("liked"),
         weighted_known(F.col("is_liked")).alias("like_known"),
     )
-    return mart_from_counters(counters).orderBy(
-        F.col("skip_rate_pct").desc_nulls_last(), F.col("stream_source").asc_nulls_last()
+    mart = mart_from_counters(counters, by)
+    return mart.orderBy(
+        *by, F.col("skip_rate_pct").desc_nulls_last(), F.col("stream_source").asc_nulls_last()
     )
+
+
+
+def weekly_discovery_mart(staged: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The per-source mart for every week (Monday first) of dated events."""
+    dated = staged.where(F.col("listen_date").isNotNull()).withColumn(
+        "week_start", F.date_trunc("week", F.col("listen_date")).cast("date")
+    )
+    return discovery_mart_from_staged(dated, tracks, by=("week_start",))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import charts as c
-from encore.operators.marts import discovery_mart_from_staged
+from encore.operators.marts import discovery_mart_from_staged, weekly_discovery_mart
 from encore.operators.staging import stage_listens
 from encore.tables import Star
 
@@ -40,3 +40,9 @@ def discovery_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Per-source KPIs over the enriched event fact."""
     star = Star(spark, folder)
     return discovery_mart_from_staged(stage_listens(star.listens), star.tracks)
+
+
+def discovery_mart_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-source KPIs for each week of dated events."""
+    star = Star(spark, folder)
+    return weekly_discovery_mart(stage_listens(star.listens), star.tracks)
