@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.operators.joins import checked_broadcast
-from encore.operators.marts import MART_COLUMNS, mart_from_counters
+from encore.operators.marts import MART_COLUMNS, mart_counters, mart_from_counters
 from encore.operators.quality import row_level_checks
 from encore.operators.staging import enrich_listens, stage_listens
 from encore.streaming.sources import append_batch, latest_snapshot, latest_values
@@ -40,19 +40,6 @@ def _start(frame: DataFrame, mode: str, sink, state_dir: str) -> StreamingQuery:
 
 # Per-source KPI mart ---------------------------------------------------------
 
-MART_COUNTERS = [
-    "streams",
-    "skipped",
-    "skip_known",
-    "engaged",
-    "engaged_known",
-    "completion_sum",
-    "completion_known",
-    "liked",
-    "like_known",
-]
-
-
 def discovery_mart_stream(events: DataFrame, tracks: DataFrame, state_dir: str) -> StreamingQuery:
     """Keep the mart over all events seen so far under `<state_dir>/mart`.
 
@@ -60,18 +47,7 @@ def discovery_mart_stream(events: DataFrame, tracks: DataFrame, state_dir: str)
     batch the whole (small) mart is stored again from them, and readers take
     the newest copy.
     """
-    enriched = enrich_listens(stage_listens(events), tracks)
-    counters = enriched.groupBy("stream_source").agg(
-        F.count(F.lit(1)).alias("streams"),
-        F.count_if("is_skipped").alias("skipped"),
-        F.count("is_skipped").alias("skip_known"),
-        F.count_if("is_engaged_stream").alias("engaged"),
-        F.count("is_engaged_stream").alias("engaged_known"),
-        F.sum("completion_ratio").alias("completion_sum"),
-        F.count("completion_ratio").alias("completion_known"),
-        F.count_if("is_liked").alias("liked"),
-        F.count("is_liked").alias("like_known"),
-    )
+    counters = mart_counters(enrich_listens(stage_listens(events), tracks))
     out = f"{state_dir}/mart"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
