@@ -129,9 +129,9 @@ def classify_lines(drops: DataFrame) -> DataFrame:
     return lines.withColumn("reason", reason)
 
 
-def parse_listen_drops(drops: DataFrame) -> DataFrame:
-    """Typed event rows of the good lines, with file_name and line_no."""
-    good = classify_lines(drops).where(F.col("reason").isNull())
+def typed_rows(classified: DataFrame) -> DataFrame:
+    """Typed event rows of the good lines among classified lines."""
+    good = classified.where(F.col("reason").isNull())
     typed = [
         F.when(_field(i) != "", _typed(kind, _field(i))).cast(kind).alias(name)
         for i, (name, kind) in enumerate(FIELD_KINDS.items())
@@ -139,13 +139,19 @@ def parse_listen_drops(drops: DataFrame) -> DataFrame:
     return good.select("file_name", "line_no", *typed)
 
 
+def rejected_rows(classified: DataFrame) -> DataFrame:
+    """Failing lines among classified lines, with the original text and reason."""
+    return classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+def parse_listen_drops(drops: DataFrame) -> DataFrame:
+    """Typed event rows of the good lines, with file_name and line_no."""
+    return typed_rows(classify_lines(drops))
+
+
 def reject_drop_lines(drops: DataFrame) -> DataFrame:
     """Lines that fail parsing, with the original text and one reason each."""
-    return (
-        classify_lines(drops)
-        .where(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "line", "reason")
-    )
+    return rejected_rows(classify_lines(drops))
 
 
 def infer_drop_schema(drops: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ never duplicates its rows and leaves other files untouched.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators.joins import checked_broadcast
-from encore.sources.drops import parse_listen_drops, reject_drop_lines
+from encore.sources.drops import classify_lines, rejected_rows, typed_rows
 
 LANDING_DATABASE = "listening_star"
 
@@ -41,8 +42,13 @@ def land_listen_drops(
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     landed, quarantine = f"{database}.landed_listens", f"{database}.drop_quarantine"
-    replace_partitions(spark, parse_listen_drops(drops), landed, ["file_name"])
-    replace_partitions(spark, reject_drop_lines(drops), quarantine, ["file_name"])
+    # both writes start from the same classified lines: parse once, spill if large
+    classified = classify_lines(drops).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        replace_partitions(spark, typed_rows(classified), landed, ["file_name"])
+        replace_partitions(spark, rejected_rows(classified), quarantine, ["file_name"])
+    finally:
+        classified.unpersist()
     files = drops.select("file_name").distinct()
     files = checked_broadcast(files)
     good = spark.table(landed).join(files, "file_name", "left_semi")
