@@ -37,26 +37,33 @@ def streams_forecast(staged: DataFrame, calendar: DataFrame, horizon_months: int
     less history), and weekday_index is the weekday's mean day over the
     overall mean day.
     """
-    history = daily_history(staged, calendar).select(
-        "day", "streams", F.year("day").alias("year"), F.month("day").alias("month"), F.weekday("day").alias("dow")
+    # one row per calendar day: computed once from the events, then reused by
+    # every statistic below
+    history = (
+        daily_history(staged, calendar)
+        .select("day", "streams", F.year("day").alias("year"), F.month("day").alias("month"),
+                F.weekday("day").alias("dow"))
+        .cache()
     )
-    mean_day = history.agg(F.avg("streams")).scalar()
+    mean_day = history.agg(F.avg("streams")).first()[0]
     month_means = history.groupBy("year", "month").agg(F.avg("streams").alias("level"))
     latest = Window.partitionBy("month").orderBy(F.col("year").desc())
     month_level = month_means.withColumn("_r", F.row_number().over(latest)).where("_r = 1").select("month", "level")
     prev = month_means.select(
         (F.col("year") + 1).alias("year"), "month", F.col("level").alias("prev_level")
     )
-    growth = F.coalesce(
-        month_means.join(prev, ["year", "month"]).agg(F.avg(F.try_divide(F.col("level"), F.col("prev_level")))).scalar(),
-        F.lit(1.0),
-    )
+    yoy = month_means.join(prev, ["year", "month"]).agg(F.avg(F.try_divide(F.col("level"), F.col("prev_level"))))
+    growth = F.lit(yoy.first()[0] or 1.0)
     weekday_index = history.groupBy("dow").agg((F.avg("streams") / mean_day).alias("weekday_index"))
     first_day = F.date_add(F.max("day"), 1)
     future = history.agg(
         F.explode(F.sequence(first_day, F.date_sub(F.add_months(first_day, horizon_months), 1))).alias("forecast_date")
     ).select("forecast_date", F.month("forecast_date").alias("month"), F.weekday("forecast_date").alias("dow"))
+    month_level = month_level.cache()
+    weekday_index = weekday_index.cache()
     level = F.when(F.col("level").isNotNull(), F.col("level") * growth).otherwise(F.lit(mean_day))
+    # the statistics are a handful of rows held on the executors; the small
+    # fitted numbers come to the driver as plain values
     return (
         future.join(F.broadcast(month_level), "month", "left")
         .join(F.broadcast(weekday_index), "dow", "left")
@@ -94,20 +101,20 @@ def revenue_forecast(staged_with_revenue: DataFrame, horizon_months: int = 3) ->
     )
     # a month with events on every day is complete; stray dates just outside
     # the observed period would otherwise bend the trend
+    all_months = all_months.cache()  # one row per month, reused by every fit below
     complete = all_months.where(F.col("days") == F.dayofmonth(F.last_day("month_start")))
     has_complete = complete.limit(1).count() > 0
     monthly = complete if has_complete else all_months
-    first = monthly.agg(F.min("month_start")).scalar()
-    indexed = monthly.withColumn("t", F.months_between("month_start", first).cast("double"))
-    rev_fit = _linear_fit(indexed, "t", "revenue")
-    user_fit = _linear_fit(indexed, "t", "users")
-    last_t = indexed.agg(F.max("t")).scalar()
-    steps = indexed.agg(F.explode(F.sequence(F.lit(1), F.lit(horizon_months))).alias("step"))
-    future = steps.select((last_t + F.col("step")).alias("t"))
+    first = monthly.agg(F.min("month_start")).first()[0]
+    indexed = monthly.withColumn("t", F.months_between("month_start", F.lit(first)).cast("double"))
+    rev = _linear_fit(indexed, "t", "revenue").first()
+    users = _linear_fit(indexed, "t", "users").first()
+    last_t = indexed.agg(F.max("t")).first()[0]
+    future = indexed.sparkSession.range(1, horizon_months + 1).select((F.lit(last_t) + F.col("id")).alias("t"))
     forecast = future.select(
         F.add_months(F.lit(first), F.col("t").cast("int")).alias("month_start"),
-        (rev_fit.select("intercept").scalar() + rev_fit.select("slope").scalar() * F.col("t")).alias("rev"),
-        (user_fit.select("intercept").scalar() + user_fit.select("slope").scalar() * F.col("t")).alias("users"),
+        (F.lit(rev["intercept"]) + F.lit(rev["slope"]) * F.col("t")).alias("rev"),
+        (F.lit(users["intercept"]) + F.lit(users["slope"]) * F.col("t")).alias("users"),
     )
     return forecast.select(
         "month_start",

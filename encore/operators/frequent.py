@@ -4,8 +4,9 @@ Pass one summarises each partition to at most `counters` candidate keys
 (pandas on Arrow batches), merges the summaries and keeps the `counters`
 strongest.  Every key holding more than N / (counters + 1) rows is among
 them, so with counters >= 1 / share no frequent key is missed.  Pass two
-counts the candidates exactly against a broadcast list of at most `counters`
-keys.  Only summaries and candidate counts cross the shuffle.
+counts the candidates exactly, and all other rows together, against a
+broadcast list of at most `counters` keys.  Only summaries and at most
+counters + 1 partial counts per task cross the shuffle.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,9 +51,15 @@ def frequent_keys(frame: DataFrame, key: str, share: float, counters: int = DEFA
     keys = frame.select(F.col(key).cast("bigint").alias(key))
     schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("weight", T.LongType())])
     merged = keys.mapInPandas(_summariser(key, counters), schema).groupBy(key).agg(F.sum("weight").alias("weight"))
-    total = merged.where(F.col(key).isNull()).agg(F.sum("weight")).scalar()
     candidates = (
-        merged.where(F.col(key).isNotNull()).orderBy(F.col("weight").desc(), key).limit(counters).select(key)
+        merged.where(F.col(key).isNotNull())
+        .orderBy(F.col("weight").desc(), key)
+        .limit(counters)
+        .select(F.col(key).alias("_candidate"))
     )
-    counted = keys.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    return counted.where(F.col("rows") >= total * F.lit(share))
+    # one pass counts every candidate and, under a NULL key, all other rows
+    marked = keys.join(F.broadcast(candidates), F.col(key) == F.col("_candidate"), "left")
+    counted = marked.groupBy("_candidate").agg(F.count(F.lit(1)).alias("rows"))
+    with_total = counted.withColumn("_total", F.sum("rows").over(Window.partitionBy()))
+    frequent = F.col("_candidate").isNotNull() & (F.col("rows") >= F.col("_total") * F.lit(share))
+    return with_total.where(frequent).select(F.col("_candidate").alias(key), "rows")
