@@ -143,3 +143,38 @@ def rpm_by_month_platform(staged_with_revenue: DataFrame, platforms: DataFrame)
             "rpm"
         ),
     )
+
+
+def growth_accounting(staged: DataFrame) -> DataFrame:
+    """Where each 2024 month's active listeners come from, and who left.
+
+    For month m: new listeners have no earlier event in the year; retained
+    ones were active in m - 1; resurrected ones were active before m - 1 but
+    not in m - 1; churned counts listeners active in m - 1 and not in m.
+    new + retained + resurrected = active.  Users reduce to activity masks and
+    masks to counts before months are expanded.
+    """
+    per_mask = activity_masks(staged).groupBy("mask").agg(F.count(F.lit(1)).alias("users"))
+    expanded = per_mask.select("mask", "users", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    mask, month = F.col("mask"), F.col("month")
+    now = _has_month(mask, month)
+    # bits 1 .. m-1 of the mask: any event in an earlier month of the year
+    before = F.expr("(shiftright(mask, 1) & (shiftleft(1, month - 1) - 1)) != 0")
+    prev = (month > 1) & _has_month(mask, month - 1)
+    users = F.col("users")
+
+    def count(cond):
+        return F.sum(F.when(cond, users).otherwise(0)).cast("bigint")
+
+    return (
+        expanded.groupBy(month.cast("bigint").alias("month"))
+        .agg(
+            count(now).alias("active_users"),
+            count(now & ~before).alias("new_users"),
+            count(now & prev).alias("retained_users"),
+            count(now & before & ~prev).alias("resurrected_users"),
+            count(prev & ~now).alias("churned_users"),
+        )
+        .where((F.col("active_users") > 0) | (F.col("churned_users") > 0))
+        .orderBy("month")
+    )

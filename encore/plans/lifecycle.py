@@ -29,3 +29,8 @@ def rpm_by_month_platform(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per thousand active users by 2024 month and platform."""
     star = Star(spark, folder)
     return lc.rpm_by_month_platform(stage_listens(star.listens, keep_revenue=True), star.platforms)
+
+
+def growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """New, retained, resurrected and churned listeners per 2024 month."""
+    return lc.growth_accounting(stage_listens(Star(spark, folder).listens))

@@ -74,3 +74,18 @@ def test_engagement_by_slices_any_attribute(spark, mid_dir):
         .count()
     )
     assert sliced.agg(F.sum("streams")).first()[0] == pop_december
+
+
+def test_growth_accounting_adds_up(spark, mid_dir):
+    import os
+
+    from encore.operators.lifecycle import growth_accounting
+    from encore.operators.staging import stage_listens
+
+    staged = stage_listens(spark.read.parquet(os.path.join(mid_dir, "listens.parquet")))
+    rows = growth_accounting(staged).collect()
+    assert [r.month for r in rows] == list(range(1, 13))
+    assert all(r.new_users + r.retained_users + r.resurrected_users == r.active_users for r in rows)
+    assert rows[0].retained_users == 0 and rows[0].churned_users == 0
+    for prev, cur in zip(rows, rows[1:]):
+        assert cur.retained_users + cur.churned_users == prev.active_users
