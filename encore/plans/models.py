@@ -16,6 +16,7 @@ from encore.operators.marts import discovery_mart
 from encore.operators.model_tests import run_model_tests
 from encore.operators.quality import gate_failures
 from encore.operators.staging import enrich_listens, stage_listens, stage_tracks
+from encore.sources.warehouse import save_table
 from encore.tables import Star
 
 MODELS_DATABASE = "listening_models"
@@ -34,18 +35,14 @@ def build_models_from(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     fct_name = f"{database}.fct_streams"
     mart_name = f"{database}.mart_discovery_efficiency"
-    enrich_listens(spark.table("stg_streams"), spark.table("stg_tracks")).write.mode("overwrite").format(
-        "parquet"
-    ).saveAsTable(fct_name)
-    discovery_mart(spark.table(fct_name)).write.mode("overwrite").format("parquet").saveAsTable(mart_name)
+    save_table(spark, enrich_listens(spark.table("stg_streams"), spark.table("stg_tracks")), fct_name)
+    save_table(spark, discovery_mart(spark.table(fct_name)), mart_name)
 
     tests = run_model_tests(spark.table(fct_name), spark.table("stg_tracks"), spark.table(mart_name))
-    tests.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.model_test_results")
+    save_table(spark, tests, f"{database}.model_test_results")
     stored_tests = spark.table(f"{database}.model_test_results")
     status = "failed" if gate_failures(stored_tests, "test_name") else "passed"
-    spark.createDataFrame([(status,)], "status string").write.mode("overwrite").format("parquet").saveAsTable(
-        f"{database}.build_status"
-    )
+    save_table(spark, spark.createDataFrame([(status,)], "status string"), f"{database}.build_status")
 
     def count(model: str, kind: str, source: str) -> DataFrame:
         return spark.table(source).agg(F.count(F.lit(1)).alias("row_count")).select(

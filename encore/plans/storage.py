@@ -13,6 +13,7 @@ from encore.sources.warehouse import (
     load_star_schema as load_star,
     new_work_path,
     read_fact,
+    save_table,
     table_counts,
     write_partitioned_fact,
 )
@@ -55,7 +56,7 @@ def export_chart_data(
         "frontline_share": c.frontline_share(listens, tracks),
     }
     for name, frame in frames.items():
-        frame.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+        save_table(spark, frame, f"{database}.{name}")
     return table_counts(spark, [(n, f"{database}.{n}") for n in CHART_DATASETS]).select(
         F.col("table_name").alias("dataset"), "row_count"
     )

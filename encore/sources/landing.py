@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators.joins import checked_broadcast
+from encore.sources.warehouse import register_existing, save_table
 from encore.sources.drops import classify_lines, rejected_rows, typed_rows
 
 LANDING_DATABASE = "listening_star"
@@ -19,7 +20,7 @@ LANDING_DATABASE = "listening_star"
 
 def replace_partitions(spark: SparkSession, frame: DataFrame, table: str, partition_by: list[str]) -> None:
     """Write `frame` into `table`, replacing only the partitions present in `frame`."""
-    if spark.catalog.tableExists(table):
+    if register_existing(spark, table):
         # an insert into a catalog table reads the overwrite mode from the session
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = spark.conf.get(key)
@@ -29,7 +30,7 @@ def replace_partitions(spark: SparkSession, frame: DataFrame, table: str, partit
         finally:
             spark.conf.set(key, previous)
     else:
-        frame.write.mode("overwrite").partitionBy(*partition_by).format("parquet").saveAsTable(table)
+        save_table(spark, frame, table, partition_by)
 
 
 def land_listen_drops(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,12 +60,53 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage folder of `database.name` under the catalog's warehouse."""
+    database, name = table.split(".", 1)
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}.db/{name}"
+
+
+def register_existing(spark: SparkSession, table: str) -> bool:
+    """Make `table` known to the catalog, adopting data an earlier session left.
+
+    A session catalog that forgets tables between sessions still leaves their
+    files in the warehouse; adopting them keeps partitions written before and
+    avoids re-creating a table over an existing folder.  False when there is
+    no such table and no data at its location.
+    """
+    if spark.catalog.tableExists(table):
+        return True
+    try:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{table_location(spark, table)}'")
+    except AnalysisException:
+        return False
+    if spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = '# Partition Information'").count():
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return True
+
+
+def save_table(spark: SparkSession, frame: DataFrame, table: str, partition_by=()) -> None:
+    """Replace `table` with `frame`, stored at its warehouse location.
+
+    The table is written with an explicit location, so replacing it works the
+    same whether or not this session's catalog already knows it.
+    """
+    writer = frame.write.mode("overwrite").format("parquet").option("path", table_location(spark, table))
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer.saveAsTable(table)
+
+
 def create_star_schema(spark: SparkSession, database: str = STAR_DATABASE) -> None:
     """Create the namespace and the four empty tables when they are absent."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, ddl in STAR_TABLES.items():
+        table = f"{database}.{name}"
         partition = " PARTITIONED BY (listen_date)" if name == "fct_streams" else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet{partition}")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet{partition} "
+            f"LOCATION '{table_location(spark, table)}'"
+        )
 
 
 def ordered_by_day(events: DataFrame) -> DataFrame:
@@ -87,14 +129,7 @@ def write_partitioned_fact(events: DataFrame, table: str) -> None:
 
     A full replace: dates absent from the new input disappear.
     """
-    (
-        ordered_by_day(events)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("listen_date")
-        .format("parquet")
-        .saveAsTable(table)
-    )
+    save_table(events.sparkSession, ordered_by_day(events), table, ["listen_date"])
 
 
 def read_fact(spark: SparkSession, table: str, columns=None) -> DataFrame:
@@ -158,7 +193,7 @@ def load_star_schema(
         raise LoadRejected(f"NULL required values: {detail}")
     create_star_schema(spark, database)
     for name in ("dim_track", "dim_platform", "dim_time"):
-        frames[name].write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}")
+        save_table(spark, frames[name], f"{database}.{name}")
     write_partitioned_fact(frames["fct_streams"], f"{database}.fct_streams")
     return table_counts(spark, [(n, f"{database}.{n}") for n in STAR_TABLES])
 
