@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators.joins import checked_broadcast
-from encore.sources.warehouse import register_existing, save_table
+from encore.sources.warehouse import overwrite_mode, register_existing, save_table
 from encore.sources.drops import classify_lines, rejected_rows, typed_rows
 
 LANDING_DATABASE = "listening_star"
@@ -21,14 +21,8 @@ LANDING_DATABASE = "listening_star"
 def replace_partitions(spark: SparkSession, frame: DataFrame, table: str, partition_by: list[str]) -> None:
     """Write `frame` into `table`, replacing only the partitions present in `frame`."""
     if register_existing(spark, table):
-        # an insert into a catalog table reads the overwrite mode from the session
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(key)
-        spark.conf.set(key, "dynamic")
-        try:
+        with overwrite_mode(spark, "dynamic"):
             frame.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-        finally:
-            spark.conf.set(key, previous)
     else:
         save_table(spark, frame, table, partition_by)
 

@@ -8,6 +8,7 @@ the same tables.  Row counts are read back from storage.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -85,16 +86,34 @@ def register_existing(spark: SparkSession, table: str) -> bool:
     return True
 
 
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str):
+    """Run a write with the session's partition overwrite mode set to `mode`.
+
+    The mode is read from the session by writes into catalog tables; setting
+    it as a writer option instead would be stored with the table and override
+    every later write.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def save_table(spark: SparkSession, frame: DataFrame, table: str, partition_by=()) -> None:
-    """Replace `table` with `frame`, stored at its warehouse location.
+    """Replace `table` with `frame` in full, stored at its warehouse location.
 
     The table is written with an explicit location, so replacing it works the
     same whether or not this session's catalog already knows it.
     """
     writer = frame.write.mode("overwrite").format("parquet").option("path", table_location(spark, table))
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.saveAsTable(table)
+        writer = writer.partitionBy(*partition_by)
+    with overwrite_mode(spark, "static"):
+        writer.saveAsTable(table)
 
 
 def create_star_schema(spark: SparkSession, database: str = STAR_DATABASE) -> None:
