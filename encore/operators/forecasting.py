@@ -64,6 +64,7 @@ def streams_forecast(staged: DataFrame, calendar: DataFrame, horizon_months: int
     level = F.when(F.col("level").isNotNull(), F.col("level") * growth).otherwise(F.lit(mean_day))
     # the statistics are a handful of rows held on the executors; the small
     # fitted numbers come to the driver as plain values
+    # month_level has at most 12 rows and weekday_index 7, so both broadcasts are bounded
     return (
         future.join(F.broadcast(month_level), "month", "left")
         .join(F.broadcast(weekday_index), "dow", "left")
