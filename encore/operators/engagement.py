@@ -199,4 +199,24 @@ __all__ = [
     "monthly_top_tracks",
     "frontline_share_by_month",
     "completion_histogram",
+    "genre_seasonality",
 ]
+
+
+def genre_seasonality(staged: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Each genre's streams and share of the month's streams, per 2024 month.
+
+    Events are counted per (month, track) before the catalog join; shares are
+    of all joined events of the month, 1 dp.
+    """
+    per_month_track = (
+        staged.where(F.col("track_id").isNotNull() & _in_2024())
+        .groupBy(F.month("listen_date").cast("bigint").alias("month"), "track_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    joined = join_dimension(per_month_track, tracks.select("track_id", "main_genre"), "track_id")
+    per_genre = joined.groupBy("month", "main_genre").agg(F.sum("n").cast("bigint").alias("streams"))
+    month_total = F.sum("streams").over(Window.partitionBy("month"))
+    return per_genre.select(
+        "month", "main_genre", "streams", half_up_ratio(F.col("streams"), month_total, 100, 1).alias("share_pct")
+    )

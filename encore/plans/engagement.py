@@ -69,3 +69,9 @@ def completion_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Events per source and completion decile."""
     star = Star(spark, folder)
     return e.completion_histogram(enrich_listens(stage_listens(star.listens), star.tracks))
+
+
+def genre_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each genre's share of streams per 2024 month."""
+    star = Star(spark, folder)
+    return e.genre_seasonality(stage_listens(star.listens), star.tracks)
