@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.rates import half_up_ratio
-from encore.operators.joins import join_dimension
 from encore.operators.questions import _top_breakouts, daily_counts, track_month_counts
 
 
