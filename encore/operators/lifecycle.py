@@ -178,3 +178,35 @@ def growth_accounting(staged: DataFrame) -> DataFrame:
         .where((F.col("active_users") > 0) | (F.col("churned_users") > 0))
         .orderBy("month")
     )
+
+
+def conversion_by_source(staged: DataFrame) -> DataFrame:
+    """Share of free listeners who later subscribe, by the sources they used while free.
+
+    A listener counts under every source of a free event (is_subscriber
+    false) dated before their conversion day, or of any free event when they
+    never convert; conversion is as in `subscription_conversions`.  Both sides
+    are per-user aggregates, so the join never sees single events.
+    """
+    conversions = subscription_conversions(staged).select("user_id", "conversion_date")
+    free_sources = (
+        staged.where(
+            F.col("user_id").isNotNull() & F.col("listen_date").isNotNull() & (F.col("is_subscriber") == F.lit(False))
+        )
+        .groupBy("user_id", "stream_source")
+        .agg(F.min("listen_date").alias("first_free_on_source"))
+    )
+    joined = free_sources.join(conversions, "user_id", "left")
+    attributed = joined.where(
+        F.col("conversion_date").isNull() | (F.col("first_free_on_source") < F.col("conversion_date"))
+    )
+    per_source = attributed.groupBy("stream_source").agg(
+        F.count(F.lit(1)).alias("free_users"),
+        F.count("conversion_date").alias("converted_users"),
+    )
+    return per_source.select(
+        "stream_source",
+        "free_users",
+        "converted_users",
+        half_up_ratio(F.col("converted_users"), F.col("free_users"), 100, 1).alias("conversion_pct"),
+    )

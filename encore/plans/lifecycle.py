@@ -34,3 +34,8 @@ def rpm_by_month_platform(spark: SparkSession, folder: str) -> DataFrame:
 def growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
     """New, retained, resurrected and churned listeners per 2024 month."""
     return lc.growth_accounting(stage_listens(Star(spark, folder).listens))
+
+
+def conversion_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Free-to-paid conversion by the discovery sources used while free."""
+    return lc.conversion_by_source(stage_listens(Star(spark, folder).listens))
