@@ -83,14 +83,20 @@ def skew_split_join(
     `hot_share` of the events (at most 1 / hot_share of them, found with a
     bounded frequent-items pass) are split off: their events join a broadcast
     of just their dimension rows, and the remaining events take an ordinary
-    shuffle join, in which no key is hot any more.  `how` is inner or left.
+    shuffle join, in which no key is hot any more.  The hot-key list (at most
+    1 / hot_share values) is fetched once and used as a filter on both sides.
+    `how` is inner or left.
     """
     if fits_broadcast(dim, max_rows):
         return fact.join(F.broadcast(dim), key, how)
-    hot = frequent_keys(fact, key, hot_share).select(key)
-    hot_dim = dim.join(F.broadcast(hot), key, "left_semi")
+    # at most 1 / hot_share keys, so the list itself is small and bounded
+    hot_keys = [r[0] for r in frequent_keys(fact, key, hot_share).select(key).collect()]
+    if not hot_keys:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(hot_keys)
+    hot_dim = dim.where(is_hot)
     if not fits_broadcast(hot_dim, max_rows):
         return fact.join(dim, key, how)
-    hot_part = fact.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_dim), key, how)
-    cold_part = fact.join(F.broadcast(hot), key, "left_anti").join(dim, key, how)
+    hot_part = fact.where(is_hot).join(F.broadcast(hot_dim), key, how)
+    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)
