@@ -131,15 +131,17 @@ def create_star_schema(spark: SparkSession, database: str = STAR_DATABASE) -> No
 def ordered_by_day(events: DataFrame) -> DataFrame:
     """Events arranged for a date-partitioned write, ordered by track then source.
 
-    Range partitioning on (date, track, source, row hash) splits a busy day,
-    and even one hot track within it, over several tasks, while every file
-    stays ordered by track and source.  The hash only spreads identical keys
-    and is not written.
+    Range partitioning on (date, track, source, row id) splits a busy day, a
+    hot track within it and even a large group of identical rows over several
+    tasks, while every file stays ordered by track and source.  The row id
+    depends only on the input split and row position, so a retried task
+    produces the same ids; it only spreads rows and is not written.
     """
-    spread = F.xxhash64(*events.columns)
     return (
-        events.repartitionByRange("listen_date", "track_id", "stream_source", spread)
+        events.withColumn("_spread", F.monotonically_increasing_id())
+        .repartitionByRange("listen_date", "track_id", "stream_source", "_spread")
         .sortWithinPartitions("listen_date", "track_id", "stream_source")
+        .drop("_spread")
     )
 
 

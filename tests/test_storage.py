@@ -143,3 +143,22 @@ def test_typed_csv_read_fails_on_bad_values_and_null_keys(spark):
         f.write(header + "\n,2,3,2024-01-01,5,Radio,30,True,False,False,1\n")
     with pytest.raises(LoadRejected):
         read_typed_csv(spark, nulls, LISTENS_SCHEMA, ["user_id"])
+
+
+def test_day_write_splits_a_large_group_of_copies(spark):
+    from encore.sources.warehouse import ordered_by_day
+
+    # one identical event repeated many times, plus a few others
+    same = [listen(7, "Radio", 100, False, False, date=dt.date(2024, 1, 1))] * 3000
+    other = [listen(t, "Search", 50, False, False, date=dt.date(2024, 1, 2)) for t in range(30)]
+    frame = spark.createDataFrame(same + other, LISTEN_SCHEMA).repartition(4)
+    # tiny test data would otherwise be merged back into one partition
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        sizes = ordered_by_day(frame).groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set(key, previous)
+    assert len(sizes) > 1
+    assert max(r["count"] for r in sizes) < 3000
