@@ -18,6 +18,7 @@ def _in_2024(col: str = "listen_date"):
 def platform_kpis(staged_with_revenue: DataFrame, platforms: DataFrame) -> DataFrame:
     """Streams, active users, skip and like rates and revenue per platform.
 
+    Revenue is the sum of known revenues (NULL when a platform has none).
     Platform ids are unique in their dimension, so events are aggregated per
     platform_id first and the inner join only attaches the service name.
     """
@@ -26,7 +27,7 @@ def platform_kpis(staged_with_revenue: DataFrame, platforms: DataFrame) -> DataF
         F.count_distinct("user_id").alias("active_users"),
         rate_pct("is_skipped", 1).alias("skip_rate_pct"),
         rate_pct("is_liked", 2).alias("like_rate_pct"),
-        F.coalesce(F.sum("revenue_cents"), F.lit(0)).cast("bigint").alias("revenue_cents"),
+        F.sum("revenue_cents").cast("bigint").alias("revenue_cents"),
     )
     names = platforms.select(F.col("platform_id").cast("bigint").alias("platform_id"), "service_name")
     return join_dimension(per_platform, names, "platform_id").select(
