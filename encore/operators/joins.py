@@ -89,6 +89,10 @@ def skew_split_join(
     """
     if fits_broadcast(dim, max_rows):
         return fact.join(F.broadcast(dim), key, how)
+    if fact.isStreaming:
+        # a stream cannot be scanned ahead for its hot keys; each micro-batch
+        # takes a plain stream-static join
+        return fact.join(dim, key, how)
     # at most 1 / hot_share keys, so the list itself is small and bounded
     hot_keys = [r[0] for r in frequent_keys(fact, key, hot_share).select(key).collect()]
     if not hot_keys:

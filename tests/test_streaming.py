@@ -74,3 +74,11 @@ def test_daily_users_accept_rows_twenty_days_late(spark, mid_dir):
     s.run_to_end(s.daily_activity_stream(read_event_stream(spark, src, max_files_per_trigger=1), state))
     expected = daily_kpis(stage_listens(listens, keep_revenue=True)).select("listen_date", "streams", "active_users")
     assert _sorted(s.read_daily_activity(spark, state).collect()) == _sorted(expected.collect())
+
+
+def test_stream_enrichment_with_a_large_catalog(spark, mid_dir):
+    # a 20-row broadcast bound makes the catalog count as large
+    tracks = spark.read.parquet(os.path.join(mid_dir, "tracks.parquet"))
+    events = read_event_stream(spark, mid_dir, "listens.parquet")
+    enriched = enrich_listens(stage_listens(events), tracks, max_broadcast_rows=20)
+    assert enriched.isStreaming
