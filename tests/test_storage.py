@@ -162,3 +162,17 @@ def test_day_write_splits_a_large_group_of_copies(spark):
         spark.conf.set(key, previous)
     assert len(sizes) > 1
     assert max(r["count"] for r in sizes) < 3000
+
+
+def test_inferred_csv_read_names_and_types_from_the_header(spark):
+    from encore.sources.csv_export import read_inferred_csv
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="inferred-"), "in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as f:
+        f.write("user_id,listen_date,is_skipped,stream_source\n1,2024-01-01,True,Radio\n2,2024-01-02,False,\n")
+    frame = read_inferred_csv(spark, folder)
+    types = dict(frame.dtypes)
+    assert frame.columns == ["user_id", "listen_date", "is_skipped", "stream_source"]
+    assert types["user_id"] == "int" and types["listen_date"] == "date" and types["is_skipped"] == "boolean"
+    assert frame.count() == 2
