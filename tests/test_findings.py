@@ -89,3 +89,37 @@ def test_growth_accounting_adds_up(spark, mid_dir):
     assert rows[0].retained_users == 0 and rows[0].churned_users == 0
     for prev, cur in zip(rows, rows[1:]):
         assert cur.retained_users + cur.churned_users == prev.active_users
+
+
+def test_engagement_by_joins_only_needed_dimensions(spark, mid_dir):
+    import os
+
+    from encore.operators.measures import engagement_by
+    from encore.operators.staging import stage_listens
+
+    staged = stage_listens(spark.read.parquet(os.path.join(mid_dir, "listens.parquet")))
+    dims = {t: spark.read.parquet(os.path.join(mid_dir, f"{f}.parquet"))
+            for t, f in (("listeners", "listeners"), ("tracks", "tracks"), ("calendar", "calendar_days"))}
+    plan = engagement_by(staged, ["stream_source"], dimensions=dims)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    plan = engagement_by(staged, ["main_genre"], dimensions=dims)._jdf.queryExecution().executedPlan().toString()
+    assert "tracks.parquet" in plan and "listeners.parquet" not in plan
+
+
+def test_drill_down_shares_and_ranks(spark):
+    from encore.operators.measures import drill_down
+
+    leaves = spark.createDataFrame(
+        [("A", "x", 6), ("A", "y", 2), ("A", None, 2), ("B", "x", 5), (None, "z", 5)],
+        "source string, genre string, n bigint",
+    )
+    got = {(r.depth, r.source, r.genre): (r.value, round(r.share_of_parent, 6), r.sibling_rank)
+           for r in drill_down(leaves, ["source", "genre"], "n").collect()}
+    assert got[(0, None, None)] == (20, 1.0, 1)
+    assert got[(1, "A", None)] == (10, 0.5, 1)
+    assert got[(1, "B", None)] == (5, 0.25, 2)
+    assert got[(1, None, None)] == (5, 0.25, 2)
+    assert got[(2, "A", "x")] == (6, 0.6, 1)
+    assert got[(2, "A", None)] == (2, 0.2, 2)
+    assert got[(2, None, "z")] == (5, 1.0, 1)
+    assert len(got) == 9
