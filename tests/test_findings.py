@@ -123,3 +123,32 @@ def test_drill_down_shares_and_ranks(spark):
     assert got[(2, "A", None)] == (2, 0.2, 2)
     assert got[(2, None, "z")] == (5, 1.0, 1)
     assert len(got) == 9
+
+
+def test_key_influencers_against_brute_force(spark):
+    from collections import defaultdict
+
+    from encore.operators.measures import key_influencers
+
+    rows = []
+    for i in range(60):
+        source = ["Radio", "Search", None][i % 3]
+        hour = i % 4
+        liked = (i % 5 == 0) if source != "Radio" else (i % 2 == 0)
+        rows.append((source, hour, None if i == 7 else liked))
+    frame = spark.createDataFrame(rows, "stream_source string, listen_hour bigint, is_liked boolean")
+    got = {(r.factor, r.level): r for r in key_influencers(frame, "is_liked", ("stream_source", "listen_hour"), 10).collect()}
+    known = [r for r in rows if r[2] is not None]
+    for f, idx in (("stream_source", 0), ("listen_hour", 1)):
+        n, hits = defaultdict(int), defaultdict(int)
+        for r in known:
+            level = None if r[idx] is None else str(r[idx])
+            n[level] += 1
+            hits[level] += r[2]
+        for level in n:
+            other_n, other_hits = len(known) - n[level], sum(hits.values()) - hits[level]
+            rate, elsewhere = hits[level] / n[level], other_hits / other_n
+            g = got[(f, level)]
+            assert g.streams == n[level]
+            assert abs(g.rate - rate) < 1e-12 and abs(g.rate_elsewhere - elsewhere) < 1e-12
+            assert (g.lift is None) if elsewhere == 0 else abs(g.lift - rate / elsewhere) < 1e-12
