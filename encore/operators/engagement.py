@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.rates import half_up_ratio, rate_pct
-from encore.operators.joins import join_dimension
+from encore.operators.joins import join_dimension, skew_split_join
 
 
 def _in_2024(col: str = "listen_date"):
@@ -58,7 +58,9 @@ def artist_engagement(staged: DataFrame, tracks: DataFrame) -> DataFrame:
             F.count("is_liked").alias("like_known"),
         )
     )
-    joined = join_dimension(per_pair, tracks.select("track_id", "artist_id"), "track_id")
+    # a hot track keeps one row per listener here, so split hot tracks off
+    # when the catalog is too large to broadcast
+    joined = skew_split_join(per_pair, tracks.select("track_id", "artist_id"), "track_id", "inner")
     return joined.groupBy("artist_id").agg(
         F.count_distinct("track_id").alias("tracks_played"),
         F.sum("streams").cast("bigint").alias("streams"),

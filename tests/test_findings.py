@@ -152,3 +152,20 @@ def test_key_influencers_against_brute_force(spark):
             assert g.streams == n[level]
             assert abs(g.rate - rate) < 1e-12 and abs(g.rate_elsewhere - elsewhere) < 1e-12
             assert (g.lift is None) if elsewhere == 0 else abs(g.lift - rate / elsewhere) < 1e-12
+
+
+def test_artist_engagement_same_with_split_join(spark, mid_dir, monkeypatch):
+    import os
+
+    from encore.operators import engagement, joins
+    from encore.operators.staging import stage_listens
+
+    staged = stage_listens(spark.read.parquet(os.path.join(mid_dir, "listens.parquet")))
+    tracks = spark.read.parquet(os.path.join(mid_dir, "tracks.parquet"))
+    broadcast = sorted(map(tuple, engagement.artist_engagement(staged, tracks).collect()), key=str)
+    # a tiny broadcast bound forces the hot-track split
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 20)
+    original = joins.skew_split_join
+    monkeypatch.setattr(engagement, "skew_split_join", lambda f, d, k, how: original(f, d, k, how, max_rows=20))
+    split = sorted(map(tuple, engagement.artist_engagement(staged, tracks).collect()), key=str)
+    assert split == broadcast
