@@ -1,11 +1,12 @@
 """Joining events to dimensions without moving the fact more than needed.
 
 Dimensions such as tracks and listeners grow with the event volume, so they
-are broadcast only after a bounded row count proves they are small; beyond the
-bound the join is left to the planner, which shuffles both sides and, with
-adaptive execution on, splits partitions of hot keys.  Where the measure
-allows it, callers first aggregate the fact per key so the join sees one row
-per key instead of one row per event.
+are broadcast only after a bounded pass proves them small in rows and bytes;
+beyond the bound the join shuffles both sides.  Row-level joins that may meet
+a hot key use `skew_split_join`, which joins the hot keys' events against a
+broadcast of just their dimension rows.  Where the measure allows it, callers
+first aggregate the fact per key so the join sees one row per key instead of
+one row per event.
 """
 
 from __future__ import annotations
