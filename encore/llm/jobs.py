@@ -4,11 +4,36 @@ whole table of the folder and returns one row per document, page or finding.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from encore.llm.packing import pack_documents
 from encore.llm.quality_rules import judge_documents
+from encore.llm.simhash import near_duplicates
 from encore.tables import read_table
 
+TOKENIZER = "word_bpe_49k.json"
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Placement of every piece of every document in training sequences of 2048 tokens.
+
+    The tokenizer is read from the folder named by TOKENIZER_DIR.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document."""
+    return near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, max_distance=4).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality figures and verdict of every document."""
