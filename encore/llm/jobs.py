@@ -9,6 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.decontamination import benchmark_leaks
+from encore.llm.line_dedup import drop_repeated_lines
 from encore.llm.packing import pack_documents
 from encore.llm.quality_rules import judge_documents
 from encore.llm.simhash import near_duplicates
@@ -40,3 +42,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judge_documents(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the place and the similarity."""
+    documents, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return benchmark_leaks(documents, benchmark).drop("text_key")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that at least ten documents share, taken out of all of them."""
+    return drop_repeated_lines(read_table(spark, folder, "documents"), min_documents=10, min_chars=1).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
