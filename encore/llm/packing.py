@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.common import text_or_empty
+from encore.operators.joins import checked_broadcast
 from encore.sources.warehouse import new_work_path
 
 SEQUENCE_LENGTH = 2048
@@ -72,6 +74,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """One table per worker process, kept from task to task."""
+    return WordIds(path)
+
+
 def cut_points(n_tokens: int, capacity: int = SEQUENCE_LENGTH, unit: int = BODY_UNIT) -> list[int]:
     """Lengths of the pieces of a document: whole sequences, a body, a tail."""
     whole, rest = divmod(n_tokens, capacity)
@@ -89,7 +97,7 @@ def tokenize_and_cut(documents: DataFrame, tokenizer_path: str, capacity: int =
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def pieces(batches):
-        words, part, seen = WordIds(tokenizer_path), TaskContext.get().partitionId(), Counter()
+        words, part, seen = word_ids(tokenizer_path), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for i in range(0, batch.num_rows, 64):  # few texts at a time bounds the memory
                 some = batch.slice(i, 64)
@@ -223,7 +231,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
 
     earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("_part", "length", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    placed = pieces.join(before, ["_part", "length"]).withColumn(
+    # a few dozen short rows for each task; ids only move where even that is too much to broadcast
+    placed = pieces.join(checked_broadcast(before), ["_part", "length"]).withColumn(
         "_place", place("length", F.col("_rank") + F.col("_before"))
     )
     return placed.select(
