@@ -83,7 +83,7 @@ def blocks_of(page: str) -> Iterator[tuple[str, str, bool]]:
     yield from flush()
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.3) -> DataFrame:
+def deduce_templates(pages: DataFrame, min_pages: int = 10, min_share: float = 0.5) -> DataFrame:
     """(host, fixed, regions): hashes of each host's fixed texts, and its regions of running text.
 
     A class of tokens belongs to the template when it occurs on at least

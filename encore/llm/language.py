@@ -20,7 +20,15 @@ UNKNOWN = "und"
 BLOCK_CHARS = 2000  # short blocks, so that a long text doesn't become its own dictionary
 
 
-def learn_dictionaries(labelled: DataFrame, documents: int = 300, chars: int = 400) -> dict[str, bytes]:
+NO_LETTERS = str.maketrans({i: " " for i in range(128) if not chr(i).isalpha()})
+
+
+def letters_of(text: str) -> str:
+    """Lower-case text without ASCII digits and signs, which say nothing about the language."""
+    return " ".join(text.lower().translate(NO_LETTERS).split())
+
+
+def learn_dictionaries(labelled: DataFrame, documents: int = 600, chars: int = 400) -> dict[str, bytes]:
     """Dictionary per value of `lang`, from about `documents` texts of `chars` characters each.
 
     The sample is bounded whatever the size of the table: it is spread evenly
@@ -33,23 +41,28 @@ def learn_dictionaries(labelled: DataFrame, documents: int = 300, chars: int = 4
     step = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, max(1, n // documents))])[F.col("lang")]
     rows = (
         labelled.where(F.pmod(F.xxhash64("doc_id"), step) == 0)
-        .select("lang", F.xxhash64("doc_id", "text").alias("order"), F.lower(F.substring("text", 1, chars)).alias("text"))
+        .select("lang", F.xxhash64("doc_id", "text").alias("order"), F.substring("text", 1, chars).alias("text"))
         .groupBy("lang")
         .agg(F.slice(F.array_sort(F.collect_list(F.struct("order", "text"))), 1, 2 * documents).alias("texts"))
         .collect()
     )
-    return {r["lang"]: "\n".join(t["text"] for t in r["texts"]).encode("utf-8", "replace") for r in rows}
+    return {r["lang"]: "\n".join(letters_of(t["text"]) for t in r["texts"]).encode("utf-8", "replace") for r in rows}
 
 
 @lru_cache(maxsize=2)
-def compressors(dictionaries: tuple[tuple[str, bytes], ...], level: int = 3):
-    """One compressor per language, made once for each worker process."""
+def compressors(dictionaries: tuple[tuple[str, bytes], ...]):
+    """One compressor per language, made once for each worker process.
+
+    Matches of three bytes count, as languages differ most in short endings.
+    """
     made = []
+    options = zstandard.ZstdCompressionParameters.from_level(
+        3, write_content_size=False, min_match=3, strategy=zstandard.STRATEGY_BTOPT
+    )
     for _, content in dictionaries:
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(level)
-        options = {"write_content_size": False, "write_checksum": False, "write_dict_id": False}
-        made.append(zstandard.ZstdCompressor(level=level, dict_data=dictionary, **options))
+        dictionary.precompute_compress(compression_params=options)
+        made.append(zstandard.ZstdCompressor(compression_params=options, dict_data=dictionary))
     return made
 
 
@@ -70,7 +83,7 @@ def identify_language(dictionaries: dict[str, bytes], min_margin: float = 0.0) -
         def one(text):
             if text is None or not tools or not any(map(str.isalpha, text)):
                 return UNKNOWN, 0.0
-            text = text.lower()
+            text = letters_of(text)
             blocks = [text[i : i + BLOCK_CHARS].encode("utf-8", "replace") for i in range(0, len(text), BLOCK_CHARS)]
             sizes = np.array([sum(len(c.compress(b)) for b in blocks) for c in tools], float)
             best = int(sizes.argmin())
