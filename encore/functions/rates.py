@@ -32,6 +32,20 @@ def round_half_up(value: Column, decimals: int) -> Column:
     return F.round(value, decimals)
 
 
+def round_mean(value: Column, decimals: int) -> Column:
+    """Round a mean of ratios half away from zero.
+
+    Summing ratios as doubles can leave an exact tie (28.25) a hair below
+    itself; the first rounding, far finer than the second, restores it.
+    """
+    return F.round(F.round(value, 9), decimals)
+
+
+def in_year(day: str, year: int) -> Column:
+    """Whether a date column lies in `year`, as a range that file statistics can prune by."""
+    return F.col(day).between(F.lit(f"{year}-01-01").cast("date"), F.lit(f"{year}-12-31").cast("date"))
+
+
 def rate_pct(flag: Column | str, decimals: int = 1) -> Column:
     """Aggregate: 100 x true / non-NULL values of a boolean, rounded half up.
 

@@ -6,8 +6,7 @@ merged, so only small sketches cross the shuffle:
 * HLL sketches (DataSketches, built into Spark) for distinct listeners.
 * KLL sketches for listening-time quantiles, one per track, merged per genre
   after the catalog join, so the join sees one sketch per track.
-* A Misra-Gries frequent-items summary per partition for heavy-hitter tracks,
-  whose candidates are then counted exactly in a second pass.
+* Plain counts per track for heavy-hitter tracks.
 """
 
 from __future__ import annotations
@@ -23,8 +22,6 @@ MONTHLY_USERS_LG_K = 14  # about 0.8 percent
 TRACK_REACH_LG_K = 12  # about 1.6 percent
 # KLL size: normalised rank error well under 0.5 percent at this k.
 DURATION_KLL_K = 1000
-# Misra-Gries counters kept per partition; any track above N / (k + 1) survives.
-HEAVY_HITTER_COUNTERS = 200
 
 
 def approx_monthly_active_users(staged: DataFrame, lg_k: int = MONTHLY_USERS_LG_K) -> DataFrame:
@@ -82,18 +79,10 @@ def approx_duration_quantiles(staged: DataFrame, tracks: DataFrame, k: int = DUR
     )
 
 
-def approx_heavy_hitter_tracks(
-    staged: DataFrame, share: float = 0.01, counters: int = HEAVY_HITTER_COUNTERS
-) -> DataFrame:
+def approx_heavy_hitter_tracks(staged: DataFrame, share: float = 0.01) -> DataFrame:
     """Tracks with at least `share` of all events, with their event counts.
 
-    Pass one summarises each partition to at most `counters` candidate tracks
-    (Misra-Gries), merges the summaries and keeps the `counters` strongest.
-    Every track above N / (counters + 1) events is among them, so with
-    counters >= 1 / share no heavy track is missed.  Pass two counts the
-    candidates exactly, broadcasting a candidate list of at most `counters`
-    rows.
+    The counts are exact: one partial count per track and task is cheap enough
+    for any event volume.
     """
-    return frequent_keys(staged, "track_id", share, counters).select(
-        "track_id", F.col("rows").alias("streams_estimate")
-    )
+    return frequent_keys(staged, "track_id", share).select("track_id", F.col("rows").alias("streams_estimate"))

@@ -7,14 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.rates import half_up_ratio, rate_pct
+from encore.functions.rates import half_up_ratio, in_year, rate_pct
 from encore.operators.joins import join_dimension, skew_split_join
 
 
-def _in_2024(col: str = "listen_date"):
-    return F.year(col) == 2024
-
-
 def platform_kpis(staged_with_revenue: DataFrame, platforms: DataFrame) -> DataFrame:
     """Streams, active users, skip and like rates and revenue per platform.
 
@@ -150,7 +146,7 @@ def monthly_top_tracks(staged: DataFrame, k: int = 10) -> DataFrame:
     task before the shuffle on month, so no task sorts a month's full list.
     """
     counts = (
-        staged.where(F.col("track_id").isNotNull() & _in_2024())
+        staged.where(F.col("track_id").isNotNull() & in_year("listen_date", 2024))
         .groupBy(F.month("listen_date").cast("bigint").alias("month"), "track_id")
         .agg(F.count(F.lit(1)).alias("streams"))
     )
@@ -164,7 +160,7 @@ def monthly_top_tracks(staged: DataFrame, k: int = 10) -> DataFrame:
 def frontline_share_by_month(staged: DataFrame, tracks: DataFrame) -> DataFrame:
     """New-release and catalog streams per 2024 month, with the new-release share."""
     per_month_track = (
-        staged.where(F.col("track_id").isNotNull() & _in_2024())
+        staged.where(F.col("track_id").isNotNull() & in_year("listen_date", 2024))
         .groupBy(F.month("listen_date").cast("bigint").alias("month"), "track_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -207,19 +203,19 @@ __all__ = [
 
 
 def genre_seasonality(staged: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Each genre's streams and share of the month's streams, per 2024 month.
+    """Each genre's streams and share of the month's streams, for every month.
 
     Events are counted per (month, track) before the catalog join; shares are
     of all joined events of the month, 1 dp.
     """
     per_month_track = (
-        staged.where(F.col("track_id").isNotNull() & _in_2024())
-        .groupBy(F.month("listen_date").cast("bigint").alias("month"), "track_id")
+        staged.where(F.col("track_id").isNotNull() & F.col("listen_date").isNotNull())
+        .groupBy(F.trunc("listen_date", "month").alias("month_start"), "track_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     joined = join_dimension(per_month_track, tracks.select("track_id", "main_genre"), "track_id")
-    per_genre = joined.groupBy("month", "main_genre").agg(F.sum("n").cast("bigint").alias("streams"))
-    month_total = F.sum("streams").over(Window.partitionBy("month"))
+    per_genre = joined.groupBy("month_start", "main_genre").agg(F.sum("n").cast("bigint").alias("streams"))
+    month_total = F.sum("streams").over(Window.partitionBy("month_start"))
     return per_genre.select(
-        "month", "main_genre", "streams", half_up_ratio(F.col("streams"), month_total, 100, 1).alias("share_pct")
+        "month_start", "main_genre", "streams", half_up_ratio(F.col("streams"), month_total, 100, 1).alias("share_pct")
     )

@@ -76,50 +76,62 @@ def streams_forecast(staged: DataFrame, calendar: DataFrame, horizon_months: int
     )
 
 
-def _linear_fit(series: DataFrame, x: str, y: str):
-    """(slope, intercept) Columns of a least-squares line through series (one-row aggregates)."""
-    stats = series.agg(
-        F.covar_pop(x, y).alias("cov"), F.var_pop(x).alias("var"), F.avg(x).alias("mx"), F.avg(y).alias("my")
-    )
-    slope = F.coalesce(F.try_divide(F.col("cov"), F.col("var")), F.lit(0.0))
-    return stats.select(slope.alias("slope"), (F.col("my") - slope * F.col("mx")).alias("intercept"))
+def _linear_fit(series: DataFrame, x: str, y: str, weight: str):
+    """(slope, intercept) of the weighted least-squares line through `series`."""
+    w, wx, wy = F.sum(weight), F.sum(F.col(weight) * F.col(x)), F.sum(F.col(weight) * F.col(y))
+    wxx, wxy = F.sum(F.col(weight) * F.col(x) * F.col(x)), F.sum(F.col(weight) * F.col(x) * F.col(y))
+    stats = series.agg(w.alias("w"), wx.alias("wx"), wy.alias("wy"), wxx.alias("wxx"), wxy.alias("wxy"))
+    spread = F.col("w") * F.col("wxx") - F.col("wx") * F.col("wx")
+    slope = F.coalesce(F.try_divide(F.col("w") * F.col("wxy") - F.col("wx") * F.col("wy"), spread), F.lit(0.0))
+    return stats.select(slope.alias("slope"), ((F.col("wy") - slope * F.col("wx")) / F.col("w")).alias("intercept"))
 
 
 def revenue_forecast(staged_with_revenue: DataFrame, horizon_months: int = 3) -> DataFrame:
     """Monthly revenue, active users and revenue per thousand users for the next months.
 
-    The trend is fitted on complete months (events on every day) when there
-    are any.
+    Revenue is fitted per observed day and each month weighs as much as it has
+    observed days, so a month that is only begun counts for what it shows.
+    The forecast starts after the latest month observed on at least half its days.
     """
-    all_months = (
+    monthly = (
         staged_with_revenue.where(F.col("listen_date").isNotNull())
+        .groupBy("listen_date", "user_id")
+        .agg(F.coalesce(F.sum("revenue_cents"), F.lit(0)).alias("cents"))
         .groupBy(F.trunc("listen_date", "month").alias("month_start"))
         .agg(
-            F.coalesce(F.sum("revenue_cents"), F.lit(0)).cast("double").alias("revenue"),
+            F.sum("cents").cast("double").alias("revenue"),
             F.count_distinct("user_id").cast("double").alias("users"),
-            F.count_distinct("listen_date").alias("days"),
+            F.size(F.collect_set("listen_date")).cast("double").alias("days"),
         )
     )
-    # a month with events on every day is complete; stray dates just outside
-    # the observed period would otherwise bend the trend
-    all_months = all_months.cache()  # one row per month, reused by every fit below
-    complete = all_months.where(F.col("days") == F.dayofmonth(F.last_day("month_start")))
-    has_complete = complete.limit(1).count() > 0
-    monthly = complete if has_complete else all_months
-    first = monthly.agg(F.min("month_start")).first()[0]
-    indexed = monthly.withColumn("t", F.months_between("month_start", F.lit(first)).cast("double"))
-    rev = _linear_fit(indexed, "t", "revenue").first()
-    users = _linear_fit(indexed, "t", "users").first()
-    last_t = indexed.agg(F.max("t")).first()[0]
-    future = indexed.sparkSession.range(1, horizon_months + 1).select((F.lit(last_t) + F.col("id")).alias("t"))
-    forecast = future.select(
-        F.add_months(F.lit(first), F.col("t").cast("int")).alias("month_start"),
-        (F.lit(rev["intercept"]) + F.lit(rev["slope"]) * F.col("t")).alias("rev"),
-        (F.lit(users["intercept"]) + F.lit(users["slope"]) * F.col("t")).alias("users"),
+    # one row per month, so the series itself is small: it comes to the driver once
+    rows = monthly.collect()
+    spark = staged_with_revenue.sparkSession
+    columns = "month_start date, revenue double, users double, days double"
+    series = spark.createDataFrame([tuple(r) for r in rows], columns).coalesce(1)
+    span = series.agg(
+        F.min("month_start").alias("first"),
+        F.max(F.when(F.col("days") * 2 >= F.dayofmonth(F.last_day("month_start")), F.col("month_start"))).alias("full"),
+        F.max("month_start").alias("last"),
+    ).first()
+    first, last = F.lit(span["first"]).cast("date"), F.lit(span["full"] or span["last"]).cast("date")
+    indexed = series.select(
+        F.months_between("month_start", first).alias("t"), "users", "days", (F.col("revenue") / F.col("days")).alias("daily")
+    )
+    rev, users = (_linear_fit(indexed, "t", y, "days").first() for y in ("daily", "users"))
+    future = spark.range(1, horizon_months + 1).select(F.add_months(last, F.col("id").cast("int")).alias("month_start"))
+    t = F.months_between("month_start", first)
+
+    def line(fit):
+        return F.greatest(F.lit(fit["intercept"]) + F.lit(fit["slope"]) * t, F.lit(0.0))
+
+    return (
+        future.where(F.col("month_start").isNotNull())
+        .select(
+            "month_start",
+            (line(rev) * F.dayofmonth(F.last_day("month_start"))).alias("revenue_cents_forecast"),
+            line(users).alias("active_users_forecast"),
+        )
+        .withColumn("rpm_forecast", F.try_divide("revenue_cents_forecast", "active_users_forecast") * 1000.0)
+        .orderBy("month_start")
     )
-    return forecast.select(
-        "month_start",
-        F.greatest(F.col("rev"), F.lit(0.0)).alias("revenue_cents_forecast"),
-        F.greatest(F.col("users"), F.lit(0.0)).alias("active_users_forecast"),
-        (F.try_divide(F.greatest(F.col("rev"), F.lit(0.0)), F.col("users")) * 1000.0).alias("rpm_forecast"),
-    ).orderBy("month_start")

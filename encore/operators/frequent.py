@@ -1,65 +1,19 @@
-"""Frequent keys of a large frame, found with a bounded Misra-Gries summary.
-
-Pass one summarises each partition to at most `counters` candidate keys
-(pandas on Arrow batches), merges the summaries and keeps the `counters`
-strongest.  Every key holding more than N / (counters + 1) rows is among
-them, so with counters >= 1 / share no frequent key is missed.  Pass two
-counts the candidates exactly, and all other rows together, against a
-broadcast list of at most `counters` keys.  Only summaries and at most
-counters + 1 partial counts per task cross the shuffle.
-"""
+"""Keys that hold a large share of a frame's rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DEFAULT_COUNTERS = 200
-
-
-def _summariser(key: str, counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            keys = batch[key]
-            total += len(keys)
-            counts = counts.add(keys.dropna().astype("int64").value_counts(), fill_value=0)
-        counts = counts.astype("int64")
-        if len(counts) > counters:
-            floor = counts.nlargest(counters + 1).iloc[-1]
-            counts = counts[counts > floor] - floor
-        out = pd.DataFrame({key: pd.array(counts.index, dtype="Int64"), "weight": counts.values.astype("int64")})
-        # one extra row carries the partition's row count, keyed by NULL
-        total_row = pd.DataFrame({key: pd.array([None], dtype="Int64"), "weight": [total]})
-        yield pd.concat([out, total_row], ignore_index=True)
-
-    return summarise
 
 
-def frequent_keys(frame: DataFrame, key: str, share: float, counters: int = DEFAULT_COUNTERS) -> DataFrame:
-    """(key, rows) for every non-NULL bigint key holding at least `share` of all rows.
+def frequent_keys(frame: DataFrame, key: str, share: float) -> DataFrame:
+    """(key, rows) for every non-NULL key that holds at least `share` of all rows.
 
-    Counts are exact.  `counters` must be at least 1 / share.
+    One scan counts every key; each task sends one partial count per key, so a
+    hot key costs no more than a rare one.  The total is summed from the same
+    counts.
     """
-    if counters * share < 1:
-        raise ValueError("counters must be at least 1 / share")
-    keys = frame.select(F.col(key).cast("bigint").alias(key))
-    schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("weight", T.LongType())])
-    merged = keys.mapInPandas(_summariser(key, counters), schema).groupBy(key).agg(F.sum("weight").alias("weight"))
-    candidates = (
-        merged.where(F.col(key).isNotNull())
-        .orderBy(F.col("weight").desc(), key)
-        .limit(counters)
-        .select(F.col(key).alias("_candidate"))
-    )
-    # one pass counts every candidate and, under a NULL key, all other rows
-    marked = keys.join(F.broadcast(candidates), F.col(key) == F.col("_candidate"), "left")
-    counted = marked.groupBy("_candidate").agg(F.count(F.lit(1)).alias("rows"))
-    with_total = counted.withColumn("_total", F.sum("rows").over(Window.partitionBy()))
-    frequent = F.col("_candidate").isNotNull() & (F.col("rows") >= F.col("_total") * F.lit(share))
-    return with_total.where(frequent).select(F.col("_candidate").alias(key), "rows")
+    counts = frame.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows").alias("_total"))  # one row
+    frequent = F.col(key).isNotNull() & (F.col("rows") >= F.col("_total") * F.lit(share))
+    return counts.crossJoin(F.broadcast(total)).where(frequent).select(key, "rows")

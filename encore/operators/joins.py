@@ -41,13 +41,11 @@ def _row_bytes(dim: DataFrame):
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
     """True when `dim` holds at most `max_rows` rows and about `max_bytes` bytes.
 
-    Both are measured in one pass that stops reading after max_rows + 1 rows,
-    so the check is cheap whatever the size of the dimension.
+    Counted by one aggregate: each task sends a single partial row, however
+    large the dimension is.
     """
-    probe = dim.limit(max_rows + 1).agg(
-        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(_row_bytes(dim)), F.lit(0)).alias("bytes")
-    ).first()
-    return probe["rows"] <= max_rows and probe["bytes"] <= max_bytes
+    size = dim.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(_row_bytes(dim)), F.lit(0)).alias("bytes")).first()
+    return size["rows"] <= max_rows and size["bytes"] <= max_bytes
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

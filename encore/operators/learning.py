@@ -47,13 +47,13 @@ def weighted_rows(frame: DataFrame, factors, label: str) -> DataFrame:
     """Distinct (levels, label) combinations with their row count as `weight`.
 
     Their number is bounded by the product of the factor level counts, not by
-    the events, so they are kept in one cached partition: each optimiser
-    iteration is then one small task instead of a wide job.
+    the events.  They are counted in parallel; only the finished rows move into
+    one cached partition, so that each optimiser iteration is one small task.
     """
     return (
         frame.groupBy(*[f"_lvl_{f}" for f in factors], F.col(label).cast("double").alias("label"))
         .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-        .coalesce(1)
+        .repartition(1)
         .cache()
     )
 
@@ -143,66 +143,81 @@ def skip_drivers(spark: SparkSession, enriched_with_genre: DataFrame) -> DataFra
 
 # Churn ------------------------------------------------------------------------
 
-CHURN_FACTORS = ["month", "volume_band", "days_band", "skip_band", "liked", "premium", "tenure_band"]
+CHURN_FACTORS = [
+    "month", "volume_band", "days_band", "skip_band", "liked", "premium", "tenure_band", "signup_band", "country",
+]
 
 
-def user_months(staged: DataFrame, year: int = 2024) -> DataFrame:
-    """One row per (user, month of `year`) with activity, bucketed features and the churn label.
+def last_full_month(staged: DataFrame):
+    """First day of the latest month with events on at least half of its days.
+
+    A few events dated after the end of the data don't open a new month.
+    """
+    days = staged.where(F.col("listen_date").isNotNull()).select("listen_date").distinct()
+    per_month = days.groupBy(F.trunc("listen_date", "month").alias("month_start")).agg(F.count(F.lit(1)).alias("days"))
+    return per_month.where(F.col("days") * 2 >= F.dayofmonth(F.last_day("month_start"))).agg(F.max("month_start")).scalar()
+
+
+def user_months(staged: DataFrame, listeners: DataFrame) -> DataFrame:
+    """One row per user and active month with bucketed features and the churn label.
 
     churned is true when the user has no event in the following month; it is
-    NULL for the last month, whose next month lies outside the data.
+    NULL from the last full month on, whose next month lies outside the data.
+    Users without a listener row have no country and no sign-up band.
     """
-    events = staged.where(F.col("user_id").isNotNull() & (F.year("listen_date") == year))
-    per_month = events.groupBy("user_id", F.month("listen_date").alias("month")).agg(
+    events = staged.where(F.col("user_id").isNotNull() & F.col("listen_date").isNotNull())
+    month = F.col("month_start")
+    per_month = events.groupBy("user_id", F.trunc("listen_date", "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("streams"),
-        F.count_distinct("listen_date").alias("active_days"),
+        F.size(F.collect_set("listen_date")).alias("active_days"),  # at most 31 values
         F.try_divide(F.count_if("is_skipped").cast("double"), F.count("is_skipped").cast("double")).alias("skip_rate"),
         (F.count_if("is_liked") > 0).alias("liked"),
         (F.count_if("is_subscriber") > 0).alias("premium"),
     )
-    by_user = Window.partitionBy("user_id").orderBy("month")
-    with_next = per_month.select(
-        "*",
-        F.lead("month").over(by_user).alias("next_month"),
-        F.row_number().over(by_user).alias("months_seen"),
-        F.lit(12).alias("last_month"),
+    people = listeners.groupBy("user_id").agg(
+        F.min("signup_date").alias("signup_date"), F.min(F.lower(F.trim("country"))).alias("country")
+    )
+    by_user = Window.partitionBy("user_id").orderBy("month_start")
+    with_next = per_month.join(people, "user_id", "left").select(
+        "*", F.lead("month_start").over(by_user).alias("next_month"), F.row_number().over(by_user).alias("months_seen")
     )
+    since_signup = F.floor(F.months_between(month, F.trunc("signup_date", "month")) / 6)
     return with_next.select(
         "user_id",
-        "month",
+        "month_start",
+        F.month(month).alias("month"),
         "streams",
         "active_days",
         "skip_rate",
         "liked",
         "premium",
+        "country",
         F.least(F.floor(F.log2(F.col("streams"))), F.lit(8)).cast("int").alias("volume_band"),
         F.least(F.floor(F.log2(F.col("active_days"))), F.lit(5)).cast("int").alias("days_band"),
         F.floor(F.coalesce(F.col("skip_rate"), F.lit(0.0)) * 5).cast("int").alias("skip_band"),
         F.least(F.col("months_seen"), F.lit(6)).alias("tenure_band"),
-        F.when(F.col("month") < F.col("last_month"), F.coalesce(F.col("next_month") != F.col("month") + 1, F.lit(True))).alias(
-            "churned"
-        ),
+        F.when(since_signup.isNotNull(), F.greatest(F.lit(-1), F.least(since_signup, F.lit(6)))).cast("int").alias("signup_band"),
+        F.when(month < last_full_month(staged), ~F.col("next_month").eqNullSafe(F.add_months(month, 1))).alias("churned"),
     )
 
 
-def churn_scores(staged: DataFrame, train_months: int = 10) -> tuple[DataFrame, PipelineModel]:
-    """Score every user-month; the model trains on months 1..train_months.
+def churn_scores(staged: DataFrame, listeners: DataFrame, train_until=None) -> tuple[DataFrame, PipelineModel]:
+    """Score every user-month; the model trains on the labelled months up to `train_until`.
 
-    Returns (scores, model).  Months after `train_months` with a known label
-    are held out for evaluation.
+    Returns (scores, model).  Labelled months after `train_until` are held out
+    for evaluation; without it all labelled months are used.
     """
-    months = as_levels(user_months(staged), CHURN_FACTORS)
-    train = months.where((F.col("month") <= train_months) & F.col("churned").isNotNull())
+    months = as_levels(user_months(staged, listeners), CHURN_FACTORS)
+    train = months.where(F.col("churned").isNotNull())
+    if train_until is not None:
+        train = train.where(F.col("month_start") <= F.lit(train_until))
     model = categorical_pipeline(CHURN_FACTORS).fit(weighted_rows(train, CHURN_FACTORS, "churned"))
     return positive_probability(model, months, "churn_probability"), model
 
 
-def churn_prediction(staged: DataFrame) -> DataFrame:
-    """Probability that each listener active in the last month stops next month."""
-    scores, _ = churn_scores(staged, train_months=11)
-    latest = staged.where(F.year("listen_date") == 2024).agg(F.max(F.month("listen_date"))).scalar()
-    return scores.where(F.col("month") == latest).select(
-        "user_id",
-        F.make_date(F.lit(2024), F.col("month"), F.lit(1)).alias("month_start"),
-        "churn_probability",
+def churn_prediction(staged: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Probability that each listener active in the last full month stops in the next."""
+    scores, _ = churn_scores(staged, listeners)
+    return scores.where(F.col("month_start") == last_full_month(staged)).select(
+        "user_id", "month_start", "churn_probability"
     )

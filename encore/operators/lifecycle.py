@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.rates import half_up_ratio
+from encore.functions.rates import half_up_ratio, in_year
 from encore.operators.joins import join_dimension
 
 
 def activity_masks(staged: DataFrame, year: int = 2024) -> DataFrame:
     """user_id -> bitmask of the months of `year` with at least one event."""
     return (
-        staged.where(F.col("user_id").isNotNull() & (F.year("listen_date") == year))
+        staged.where(F.col("user_id").isNotNull() & in_year("listen_date", year))
         .groupBy("user_id")
         .agg(F.bit_or(F.expr("shiftleft(1, month(listen_date))")).alias("mask"))
     )
@@ -60,7 +60,7 @@ def signup_cohorts(listeners: DataFrame, year: int = 2024) -> DataFrame:
     first = listeners.where(F.col("signup_date").isNotNull()).groupBy("user_id").agg(
         F.min("signup_date").alias("signup_date")
     )
-    return first.where(F.year("signup_date") == year).select(
+    return first.where(in_year("signup_date", year)).select(
         "user_id", F.month("signup_date").cast("bigint").alias("cohort_month")
     )
 
@@ -125,7 +125,7 @@ def subscription_conversions(staged: DataFrame) -> DataFrame:
 def rpm_by_month_platform(staged_with_revenue: DataFrame, platforms: DataFrame) -> DataFrame:
     """Revenue, active users and revenue per thousand users per (2024 month, platform)."""
     grouped = (
-        staged_with_revenue.where((F.year("listen_date") == 2024) & F.col("platform_id").isNotNull())
+        staged_with_revenue.where(in_year("listen_date", 2024) & F.col("platform_id").isNotNull())
         .groupBy(F.month("listen_date").cast("bigint").alias("month"), "platform_id")
         .agg(
             F.coalesce(F.sum("revenue_cents"), F.lit(0)).cast("bigint").alias("revenue_cents"),
@@ -146,37 +146,42 @@ def rpm_by_month_platform(staged_with_revenue: DataFrame, platforms: DataFrame)
 
 
 def growth_accounting(staged: DataFrame) -> DataFrame:
-    """Where each 2024 month's active listeners come from, and who left.
+    """Where each month's active listeners come from, and who left.
 
-    For month m: new listeners have no earlier event in the year; retained
-    ones were active in m - 1; resurrected ones were active before m - 1 but
-    not in m - 1; churned counts listeners active in m - 1 and not in m.
-    new + retained + resurrected = active.  Users reduce to activity masks and
-    masks to counts before months are expanded.
+    New listeners have no earlier event; retained ones were active in the month
+    before; resurrected ones were active earlier, but not in the month before;
+    churned counts the listeners of the month before who have no event.
+    new + retained + resurrected = active.  All months up to the last one with
+    events are covered.  The per-user window holds one row per active month.
     """
-    per_mask = activity_masks(staged).groupBy("mask").agg(F.count(F.lit(1)).alias("users"))
-    expanded = per_mask.select("mask", "users", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
-    mask, month = F.col("mask"), F.col("month")
-    now = _has_month(mask, month)
-    # bits 1 .. m-1 of the mask: any event in an earlier month of the year
-    before = F.expr("(shiftright(mask, 1) & (shiftleft(1, month - 1) - 1)) != 0")
-    prev = (month > 1) & _has_month(mask, month - 1)
-    users = F.col("users")
-
-    def count(cond):
-        return F.sum(F.when(cond, users).otherwise(0)).cast("bigint")
-
+    months = (
+        staged.where(F.col("user_id").isNotNull() & F.col("listen_date").isNotNull())
+        .select("user_id", F.trunc("listen_date", "month").alias("month_start"))
+        .distinct()
+    )
+    by_user = Window.partitionBy("user_id").orderBy("month_start")
+    month, before, after = F.col("month_start"), F.lag("month_start").over(by_user), F.lead("month_start").over(by_user)
+    seen = months.select(month, before.alias("before"), after.alias("after"))
+    retained = F.col("before") == F.add_months(month, -1)
+    active = seen.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.count_if(F.col("before").isNull()).alias("new_users"),
+        F.count_if(retained).alias("retained_users"),
+        F.count_if(~retained).alias("resurrected_users"),
+        F.count_if(~F.col("after").eqNullSafe(F.add_months(month, 1))).alias("gone"),
+    )
+    # who is gone after a month is churned in the next one
+    rows = active.select("*", F.lit(0).cast("bigint").alias("churned_users")).drop("gone")
+    churned = active.select(
+        F.add_months(month, 1).alias("month_start"), *[F.lit(0).cast("bigint").alias(c) for c in rows.columns[1:-1]], "gone"
+    )
+    last = active.agg(F.max("month_start").alias("_last"))
+    totals = rows.union(churned).groupBy("month_start").agg(*[F.sum(c).alias(c) for c in rows.columns[1:]])
     return (
-        expanded.groupBy(month.cast("bigint").alias("month"))
-        .agg(
-            count(now).alias("active_users"),
-            count(now & ~before).alias("new_users"),
-            count(now & prev).alias("retained_users"),
-            count(now & before & ~prev).alias("resurrected_users"),
-            count(prev & ~now).alias("churned_users"),
-        )
-        .where((F.col("active_users") > 0) | (F.col("churned_users") > 0))
-        .orderBy("month")
+        totals.crossJoin(F.broadcast(last))  # one row
+        .where((month <= F.col("_last")) & (F.col("active_users") + F.col("churned_users") > 0))
+        .drop("_last")
+        .orderBy("month_start")
     )
 
 

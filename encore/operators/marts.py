@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.rates import completion_ratio, engaged_flag, half_up_ratio, rate_pct
+from encore.functions.rates import completion_ratio, engaged_flag, half_up_ratio, rate_pct, round_mean
 from encore.operators.joins import join_dimension
 
 MART_COLUMNS = [
@@ -30,7 +30,7 @@ def discovery_mart(enriched: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("streams"),
             rate_pct("is_skipped", 1).alias("skip_rate_pct"),
             rate_pct("is_engaged_stream", 1).alias("engaged_rate_pct"),
-            F.round(F.avg("completion_ratio") * 100.0, 1).alias("avg_completion_pct"),
+            round_mean(F.avg("completion_ratio") * 100.0, 1).alias("avg_completion_pct"),
             rate_pct("is_liked", 2).alias("like_rate_pct"),
         )
         .orderBy(F.col("skip_rate_pct").desc_nulls_last(), F.col("stream_source").asc_nulls_last())
@@ -50,7 +50,7 @@ def mart_from_counters(counters: DataFrame, by=()) -> DataFrame:
         F.col("streams").cast("bigint").alias("streams"),
         half_up_ratio(F.col("skipped"), F.col("skip_known"), 100, 1).alias("skip_rate_pct"),
         half_up_ratio(F.col("engaged"), F.col("engaged_known"), 100, 1).alias("engaged_rate_pct"),
-        F.round(F.try_divide(F.col("completion_sum"), F.col("completion_known")) * 100.0, 1).alias(
+        round_mean(F.try_divide(F.col("completion_sum"), F.col("completion_known")) * 100.0, 1).alias(
             "avg_completion_pct"
         ),
         half_up_ratio(F.col("liked"), F.col("like_known"), 100, 2).alias("like_rate_pct"),

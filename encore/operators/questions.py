@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.rates import half_up_ratio, rate_pct
+from encore.functions.rates import half_up_ratio, rate_pct, round_mean
 from encore.operators.joins import checked_broadcast, join_dimension
 
 
@@ -70,7 +70,7 @@ def genre_quality(staged: DataFrame, tracks: DataFrame) -> DataFrame:
             "main_genre",
             F.col("streams").cast("bigint").alias("streams"),
             half_up_ratio(F.col("skipped"), F.col("skip_known"), 100, 1).alias("skip_rate_pct"),
-            F.round(F.try_divide(F.col("ratio_sum"), F.col("ratio_rows")) * 100.0, 1).alias(
+            round_mean(F.try_divide(F.col("ratio_sum"), F.col("ratio_rows")) * 100.0, 1).alias(
                 "avg_completion_pct"
             ),
         )

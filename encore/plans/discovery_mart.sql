@@ -19,7 +19,7 @@ SELECT
     CASE WHEN count(is_engaged_stream) > 0 THEN
         ((count(*) FILTER (WHERE is_engaged_stream))::HUGEINT * 2000 + count(is_engaged_stream))
             // (2 * count(is_engaged_stream)) / 10.0::DOUBLE END AS engaged_rate_pct,
-    round(avg(completion_ratio) * 100, 1) AS avg_completion_pct,
+    round(round(avg(completion_ratio) * 100, 9), 1) AS avg_completion_pct,
     CASE WHEN count(is_liked) > 0 THEN ((count(*) FILTER (WHERE is_liked))::HUGEINT * 20000 + count(is_liked)) // (2 * count(is_liked)) / 100.0::DOUBLE END AS like_rate_pct
 FROM f
 GROUP BY stream_source

@@ -72,6 +72,6 @@ def completion_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_seasonality(spark: SparkSession, folder: str) -> DataFrame:
-    """Each genre's share of streams per 2024 month."""
+    """Each genre's share of streams per month."""
     star = Star(spark, folder)
     return e.genre_seasonality(stage_listens(star.listens), star.tracks)

@@ -6,8 +6,8 @@ SELECT
     CASE WHEN count(l.is_skipped) > 0 THEN
         ((count(*) FILTER (WHERE l.is_skipped))::HUGEINT * 2000 + count(l.is_skipped))
             // (2 * count(l.is_skipped)) / 10.0::DOUBLE END AS skip_rate_pct,
-    round(avg(CASE WHEN t.total_duration_sec <> 0
-                   THEN l.listen_duration_sec::DOUBLE / t.total_duration_sec END) * 100, 1)
+    round(round(avg(CASE WHEN t.total_duration_sec <> 0
+                   THEN l.listen_duration_sec::DOUBLE / t.total_duration_sec END) * 100, 9), 1)
         AS avg_completion_pct
 FROM listens l
 JOIN tracks t ON l.track_id = t.track_id

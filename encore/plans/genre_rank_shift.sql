@@ -2,8 +2,8 @@
 -- completion shares the last rank.
 WITH g AS (
     SELECT t.main_genre, count(*) AS streams,
-           round(avg(CASE WHEN t.total_duration_sec <> 0
-                          THEN l.listen_duration_sec::DOUBLE / t.total_duration_sec END) * 100, 1) AS c
+           round(round(avg(CASE WHEN t.total_duration_sec <> 0
+                          THEN l.listen_duration_sec::DOUBLE / t.total_duration_sec END) * 100, 9), 1) AS c
     FROM listens l JOIN tracks t ON l.track_id = t.track_id
     WHERE l.listen_duration_sec >= 0
     GROUP BY t.main_genre

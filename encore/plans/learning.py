@@ -27,7 +27,8 @@ def key_driver_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each listener of the last month stops in the next one."""
-    return ml.churn_prediction(stage_listens(Star(spark, folder).listens))
+    star = Star(spark, folder)
+    return ml.churn_prediction(stage_listens(star.listens), star.listeners)
 
 
 def streams_forecast(spark: SparkSession, folder: str) -> DataFrame:

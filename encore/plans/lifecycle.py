@@ -32,7 +32,7 @@ def rpm_by_month_platform(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
-    """New, retained, resurrected and churned listeners per 2024 month."""
+    """New, retained, resurrected and churned listeners per month."""
     return lc.growth_accounting(stage_listens(Star(spark, folder).listens))
 
 

@@ -90,7 +90,7 @@ def validate_load_build_from(
     after a failure neither runs nor writes.
     """
     from encore.operators.quality import raw_listens_gate
-    from encore.sources.warehouse import LoadRejected, load_star_schema
+    from encore.sources.warehouse import load_star_schema
 
     statuses: list[tuple[str, str]] = []
     gate = raw_listens_gate(spark, listens, tracks, platforms)
@@ -98,11 +98,7 @@ def validate_load_build_from(
         statuses += [("validate", "failed"), ("load", "skipped"), ("build", "skipped")]
         return spark.createDataFrame(statuses, STAGE_SCHEMA)
     statuses.append(("validate", "passed"))
-    try:
-        load_star_schema(spark, listens, tracks, platforms, calendar, star_database).collect()
-    except LoadRejected:
-        statuses += [("load", "failed"), ("build", "skipped")]
-        return spark.createDataFrame(statuses, STAGE_SCHEMA)
+    load_star_schema(spark, listens, tracks, platforms, calendar, star_database).collect()
     statuses.append(("load", "passed"))
     stored_fact = spark.table(f"{star_database}.fct_streams")
     stored_tracks = spark.table(f"{star_database}.dim_track")

@@ -23,7 +23,7 @@ CHARTS_DATABASE = "listening_charts"
 
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the star's tables with typed copies; fails on NULL required values."""
+    """Replace the star's tables with typed copies; report loaded and rejected rows."""
     star = Star(spark, folder)
     return load_star(spark, star.listens, star.tracks, star.platforms, star.calendar)
 

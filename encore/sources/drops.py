@@ -38,9 +38,9 @@ FIELD_KINDS = {
     "is_subscriber": "boolean",
 }
 
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 REJECT_REASONS = ["field_count", "missing_required", "bad_value"]
 
@@ -87,7 +87,7 @@ def split_lines(drops: DataFrame) -> DataFrame:
     Output: file_name, line_no, line, fields (array of strings), kind
     ('empty', 'header' or 'data').
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     unquoted = F.transform(
         F.split(text, ",", -1),
         lambda f: F.when(
@@ -108,12 +108,17 @@ def split_lines(drops: DataFrame) -> DataFrame:
 
 
 def _field(i: int) -> Column:
-    return F.element_at(F.col("fields"), i + 1)
+    return F.get(F.col("fields"), F.lit(i))
 
 
 def classify_lines(drops: DataFrame) -> DataFrame:
     """Data lines with their first failing rule (`reason`, NULL when good)."""
-    lines = split_lines(drops).where(F.col("kind") == "data")
+    return judged_lines(drops).where(F.col("kind") == "data")
+
+
+def judged_lines(drops: DataFrame) -> DataFrame:
+    """All lines with their kind and, for data lines, the first failing rule as `reason`."""
+    lines = split_lines(drops)
     missing = F.lit(False)
     bad = F.lit(False)
     for i, (name, kind) in enumerate(FIELD_KINDS.items()):
@@ -126,17 +131,20 @@ def classify_lines(drops: DataFrame) -> DataFrame:
         .when(missing, F.lit("missing_required"))
         .when(bad, F.lit("bad_value"))
     )
-    return lines.withColumn("reason", reason)
+    return lines.withColumn("reason", F.when(F.col("kind") == "data", reason))
 
 
 def typed_rows(classified: DataFrame) -> DataFrame:
     """Typed event rows of the good lines among classified lines."""
-    good = classified.where(F.col("reason").isNull())
-    typed = [
+    return classified.where(F.col("reason").isNull()).select("file_name", "line_no", *typed_fields())
+
+
+def typed_fields() -> list[Column]:
+    """The ten fields of a good line, typed; an empty field is NULL."""
+    return [
         F.when(_field(i) != "", _typed(kind, _field(i))).cast(kind).alias(name)
         for i, (name, kind) in enumerate(FIELD_KINDS.items())
     ]
-    return good.select("file_name", "line_no", *typed)
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:

@@ -1,21 +1,23 @@
-"""Land delivered event files: good rows into the landed fact, bad lines into
-quarantine, both partitioned by delivered file.
+"""Land delivered event files: every line, judged and typed, in one table
+partitioned by delivered file.
 
-Each run replaces exactly the partitions of the files it was given (dynamic
-partition overwrite), so landing a file again, after a stop or on purpose,
-never duplicates its rows and leaves other files untouched.
+Good rows and rejected lines are two views of that table, so they always stem
+from the same delivery: sending a corrected file again replaces all that was
+known of it, its old rejects included, and leaves other files untouched.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators.joins import checked_broadcast
+from encore.sources.drops import judged_lines, rejected_rows, typed_fields
 from encore.sources.warehouse import overwrite_mode, register_existing, save_table
-from encore.sources.drops import classify_lines, rejected_rows, typed_rows
+from encore.tables import EVENT_COLUMNS
 
 LANDING_DATABASE = "listening_star"
+LANDED_TABLE = "delivered_lines"
 
 
 def replace_partitions(spark: SparkSession, frame: DataFrame, table: str, partition_by: list[str]) -> None:
@@ -27,29 +29,24 @@ def replace_partitions(spark: SparkSession, frame: DataFrame, table: str, partit
         save_table(spark, frame, table, partition_by)
 
 
+def landed_rows(lines: DataFrame) -> DataFrame:
+    """Typed event rows among landed lines, traceable by file_name and line_no."""
+    good = lines.where((F.col("kind") == "data") & F.col("reason").isNull())
+    return good.select("file_name", "line_no", *EVENT_COLUMNS)
+
+
 def land_listen_drops(
     spark: SparkSession, drops: DataFrame, database: str = LANDING_DATABASE
 ) -> tuple[DataFrame, DataFrame]:
-    """Land delivered lines; return (landed good rows, quarantined lines) of these files.
+    """Land delivered lines; return (landed good rows, rejected lines) of these files.
 
-    Good rows keep file_name and line_no, so every landed event traces back
-    to its delivered line.
+    Header and empty lines are stored too, so a file that holds nothing else
+    still replaces what an earlier delivery of it left.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    landed, quarantine = f"{database}.landed_listens", f"{database}.drop_quarantine"
-    # both writes start from the same classified lines: parse once, spill if large
-    classified = classify_lines(drops).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        replace_partitions(spark, typed_rows(classified), landed, ["file_name"])
-        replace_partitions(spark, rejected_rows(classified), quarantine, ["file_name"])
-    finally:
-        classified.unpersist()
-    files = drops.select("file_name").distinct()
-    files = checked_broadcast(files)
-    good = spark.table(landed).join(files, "file_name", "left_semi")
-    bad = spark.table(quarantine).join(files, "file_name", "left_semi")
-    order = ["file_name", "line_no"]
-    return (
-        good.select(*order, *[c for c in good.columns if c not in order]),
-        bad.select("file_name", "line_no", "line", "reason"),
-    )
+    table = f"{database}.{LANDED_TABLE}"
+    typed = judged_lines(drops).select("file_name", "line_no", "line", "kind", "reason", *typed_fields())
+    replace_partitions(spark, typed, table, ["file_name"])
+    files = checked_broadcast(drops.select("file_name").distinct())
+    lines = spark.table(table).join(files, "file_name", "left_semi")
+    return landed_rows(lines), rejected_rows(lines)

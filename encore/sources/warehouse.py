@@ -39,7 +39,7 @@ REQUIRED_COLUMNS = {
 
 
 class LoadRejected(RuntimeError):
-    """Raised when input rows break the star's required columns; nothing is written."""
+    """Raised when input rows lack a value in a required column; nothing is written."""
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -163,18 +163,10 @@ def read_fact(spark: SparkSession, table: str, columns=None) -> DataFrame:
     return stored.select(*order)
 
 
-def required_nulls(frames: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, column_name, nulls) for every required column, one pass per table."""
-    parts = []
-    for name, frame in frames.items():
-        cols = REQUIRED_COLUMNS[name]
-        counts = frame.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("nulls")) for c in cols])
-        parts.append(counts.select(F.lit(name).alias("table_name"), F.inline(pairs)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def null_reason(required: list[str]):
+    """Text that names the required columns without a value, NULL when there are none."""
+    missing = F.concat_ws(", ", *[F.when(F.col(c).isNull(), F.lit(c)) for c in required])
+    return F.when(missing != "", F.concat(F.lit("no value: "), missing))
 
 
 def table_counts(spark: SparkSession, tables: list[tuple[str, str]]) -> DataFrame:
@@ -201,25 +193,26 @@ def load_star_schema(
 ) -> DataFrame:
     """Replace the three dimensions, then the fact, with typed copies.
 
-    Required columns are checked first; a NULL in any of them raises
-    `LoadRejected` before anything is written.  Returns (table_name,
-    row_count) read back from storage.
+    A row without a value in a required column goes to the table's reject
+    table, `<table>_rejects`, with all its values and a reason; so loaded and
+    rejected rows add up to the source.  Both are replaced in full, which makes
+    a rerun safe.  Returns (table_name, row_count, rejected_count) read back
+    from storage.
     """
-    frames = {
-        "dim_track": tracks.selectExpr(*[f"CAST({c} AS {t})" for c, t in _columns("dim_track")]),
-        "dim_platform": platforms.selectExpr(*[f"CAST({c} AS {t})" for c, t in _columns("dim_platform")]),
-        "dim_time": calendar.selectExpr(*[f"CAST({c} AS {t})" for c, t in _columns("dim_time")]),
-        "fct_streams": listens.selectExpr(*[f"CAST({c} AS {t})" for c, t in _columns("fct_streams")]),
-    }
-    bad = [r for r in required_nulls(frames).where(F.col("nulls") > 0).collect()]
-    if bad:
-        detail = ", ".join(f"{r.table_name}.{r.column_name}: {r.nulls}" for r in bad)
-        raise LoadRejected(f"NULL required values: {detail}")
+    sources = {"dim_track": tracks, "dim_platform": platforms, "dim_time": calendar, "fct_streams": listens}
     create_star_schema(spark, database)
-    for name in ("dim_track", "dim_platform", "dim_time"):
-        save_table(spark, frames[name], f"{database}.{name}")
-    write_partitioned_fact(frames["fct_streams"], f"{database}.fct_streams")
-    return table_counts(spark, [(n, f"{database}.{n}") for n in STAR_TABLES])
+    for name, source in sources.items():
+        typed = source.selectExpr(*[f"CAST({c} AS {t})" for c, t in _columns(name)])
+        judged = typed.withColumn("reason", null_reason(REQUIRED_COLUMNS[name]))
+        save_table(spark, judged.where("reason IS NOT NULL"), f"{database}.{name}_rejects")
+        accepted = judged.where("reason IS NULL").drop("reason")
+        if name == "fct_streams":
+            write_partitioned_fact(accepted, f"{database}.{name}")
+        else:
+            save_table(spark, accepted, f"{database}.{name}")
+    loaded = table_counts(spark, [(n, f"{database}.{n}") for n in sources])
+    rejected = table_counts(spark, [(n, f"{database}.{n}_rejects") for n in sources])
+    return loaded.join(rejected.withColumnRenamed("row_count", "rejected_count"), "table_name")
 
 
 def _columns(name: str) -> list[tuple[str, str]]:

@@ -65,19 +65,14 @@ def read_mart(spark: SparkSession, state_dir: str) -> DataFrame:
 # Daily streams and active users ---------------------------------------------
 
 
-def daily_activity_stream(events: DataFrame, state_dir: str, lateness_days: int = 31) -> StreamingQuery:
-    """Running streams per (day, user), accepting rows up to `lateness_days` late.
+def daily_activity_stream(events: DataFrame, state_dir: str) -> StreamingQuery:
+    """Running streams per (day, user); every row counts, however late it arrives.
 
-    The watermark trails the latest event day by `lateness_days`, so state for
-    older days is dropped once no row can still arrive for them.  Updated
-    per-(day, user) totals are appended to a log under `<state_dir>/log`.
+    Updated per-(day, user) totals are appended to a log under `<state_dir>/log`.
     """
     staged = stage_listens(events).where(F.col("listen_date").isNotNull())
     pairs = (
-        staged.withColumn("event_time", F.col("listen_date").cast("timestamp"))
-        .withWatermark("event_time", f"{lateness_days} days")
-        .groupBy("listen_date", "user_id")
-        .agg(F.count(F.lit(1)).alias("streams"))
+        staged.groupBy("listen_date", "user_id").agg(F.count(F.lit(1)).alias("streams"))
     )
     out = f"{state_dir}/log"
 

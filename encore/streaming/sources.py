@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,7 +56,7 @@ def stream_input(table_path: str) -> tuple[str, str | None]:
 
 # Raise when a streaming query's state or output layout changes, so new code
 # never resumes from a checkpoint written by an incompatible query.
-STATE_LAYOUT_VERSION = 1
+STATE_LAYOUT_VERSION = 2
 
 
 def job_state_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -88,8 +88,9 @@ def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
 
 def _latest_attempts(spark: SparkSession, path: str) -> DataFrame:
     log = spark.read.parquet(path)
-    last = F.max("written_at").over(Window.partitionBy("batch_id"))
-    return log.withColumn("_last", last).where(F.col("written_at") == F.col("_last")).drop("_last")
+    # one short row per batch; the log itself stays where it is
+    last = log.groupBy("batch_id").agg(F.max("written_at").alias("written_at"))
+    return log.join(F.broadcast(last), ["batch_id", "written_at"], "left_semi")
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:

@@ -84,7 +84,8 @@ def test_growth_accounting_adds_up(spark, mid_dir):
 
     staged = stage_listens(spark.read.parquet(os.path.join(mid_dir, "listens.parquet")))
     rows = growth_accounting(staged).collect()
-    assert [r.month for r in rows] == list(range(1, 13))
+    months = {r.month_start for r in rows}
+    assert months == {r.m for r in staged.where("user_id IS NOT NULL").select(F.trunc("listen_date", "month").alias("m")).distinct().collect() if r.m}
     assert all(r.new_users + r.retained_users + r.resurrected_users == r.active_users for r in rows)
     assert rows[0].retained_users == 0 and rows[0].churned_users == 0
     for prev, cur in zip(rows, rows[1:]):
@@ -169,3 +170,15 @@ def test_artist_engagement_same_with_split_join(spark, mid_dir, monkeypatch):
     monkeypatch.setattr(engagement, "skew_split_join", lambda f, d, k, how: original(f, d, k, how, max_rows=20))
     split = sorted(map(tuple, engagement.artist_engagement(staged, tracks).collect()), key=str)
     assert split == broadcast
+
+
+def test_completion_ties_round_up(spark):
+    from encore.operators.marts import discovery_mart_from_staged
+    from encore.operators.questions import genre_quality
+    from tests.rows import LISTEN_SCHEMA, TRACK_SCHEMA, listen
+
+    tracks = spark.createDataFrame([(1, "One", 1, "Pop", 200, True)], TRACK_SCHEMA)
+    plays = spark.createDataFrame([listen(1, "Radio", 56, False, False), listen(1, "Radio", 57, False, False)], LISTEN_SCHEMA)
+    # 28.25 percent
+    assert discovery_mart_from_staged(plays, tracks).first().avg_completion_pct == 28.3
+    assert genre_quality(plays, tracks).first().avg_completion_pct == 28.3

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from encore.plans import charts, engagement, measures, questions, quality
+from encore.plans import approximate, charts, engagement, lifecycle, measures, questions, quality
 
 JVM_ONLY = [
     questions.discovery_efficiency,
@@ -14,6 +14,7 @@ JVM_ONLY = [
     measures.engagement_by_country_genre,
     measures.decomposition_tree,
     engagement.monthly_top_tracks,
+    approximate.approx_heavy_hitter_tracks,
     quality.validate_raw_listens,
 ]
 
@@ -49,3 +50,29 @@ def test_hot_track_is_aggregated_before_the_catalog_join(spark, mid_dir):
     plan = _plan(questions.genre_quality(spark, mid_dir))
     join_at = plan.find("Join")
     assert "partial_count" in plan[join_at:]
+
+
+YEARLY = [
+    engagement.monthly_top_tracks,
+    engagement.frontline_share_by_month,
+    lifecycle.monthly_churn_rate,
+    lifecycle.signup_cohort_retention,
+    lifecycle.rpm_by_month_platform,
+]
+
+
+@pytest.mark.parametrize("job", YEARLY, ids=lambda j: j.__name__)
+def test_year_filters_reach_the_scan(spark, mid_dir, job):
+    plan = _plan(job(spark, mid_dir))
+    assert "GreaterThanOrEqual(listen_date,2024-01-01)" in plan and "LessThanOrEqual(listen_date,2024-12-31)" in plan
+
+
+def test_training_rows_are_counted_in_parallel(spark, mid_dir):
+    from encore.operators import learning
+    from encore.operators.staging import stage_listens
+    from encore.tables import Star
+
+    factors = ["stream_source"]
+    rows = learning.as_levels(stage_listens(Star(spark, mid_dir).listens), factors)
+    plan = _plan(learning.weighted_rows(rows, factors, "is_skipped"))
+    assert "Coalesce" not in plan and "RoundRobinPartitioning(1)" in plan or "SinglePartition" in plan

@@ -33,7 +33,7 @@ SCRIPT = textwrap.dedent(
         land_listen_drops(spark, drops, "session_test")
     else:
         land_listen_drops(spark, drops.where("file_name = 'a.csv'"), "session_test")
-    print("landed", spark.table("session_test.landed_listens").count())
+    print("landed", spark.table("session_test.delivered_lines").count())
     """
 )
 

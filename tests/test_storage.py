@@ -17,20 +17,16 @@ from encore.tables import Star
 from tests.rows import LISTEN_SCHEMA, listen
 
 
-def test_load_rejects_null_keys_and_changes_nothing(spark, small_dir):
+def test_load_stores_rejected_rows_with_a_reason(spark, small_dir):
     star = Star(spark, small_dir)
-    clean = star.listens.where("user_id IS NOT NULL AND track_id IS NOT NULL AND platform_id IS NOT NULL "
-                               "AND listen_date IS NOT NULL")
     db = "star_reject_test"
-    first = {r.table_name: r.row_count for r in
-             load_star_schema(spark, clean, star.tracks, star.platforms, star.calendar, db).collect()}
-    assert first["fct_streams"] == clean.count()
-    with pytest.raises(LoadRejected):
-        load_star_schema(spark, star.listens, star.tracks, star.platforms, star.calendar, db)
-    assert spark.table(f"{db}.fct_streams").count() == first["fct_streams"]
-    again = {r.table_name: r.row_count for r in
-             load_star_schema(spark, clean, star.tracks, star.platforms, star.calendar, db).collect()}
-    assert again == first
+    for _ in range(2):  # a rerun gives the same tables
+        rows = load_star_schema(spark, star.listens, star.tracks, star.platforms, star.calendar, db).collect()
+        fact = {r.table_name: r for r in rows}["fct_streams"]
+        assert fact.rejected_count > 0 and fact.row_count + fact.rejected_count == star.listens.count()
+    rejects = spark.table(f"{db}.fct_streams_rejects")
+    assert rejects.count() == fact.rejected_count and rejects.where("reason IS NULL").count() == 0
+    assert set(star.listens.columns) < set(rejects.columns)
     # the fact keeps its column order when read back and is partitioned by day
     assert read_fact(spark, f"{db}.fct_streams").columns == star.listens.columns
 
@@ -115,8 +111,14 @@ def test_landing_a_file_twice_keeps_one_copy(spark):
     assert good.count() == 2 and bad.count() == 1
     good, bad = land_listen_drops(spark, frame.where("file_name = 'a.csv'"), "landing_test")
     assert good.count() == 1 and bad.count() == 1
-    assert spark.table("landing_test.landed_listens").count() == 2
-    assert spark.table("landing_test.drop_quarantine").count() == 1
+    assert spark.table("landing_test.delivered_lines").count() == 3
+    # the file comes again, corrected: nothing of the old line stays
+    good, bad = land_listen_drops(spark, spark.createDataFrame(
+        [("a.csv", 1, "1,2,3,2024-01-01,5,Radio,30,True,False,False\r"), ("a.csv", 2, "5\r,2,3,2024-01-01,5,Radio,30,True,False,False")],
+        frame.schema), "landing_test")
+    assert good.count() == 1 and [r.reason for r in bad.collect()] == ["bad_value"]
+    good, bad = land_listen_drops(spark, frame.where("line_no = 1 AND file_name = 'a.csv'"), "landing_test")
+    assert good.count() == 1 and bad.count() == 0
 
 
 def test_typed_csv_read_fails_on_bad_values_and_null_keys(spark):
