@@ -63,7 +63,13 @@ YEARLY = [
 
 @pytest.mark.parametrize("job", YEARLY, ids=lambda j: j.__name__)
 def test_year_filters_reach_the_scan(spark, mid_dir, job):
-    plan = _plan(job(spark, mid_dir))
+    length = "spark.sql.maxMetadataStringLength"
+    before = spark.conf.get(length)
+    spark.conf.set(length, "2000")  # else the plan's text leaves filters out
+    try:
+        plan = _plan(job(spark, mid_dir))
+    finally:
+        spark.conf.set(length, before)
     assert "GreaterThanOrEqual(listen_date,2024-01-01)" in plan and "LessThanOrEqual(listen_date,2024-12-31)" in plan
 
 
@@ -75,4 +81,4 @@ def test_training_rows_are_counted_in_parallel(spark, mid_dir):
     factors = ["stream_source"]
     rows = learning.as_levels(stage_listens(Star(spark, mid_dir).listens), factors)
     plan = _plan(learning.weighted_rows(rows, factors, "is_skipped"))
-    assert "Coalesce" not in plan and "RoundRobinPartitioning(1)" in plan or "SinglePartition" in plan
+    assert "Coalesce" not in plan and "hashpartitioning(_lvl_stream_source" in plan
