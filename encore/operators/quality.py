@@ -8,7 +8,7 @@ foreign-key checks reuse the same aggregated rows instead of joining events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -275,13 +275,10 @@ def check_dimension_keys(tracks: DataFrame, platforms: DataFrame, calendar: Data
     return out
 
 
-# Row-level counters of the gate, as (name, predicate) pairs over raw events.
-def row_level_checks():
+def row_level_checks(is_missing=lambda column: F.col(column).isNull()):
+    """Row-level counters of the gate, as (name, predicate) pairs over raw events."""
     return [
-        ("not_null_user_id", F.col("user_id").isNull()),
-        ("not_null_track_id", F.col("track_id").isNull()),
-        ("not_null_platform_id", F.col("platform_id").isNull()),
-        ("not_null_listen_date", F.col("listen_date").isNull()),
+        *[(f"not_null_{c}", is_missing(c)) for c in REQUIRED_EVENT_COLUMNS],
         ("hour_in_range", F.col("listen_hour").isNull() | ~F.col("listen_hour").between(0, 23)),
         ("duration_non_negative", F.col("listen_duration_sec").isNull() | (F.col("listen_duration_sec") < 0)),
         ("source_accepted", ~_accepted()),
@@ -320,11 +317,19 @@ def raw_listens_gate(spark: SparkSession, listens: DataFrame, tracks: DataFrame,
         )
         return _unpivot_counts(head, ["columns_present", "non_empty"], "check_name")
 
+    totals = gate_totals(listens, tracks, platforms)
+    return _unpivot_counts(totals.select(*gate_violations()), GATE_CHECKS, "check_name").where("violations IS NOT NULL")
+
+
+# Sums behind the two checks on skip rates.
+RATE_SUMS = ["skip_true", "skip_known", "algo_rows", "algo_true", "algo_known", "edit_rows", "edit_true", "edit_known"]
+
+
+def rate_counters() -> list[Column]:
+    """Aggregates behind the two checks on skip rates."""
     algo = F.col("stream_source") == F.lit("Algorithmic")
     edit = F.col("stream_source") == F.lit("Editorial")
-    counters = [F.count(F.lit(1)).alias("rows")]
-    counters += [F.count_if(pred).alias(name) for name, pred in row_level_checks()]
-    counters += [
+    return [
         F.count_if("is_skipped").alias("skip_true"),
         F.count("is_skipped").alias("skip_known"),
         F.count_if(algo).alias("algo_rows"),
@@ -334,7 +339,15 @@ def raw_listens_gate(spark: SparkSession, listens: DataFrame, tracks: DataFrame,
         F.count_if(edit & F.col("is_skipped")).alias("edit_true"),
         F.count_if(edit & F.col("is_skipped").isNotNull()).alias("edit_known"),
     ]
-    per_key = listens.groupBy("track_id", "platform_id").agg(*counters)
+
+
+def gate_totals(listens: DataFrame, tracks: DataFrame, platforms: DataFrame, by=(), row_checks=None) -> DataFrame:
+    """Counters behind the gate, one row for all events or one per value of `by`."""
+    row_checks = row_checks or row_level_checks()
+    names = [n for n, _ in row_checks]
+    per_key = listens.groupBy(*by, "track_id", "platform_id").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(pred).alias(name) for name, pred in row_checks], *rate_counters()
+    )
     marked = mark_known(
         mark_known(per_key, "track_id", tracks, "track_id", "_track_known"),
         "platform_id",
@@ -342,41 +355,40 @@ def raw_listens_gate(spark: SparkSession, listens: DataFrame, tracks: DataFrame,
         "platform_id",
         "_platform_known",
     )
-    sums = [
-        "rows",
-        *[n for n, _ in row_level_checks()],
-        "skip_true",
-        "skip_known",
-        "algo_rows",
-        "algo_true",
-        "algo_known",
-        "edit_rows",
-        "edit_true",
-        "edit_known",
-    ]
-    totals = marked.agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in sums],
-        F.coalesce(F.sum(F.when(~F.col("_track_known"), F.col("rows"))), F.lit(0)).cast("bigint").alias("track_in_tracks"),
-        F.coalesce(F.sum(F.when(~F.col("_platform_known"), F.col("rows"))), F.lit(0)).cast("bigint").alias(
-            "platform_in_platforms"
-        ),
+    orphans = {"track_in_tracks": "_track_known", "platform_in_platforms": "_platform_known"}
+    return marked.groupBy(*by).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ["rows", *names, *RATE_SUMS]],
+        *[
+            F.coalesce(F.sum(F.when(~F.col(known), F.col("rows"))), F.lit(0)).cast("bigint").alias(name)
+            for name, known in orphans.items()
+        ],
     )
+
+
+def table_level_violations() -> list[Column]:
+    """Violations of the checks on all rows together; NULL when a check doesn't apply."""
     skip_rate = _fraction(F.col("skip_true"), F.col("skip_known"))
     algo_rate = _fraction(F.col("algo_true"), F.col("algo_known"))
     edit_rate = _fraction(F.col("edit_true"), F.col("edit_known"))
-    wide = totals.select(
-        F.lit(0).cast("bigint").alias("columns_present"),
+    return [
         F.when(F.col("rows") == 0, 1).otherwise(0).cast("bigint").alias("non_empty"),
-        *[F.col(n) for n, _ in row_level_checks()],
-        "track_in_tracks",
-        "platform_in_platforms",
         F.when(F.coalesce(skip_rate.between(0.15, 0.45), F.lit(False)), 0).otherwise(1).alias("skip_rate_plausible"),
         F.when(
             (F.col("algo_rows") > 0) & (F.col("edit_rows") > 0),
             F.when(F.coalesce(algo_rate > edit_rate, F.lit(False)), 0).otherwise(1),
         ).alias("algorithmic_above_editorial"),
-    )
-    return _unpivot_counts(wide, GATE_CHECKS, "check_name").where(F.col("violations").isNotNull())
+    ]
+
+
+def gate_violations() -> list[Column]:
+    """Violations of every check from `gate_totals`."""
+    return [
+        F.lit(0).cast("bigint").alias("columns_present"),
+        *[F.col(n) for n, _ in row_level_checks()],
+        "track_in_tracks",
+        "platform_in_platforms",
+        *table_level_violations(),
+    ]
 
 
 def gate_failures(report: DataFrame, name_col: str = "check_name") -> list[str]:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from encore.operators import charts as c
 from encore.sources.csv_export import export_csv
+from encore.plans.models import build_models_from
+from encore.sources.publishing import REPORT_DATABASE, publish_model, require_published
 from encore.sources.warehouse import (
     STAR_DATABASE,
     load_star_schema as load_star,
@@ -66,3 +68,21 @@ def chart_data_export(spark: SparkSession, folder: str) -> DataFrame:
     """Produce and store the four chart datasets from the folder's raw events."""
     star = Star(spark, folder)
     return export_chart_data(spark, star.listens, star.tracks)
+
+
+def publish_report_model(spark: SparkSession, folder: str, database: str = REPORT_DATABASE) -> DataFrame:
+    """Publish the report's five tables from sound events and build the models on them."""
+    star = Star(spark, folder)
+    outcome = publish_model(
+        spark, star.listens, star.listeners, star.tracks, star.platforms, star.calendar, database
+    )
+    if outcome.where("NOT published").isEmpty():
+        build_models_from(spark, spark.table(f"{database}.fct_streams"), spark.table(f"{database}.dim_track"), f"{database}_models")
+    return outcome
+
+
+def nightly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """`publish_report_model` for schedulers: raises an error if the gate fails."""
+    outcome = publish_report_model(spark, folder)
+    require_published(outcome)
+    return outcome

@@ -61,7 +61,7 @@ def is_date(value: Column) -> Column:
     return value.rlike(_DATE) & F.try_to_date(value, "yyyy-MM-dd").isNotNull()
 
 
-def _valid(kind: str, value: Column) -> Column:
+def is_valid(kind: str, value: Column) -> Column:
     if kind == "bigint":
         return is_integer(value)
     if kind == "date":
@@ -71,7 +71,7 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _typed(kind: str, value: Column) -> Column:
+def typed_value(kind: str, value: Column) -> Column:
     if kind == "bigint":
         return value.try_cast("bigint")
     if kind == "date":
@@ -81,6 +81,16 @@ def _typed(kind: str, value: Column) -> Column:
     return value
 
 
+def unquoted_fields(text: Column) -> Column:
+    """Fields of a line, without the quotes around a wholly quoted one."""
+    return F.transform(
+        F.split(text, ",", -1),
+        lambda f: F.when(
+            (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'), f.substr(F.lit(2), F.length(f) - 2)
+        ).otherwise(f),
+    )
+
+
 def split_lines(drops: DataFrame) -> DataFrame:
     """Lines with their unquoted fields and a line kind.
 
@@ -88,15 +98,9 @@ def split_lines(drops: DataFrame) -> DataFrame:
     ('empty', 'header' or 'data').
     """
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    unquoted = F.transform(
-        F.split(text, ",", -1),
-        lambda f: F.when(
-            (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'), f.substr(F.lit(2), F.length(f) - 2)
-        ).otherwise(f),
-    )
     joined = F.regexp_replace(F.array_join(F.col("fields"), ","), "^﻿", "")
     return (
-        drops.select("file_name", "line_no", "line", text.alias("_text"), unquoted.alias("fields"))
+        drops.select("file_name", "line_no", "line", text.alias("_text"), unquoted_fields(text).alias("fields"))
         .withColumn(
             "kind",
             F.when(F.col("_text") == "", F.lit("empty"))
@@ -125,7 +129,7 @@ def judged_lines(drops: DataFrame) -> DataFrame:
         value = _field(i)
         if name in REQUIRED_EVENT_COLUMNS:
             missing = missing | (value == "")
-        bad = bad | ((value != "") & ~_valid(kind, value))
+        bad = bad | ((value != "") & ~is_valid(kind, value))
     reason = (
         F.when(F.size("fields") != len(FIELD_KINDS), F.lit("field_count"))
         .when(missing, F.lit("missing_required"))
@@ -142,7 +146,7 @@ def typed_rows(classified: DataFrame) -> DataFrame:
 def typed_fields() -> list[Column]:
     """The ten fields of a good line, typed; an empty field is NULL."""
     return [
-        F.when(_field(i) != "", _typed(kind, _field(i))).cast(kind).alias(name)
+        F.when(_field(i) != "", typed_value(kind, _field(i))).cast(kind).alias(name)
         for i, (name, kind) in enumerate(FIELD_KINDS.items())
     ]
 

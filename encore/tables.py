@@ -78,3 +78,7 @@ class Star:
     @property
     def listen_drops(self) -> DataFrame:
         return self.table("listen_drops")
+
+    @property
+    def plays(self) -> DataFrame:
+        return self.table("plays")
