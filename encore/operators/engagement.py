@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.rates import half_up_ratio, in_year, rate_pct
+from encore.functions.rates import completion_ratio, half_up_ratio, in_year, rate_pct
 from encore.operators.joins import join_dimension, skew_split_join
 
 
@@ -58,7 +58,7 @@ def artist_engagement(staged: DataFrame, tracks: DataFrame) -> DataFrame:
     # when the catalog is too large to broadcast
     joined = skew_split_join(per_pair, tracks.select("track_id", "artist_id"), "track_id", "inner")
     return joined.groupBy("artist_id").agg(
-        F.count_distinct("track_id").alias("tracks_played"),
+        F.size(F.collect_set("track_id")).cast("bigint").alias("tracks_played"),  # an artist's tracks are few
         F.sum("streams").cast("bigint").alias("streams"),
         F.count_distinct("user_id").alias("listeners"),
         half_up_ratio(F.sum("skipped"), F.sum("skip_known"), 100, 1).alias("skip_rate_pct"),
@@ -93,7 +93,7 @@ def user_profiles(staged_with_revenue: DataFrame) -> DataFrame:
             F.count_if("is_liked").alias("likes"),
             F.min("listen_date").alias("first_date"),
             F.max("listen_date").alias("last_date"),
-            F.count_distinct("listen_date").alias("active_days"),
+            F.size(F.collect_set("listen_date")).cast("bigint").alias("active_days"),
             (F.count_if("is_subscriber") > 0).alias("is_premium"),
             F.coalesce(F.sum("revenue_cents"), F.lit(0)).cast("bigint").alias("revenue_cents"),
         )
@@ -179,12 +179,19 @@ def frontline_share_by_month(staged: DataFrame, tracks: DataFrame) -> DataFrame:
     ).orderBy("month")
 
 
-def completion_histogram(enriched: DataFrame) -> DataFrame:
-    """Events per (source, completion decile); a full listen is bucket 1.0."""
-    r = F.col("completion_ratio")
+def completion_histogram(staged: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Events per (source, completion decile); a full listen is bucket 1.0.
+
+    Events are counted per source, track and seconds before the catalog join.
+    """
+    counted = staged.groupBy("stream_source", "track_id", "listen_duration_sec").agg(F.count(F.lit(1)).alias("n"))
+    lengths = tracks.select("track_id", F.col("total_duration_sec").alias("_len"))
+    r = completion_ratio("listen_duration_sec", "_len")
     bucket = F.when(r >= 1.0, F.lit(1.0)).otherwise(F.floor(r * 10) / 10.0)
-    return enriched.groupBy("stream_source", bucket.alias("bucket")).agg(
-        F.count(F.lit(1)).alias("streams")
+    return (
+        join_dimension(counted, lengths, "track_id", "left")
+        .groupBy("stream_source", bucket.alias("bucket"))
+        .agg(F.sum("n").alias("streams"))
     )
 
 

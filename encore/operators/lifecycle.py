@@ -215,3 +215,52 @@ def conversion_by_source(staged: DataFrame) -> DataFrame:
         "converted_users",
         half_up_ratio(F.col("converted_users"), F.col("free_users"), 100, 1).alias("conversion_pct"),
     )
+
+
+def revenue_bridge(staged_with_revenue: DataFrame) -> DataFrame:
+    """Each month's revenue change by new, returned, staying and lost listeners.
+
+    Revenue is summed per listener and month first.  Every such row counts in
+    its own month and, as previous or lost revenue, in the month after it, so
+    no month is joined with another.
+    """
+    per_month = (
+        staged_with_revenue.where(F.col("user_id").isNotNull() & F.col("listen_date").isNotNull())
+        .groupBy("user_id", F.trunc("listen_date", "month").alias("month"))
+        .agg(F.coalesce(F.sum("revenue_cents"), F.lit(0)).alias("cents"))
+    )
+    in_order = Window.partitionBy("user_id").orderBy("month")
+    last, following = F.lag("month").over(in_order), F.lead("month").over(in_order)
+    next_month = F.add_months("month", 1)
+    cents, none = F.col("cents"), F.lit(0).cast("bigint")
+    stayed = F.add_months("last", 1) == F.col("month")
+
+    def part(month, active, **amounts):
+        names = ["revenue_cents", "previous_cents", "new_cents", "returned_cents", "retained_change_cents", "lost_cents"]
+        return F.struct(
+            month.alias("month_start"), F.lit(active).alias("active"), *[amounts.get(n, none).alias(n) for n in names]
+        )
+
+    parts = per_month.withColumns({"last": last, "next": following, "last_cents": F.lag("cents").over(in_order)}).select(
+        F.inline(
+            F.array(
+                part(
+                    F.col("month"),
+                    True,
+                    revenue_cents=cents,
+                    new_cents=F.when(F.col("last").isNull(), cents).otherwise(none),
+                    returned_cents=F.when(~stayed, cents).otherwise(none),
+                    retained_change_cents=F.when(stayed, cents - F.col("last_cents")).otherwise(none),
+                ),
+                part(
+                    next_month,
+                    False,
+                    previous_cents=cents,
+                    lost_cents=F.when(F.col("next").eqNullSafe(next_month), none).otherwise(cents),
+                ),
+            )
+        )
+    )
+    amounts = [c for c in parts.columns if c not in ("month_start", "active")]
+    months = parts.groupBy("month_start").agg(F.max("active").alias("active"), *[F.sum(c).alias(c) for c in amounts])
+    return months.where("active").select("month_start", *amounts)

@@ -199,6 +199,7 @@ def key_influencers(
     target: str = "is_skipped",
     factors=tuple(INFLUENCE_FACTORS),
     min_support: int = 100,
+    weight: str | None = None,
 ) -> DataFrame:
     """Rank factor levels by how much they raise the target rate.
 
@@ -206,11 +207,13 @@ def key_influencers(
     target rate at the level, the rate among the factor's other rows and
     their ratio (lift).  Rows with a NULL target are left out.  Events are
     counted per combination of factor values first, then unpivoted, so the
-    wide table never holds one row per event and factor.
+    wide table never holds one row per event and factor.  With `weight`, a row
+    stands for that many events.
     """
     events = star_events.where(F.col(target).isNotNull())
+    n = F.col(weight) if weight else F.lit(1)
     combos = events.groupBy(*factors).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col(target)).alias("hits")
+        F.sum(n).alias("n"), F.sum(F.when(F.col(target), n).otherwise(0)).alias("hits")
     )
     stacked = combos.select(
         F.explode(

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators import charts as c
 from encore.operators.marts import discovery_mart_from_staged, weekly_discovery_mart
 from encore.operators.staging import stage_listens
+from encore.sources.warehouse import save_table
 from encore.tables import Star
 
 
@@ -36,10 +38,12 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     return c.dataset_summary(Star(spark, folder).listens)
 
 
-def discovery_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-source KPIs over the enriched event fact."""
+def discovery_mart(spark: SparkSession, folder: str, database: str = "listening_marts") -> DataFrame:
+    """Rebuild the stored mart of per-source KPIs over the enriched event fact; return it."""
     star = Star(spark, folder)
-    return discovery_mart_from_staged(stage_listens(star.listens), star.tracks)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    save_table(spark, discovery_mart_from_staged(stage_listens(star.listens), star.tracks), f"{database}.discovery_mart")
+    return spark.table(f"{database}.discovery_mart").orderBy(F.desc_nulls_last("skip_rate_pct"), F.asc_nulls_last("stream_source"))
 
 
 def discovery_mart_weekly(spark: SparkSession, folder: str) -> DataFrame:

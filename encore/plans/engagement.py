@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import engagement as e
 from encore.operators.joins import checked_broadcast
-from encore.operators.staging import enrich_listens, stage_listens
+from encore.operators.staging import stage_listens
 from encore.sources.landing import replace_partitions
 from encore.tables import Star
 
@@ -68,7 +68,7 @@ def frontline_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def completion_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Events per source and completion decile."""
     star = Star(spark, folder)
-    return e.completion_histogram(enrich_listens(stage_listens(star.listens), star.tracks))
+    return e.completion_histogram(stage_listens(star.listens), star.tracks)
 
 
 def genre_seasonality(spark: SparkSession, folder: str) -> DataFrame:

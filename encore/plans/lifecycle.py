@@ -39,3 +39,8 @@ def growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
 def conversion_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Free-to-paid conversion by the discovery sources used while free."""
     return lc.conversion_by_source(stage_listens(Star(spark, folder).listens))
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue change by new, returned, staying and lost listeners."""
+    return lc.revenue_bridge(stage_listens(Star(spark, folder).listens, keep_revenue=True))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators import measures as m
-from encore.operators.staging import enrich_listens, stage_listens
+from encore.operators.joins import join_dimension
+from encore.operators.staging import stage_listens
 from encore.tables import Star
 
 
@@ -68,8 +70,11 @@ def streams_by_country(spark: SparkSession, folder: str) -> DataFrame:
 def key_influencers(spark: SparkSession, folder: str) -> DataFrame:
     """Factor levels ranked by their lift on the skip rate."""
     star = Star(spark, folder)
-    events = enrich_listens(stage_listens(star.listens), star.tracks, carry=["main_genre"])
-    return m.key_influencers(events)
+    # the catalog joins one row per track and factor values, not one per event
+    keys = ["track_id", "is_skipped", *[f for f in m.INFLUENCE_FACTORS if f != "main_genre"]]
+    counted = stage_listens(star.listens).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    with_genre = join_dimension(counted, star.tracks.select("track_id", "main_genre"), "track_id", "left")
+    return m.key_influencers(with_genre, weight="n")
 
 
 def decomposition_tree(spark: SparkSession, folder: str) -> DataFrame:

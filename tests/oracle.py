@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["listens", "tracks", "listeners", "listen_drops", "platforms", "calendar_days"]
+TABLES = ["listens", "tracks", "listeners", "listen_drops", "platforms", "calendar_days", "plays"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -18,6 +18,7 @@ JOB_MODULES = [
     "encore.plans.measures",
     "encore.plans.engagement",
     "encore.plans.lifecycle",
+    "encore.plans.sessions",
     "encore.plans.quality",
     "encore.plans.drops",
     "encore.plans.models",
