@@ -68,10 +68,13 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Language of every document, learned from the documents that aren't held out."""
+    """Language of every document, learned from the documents that aren't held out.
+
+    Close calls get the likelier language too; their score shows the doubt.
+    """
     documents = read_table(spark, folder, "documents")
     dictionaries = learn_dictionaries(documents.where(~is_held_out()))
-    return documents.select("doc_id", is_held_out().alias("held_out"), identify_language(dictionaries).alias("_found")).select(
+    return documents.select("doc_id", is_held_out().alias("held_out"), identify_language(dictionaries, min_margin=0).alias("_found")).select(
         "doc_id", "held_out", "_found.lang_pred", "_found.score"
     )
 

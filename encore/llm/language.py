@@ -66,12 +66,12 @@ def compressors(dictionaries: tuple[tuple[str, bytes], ...]):
     return made
 
 
-def identify_language(dictionaries: dict[str, bytes], min_margin: float = 0.0) -> Column:
+def identify_language(dictionaries: dict[str, bytes], min_margin: float = 0.01) -> Column:
     """Struct (lang_pred, score) of the column `text`.
 
     `und` with score 0 stands for null texts, texts without a letter, and
     texts whose two smallest sizes differ by less than `min_margin` of the
-    smaller.  The score is the share of the best language when each weighs less
+    smaller; with 0, every text with a letter gets a language.  The score is the share of the best language when each weighs less
     the more bytes it needs.
     """
     learned = tuple(sorted(dictionaries.items()))

@@ -23,25 +23,33 @@ def sentences_of(text: Column) -> Column:
 
 
 def spans(text: Column, length: int, min_words: int) -> Column:
-    """Array of (pos, key) of the runs of `length` sentences with enough words."""
-
-    def slide(keyed: Column) -> Column:
-        starts = F.slice(keyed, 1, F.greatest(F.size(keyed) - (length - 1), F.lit(0)))
-        runs = F.transform(
-            starts,
-            lambda s, i: F.struct(
-                i.alias("pos"),
-                F.xxhash64(*[F.get(keyed, i + k)["key"] for k in range(length)]).alias("key"),
-                sum((F.get(keyed, i + k)["n"] for k in range(1, length)), s["n"]).alias("n"),
-            ),
+    """Array of (pos, end, key) of the runs of `length` sentences with enough words.
+
+    `pos` and `end` are the places of the first and last sentence.  Sentences
+    without words, such as blank lines, lie inside a run but don't count.
+    """
+
+    def keyed(sentence: Column, i: Column) -> Column:
+        return let(
+            words_of(F.lower(sentence)),
+            lambda w: F.struct(i.alias("pos"), F.xxhash64(w).alias("key"), F.size(w).alias("n")),
         )
-        return F.filter(runs, lambda r: r["n"] >= min_words)
 
-    # sentences without words, such as blank lines, are no part of a span's length
-    def key(sentence: Column) -> Column:
-        return let(words_of(F.lower(sentence)), lambda w: F.struct(F.xxhash64(w).alias("key"), F.size(w).alias("n")))
+    def slide(worded: Column) -> Column:
+        starts = F.slice(worded, 1, F.greatest(F.size(worded) - (length - 1), F.lit(0)))
 
-    return let(F.transform(sentences_of(text), key), slide)
+        def run(s: Column, i: Column) -> Column:
+            members = [s, *[F.get(worded, i + k) for k in range(1, length)]]
+            return F.struct(
+                s["pos"].alias("pos"),
+                members[-1]["pos"].alias("end"),
+                F.xxhash64(*[m["key"] for m in members]).alias("key"),
+                sum((m["n"] for m in members[1:]), s["n"]).alias("n"),
+            )
+
+        return F.filter(F.transform(starts, run), lambda r: r["n"] >= min_words)
+
+    return let(F.filter(F.transform(sentences_of(text), keyed), lambda s: s["n"] > 0), slide)
 
 
 def remove_repeated_passages(documents: DataFrame, span_sentences: int = 2, min_words: int = 12) -> DataFrame:
@@ -56,7 +64,7 @@ def remove_repeated_passages(documents: DataFrame, span_sentences: int = 2, min_
     text = text_or_empty()
     keyed = documents.withColumns({"_text_key": F.xxhash64(text), "_id": F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text))})
     found = keyed.select("_id", "_text_key", F.explode_outer(spans(text, span_sentences, min_words)).alias("s")).select(
-        F.col("s.key").alias("key"), "_id", "_text_key", F.col("s.pos").alias("pos")
+        F.col("s.key").alias("key"), "_id", "_text_key", F.col("s.pos").alias("pos"), F.col("s.end").alias("end")
     )
     place = F.struct("_id", "_text_key", "pos")
     firsts = (
@@ -70,17 +78,16 @@ def remove_repeated_passages(documents: DataFrame, span_sentences: int = 2, min_
         found.join(firsts, "key")
         .where(place != F.col("first"))
         .groupBy("_id", "_text_key")
-        .agg(F.collect_set("pos").alias("_starts"))
+        .agg(F.collect_set(F.struct("pos", "end")).alias("_runs"))
     )
 
     def keep(sentences: Column) -> Column:
-        return let(
-            F.array_distinct(F.flatten(F.transform(F.col("_starts"), lambda p: F.sequence(p, p + (span_sentences - 1))))),
-            lambda gone: F.filter(sentences, lambda s, i: ~F.array_contains(gone, i)),
-        )
+        gone = F.flatten(F.transform("_runs", lambda r: F.sequence(r["pos"], r["end"])))
+        places = F.array_except(F.sequence(F.lit(0), F.size(sentences) - 1), gone)
+        return F.transform(places, lambda i: F.get(sentences, i))
 
     joined = keyed.join(covered, ["_id", "_text_key"], "left").withColumn("_sentences", sentences_of(text))
-    kept = F.when(F.col("_starts").isNull(), F.col("_sentences")).otherwise(keep(F.col("_sentences")))
+    kept = F.when(F.col("_runs").isNull(), F.col("_sentences")).otherwise(keep(F.col("_sentences")))
     return (
         joined.withColumn("_kept", kept)
         .withColumns(

@@ -203,6 +203,9 @@ def test_language_by_compression(spark):
     frame = spark.createDataFrame([(t,) for t in ["the cat and the dog were walking", "die katze gingen nach hause", None, "", "123 !!"]], "text string")
     found = [r[0] for r in frame.select(language.identify_language(learned)["lang_pred"]).collect()]
     assert found == ["en", "de", "und", "und", "und"]
+    close = spark.createDataFrame([("the der and und",), ("the cat and the dog were walking home",)], "text string")
+    strict = [r[0] for r in close.select(language.identify_language(learned, min_margin=0.2)["lang_pred"]).collect()]
+    assert strict == ["und", "en"]  # a text of both languages is rejected
     assert frame.select(language.identify_language({})["lang_pred"].alias("x")).distinct().collect()[0].x == "und"
 
 
@@ -241,6 +244,11 @@ def test_repeated_passages(spark, odd, empty):
     got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     texts = Counter((r.doc_id, r.text) for r in got)
     assert texts == Counter([(1, rows[0][1]), (2, "Mine. Yours."), (2, "Mine. Yours."), (3, rows[2][1]), (4, "")])
+    # one repeated sentence is no passage, not even with blank lines around it; two are, across a blank line
+    one, two = prose(32, 20).replace(".", "") + ".", prose(33, 20).replace(".", "") + "."
+    rows = [(1, f"A.\n\n{one}\n\nB."), (2, f"C.\n\n{one}\n\nD."), (3, f"E.\n\n{one}\n\n{two}\nF."), (4, f"G. {one} {two} H.")]
+    texts = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert texts == {**dict(rows), 4: "G. H."}
     kept = {r.doc_id: r for r in remove_repeated_passages(odd).collect()}
     assert kept[1].text == prose(1, 300) and len(kept[2].text) < 50
     assert remove_repeated_passages(empty).count() == 0
