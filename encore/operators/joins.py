@@ -3,14 +3,16 @@
 Dimensions such as tracks and listeners grow with the event volume, so they
 are broadcast only after a bounded pass proves them small in rows and bytes;
 beyond the bound the join shuffles both sides.  Row-level joins that may meet
-a hot key use `skew_split_join`, which joins the hot keys' events against a
-broadcast of just their dimension rows.  Where the measure allows it, callers
+a hot key use `skew_split_join`, which spreads the hot keys' events over many
+tasks.  Where the measure allows it, callers
 first aggregate the fact per key so the join sees one row per key instead of
 one row per event.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,27 +81,22 @@ def skew_split_join(
     """Row-level join of events to a dimension that survives a hot key.
 
     A small dimension is broadcast.  Otherwise the keys holding at least
-    `hot_share` of the events (at most 1 / hot_share of them, found with a
-    bounded frequent-items pass) are split off: their events join a broadcast
-    of just their dimension rows, and the remaining events take an ordinary
-    shuffle join, in which no key is hot any more.  The hot-key list (at most
-    1 / hot_share values) is fetched once and used as a filter on both sides.
-    `how` is inner or left.
+    `hot_share` of the events are split by a salt into 1 / hot_share parts, and
+    their few dimension rows are repeated once per part, so that one shuffle
+    join moves every event once and no part is hot.  Events without a key are
+    split too.  The list of hot keys has at most 1 / hot_share values and is
+    fetched to build the filter.  `how` is inner or left.
     """
     if fits_broadcast(dim, max_rows):
         return fact.join(F.broadcast(dim), key, how)
     if fact.isStreaming:
-        # a stream cannot be scanned ahead for its hot keys; each micro-batch
-        # takes a plain stream-static join
+        # a stream cannot be scanned ahead for its hot keys
         return fact.join(dim, key, how)
-    # at most 1 / hot_share keys, so the list itself is small and bounded
     hot_keys = [r[0] for r in frequent_keys(fact, key, hot_share).select(key).collect()]
-    if not hot_keys:
-        return fact.join(dim, key, how)
-    is_hot = F.col(key).isin(hot_keys)
-    hot_dim = dim.where(is_hot)
-    if not fits_broadcast(hot_dim, max_rows):
-        return fact.join(dim, key, how)
-    hot_part = fact.where(is_hot).join(F.broadcast(hot_dim), key, how)
-    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    parts = math.ceil(1 / hot_share)
+    is_hot = F.col(key).isin(hot_keys) if hot_keys else F.lit(False)
+    # the row number is the same when a lost task runs again, unlike a random salt
+    salt = F.when(is_hot | F.col(key).isNull(), F.monotonically_increasing_id() % parts).otherwise(0)
+    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    salted = fact.withColumn("_salt", salt.cast("int"))
+    return salted.join(dim.withColumn("_salt", F.explode(salts)), [key, "_salt"], how).drop("_salt")

@@ -57,30 +57,13 @@ def mart_from_counters(counters: DataFrame, by=()) -> DataFrame:
     )
 
 
-def mart_counters(enriched: DataFrame, keys=("stream_source",)) -> DataFrame:
-    """Additive counters behind the mart, grouped by `keys`."""
-    return enriched.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("streams"),
-        F.count_if("is_skipped").alias("skipped"),
-        F.count("is_skipped").alias("skip_known"),
-        F.count_if("is_engaged_stream").alias("engaged"),
-        F.count("is_engaged_stream").alias("engaged_known"),
-        F.sum("completion_ratio").alias("completion_sum"),
-        F.count("completion_ratio").alias("completion_known"),
-        F.count_if("is_liked").alias("liked"),
-        F.count("is_liked").alias("like_known"),
-    )
-
-
-def discovery_mart_from_staged(staged: DataFrame, tracks: DataFrame, by=()) -> DataFrame:
-    """The mart over the enriched fact, computed without enriching every event.
+def mart_counters(staged: DataFrame, tracks: DataFrame, by=()) -> DataFrame:
+    """Additive counters behind the mart, per source and `by`.
 
     Events are first counted per (source, track, seconds, skip and like
     flags); the catalog join and the ratio then work on those counted rows,
     and every counter is weighted by the count.  A hot track collapses to a
-    few thousand rows before any shuffle, whatever its event volume.  The
-    result equals `discovery_mart(enrich_listens(staged, tracks))`.  Columns
-    of `by` (already on `staged`) split the mart further, e.g. by week.
+    few thousand rows before any shuffle, whatever its event volume.
     """
     keys = [*by, "stream_source", "track_id", "listen_duration_sec", "is_skipped", "is_liked"]
     counted = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
@@ -96,7 +79,7 @@ def discovery_mart_from_staged(staged: DataFrame, tracks: DataFrame, by=()) -> D
     def weighted_known(flag):
         return F.coalesce(F.sum(F.when(flag.isNotNull(), n)), F.lit(0))
 
-    counters = joined.groupBy(*by, "stream_source").agg(
+    return joined.groupBy(*by, "stream_source").agg(
         F.sum(n).alias("streams"),
         weighted_true(F.col("is_skipped")).alias("skipped"),
         weighted_known(F.col("is_skipped")).alias("skip_known"),
@@ -107,13 +90,20 @@ def discovery_mart_from_staged(staged: DataFrame, tracks: DataFrame, by=()) -> D
         weighted_true(F.col("is_liked")).alias("liked"),
         weighted_known(F.col("is_liked")).alias("like_known"),
     )
-    mart = mart_from_counters(counters, by)
+
+
+def discovery_mart_from_staged(staged: DataFrame, tracks: DataFrame, by=()) -> DataFrame:
+    """The mart over the enriched fact, computed without enriching every event.
+
+    The result equals `discovery_mart(enrich_listens(staged, tracks))`.  Columns
+    of `by` (already on `staged`) split the mart further, e.g. by week.
+    """
+    mart = mart_from_counters(mart_counters(staged, tracks, by), by)
     return mart.orderBy(
         *by, F.col("skip_rate_pct").desc_nulls_last(), F.col("stream_source").asc_nulls_last()
     )
 
 
-
 def weekly_discovery_mart(staged: DataFrame, tracks: DataFrame) -> DataFrame:
     """The per-source mart for every week (Monday first) of dated events."""
     dated = staged.where(F.col("listen_date").isNotNull()).withColumn(

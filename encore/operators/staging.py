@@ -68,9 +68,8 @@ def enrich_listens(
 
     A left join to every catalog row: a track listed k times yields k rows and
     an unknown or NULL track keeps one row with a NULL ratio.  The catalog is
-    broadcast only when a row count proves it small; otherwise hot tracks are
-    split off and joined against a broadcast of their own catalog rows (see
-    `skew_split_join`).  Catalog columns named in `carry` are appended from
+    broadcast only when a row count proves it small; otherwise the events of
+    hot tracks are spread over many tasks (see `skew_split_join`).  Catalog columns named in `carry` are appended from
     the same join.
     """
     catalog = tracks.select(

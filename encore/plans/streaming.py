@@ -12,7 +12,7 @@ from encore.tables import Star, table_path
 
 def _events(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
     path = table_path(folder, "listens")
-    source_folder, pattern = stream_input(path)
+    source_folder, pattern = stream_input(spark, path)
     return read_event_stream(spark, source_folder, pattern), path
 
 

@@ -1,15 +1,18 @@
 """Streaming queries over arriving listening events.
 
-Each query keeps additive state (counters, or per-key running counts) in the
-checkpointed state store and appends each batch's output under its batch id;
-readers keep the latest attempt of each batch, so a restart that replays the
-last unfinished batch never counts a row twice, and nothing is deleted.
+Each query counts every batch on its own and appends the counts under the batch
+id; readers add up the latest attempt of each batch.  A restart that replays the
+last unfinished batch therefore never counts a row twice, nothing is deleted,
+and no state grows with the listeners or tracks seen.  Events are counted per key
+before they meet a dimension, so a hot track is one row in the join.
 `run_to_end` processes what is available and stops, which is how the batch
 jobs and the tests drive them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from encore.operators.joins import checked_broadcast
 from encore.operators.marts import MART_COLUMNS, mart_counters, mart_from_counters
 from encore.operators.quality import row_level_checks
-from encore.operators.staging import enrich_listens, stage_listens
-from encore.streaming.sources import append_batch, latest_snapshot, latest_values
+from encore.operators.staging import stage_listens
+from encore.streaming.sources import append_batch, stored_batches
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -28,10 +31,12 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _start(frame: DataFrame, mode: str, sink, state_dir: str) -> StreamingQuery:
+def _count_batches(
+    events: DataFrame, count: Callable[[DataFrame], DataFrame], out: str, state_dir: str
+) -> StreamingQuery:
+    """Append `count(batch)` to the log `out` for every batch of `events`."""
     return (
-        frame.writeStream.outputMode(mode)
-        .foreachBatch(sink)
+        events.writeStream.foreachBatch(lambda batch, batch_id: append_batch(count(batch), batch_id, out))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -40,24 +45,26 @@ def _start(frame: DataFrame, mode: str, sink, state_dir: str) -> StreamingQuery:
 
 # Per-source KPI mart ---------------------------------------------------------
 
-def discovery_mart_stream(events: DataFrame, tracks: DataFrame, state_dir: str) -> StreamingQuery:
-    """Keep the mart over all events seen so far under `<state_dir>/mart`.
-
-    The stream keeps one row of additive counters per source; after every
-    batch the whole (small) mart is stored again from them, and readers take
-    the newest copy.
-    """
-    counters = mart_counters(enrich_listens(stage_listens(events), tracks))
-    out = f"{state_dir}/mart"
+MART_COUNTERS = (
+    "stream_source string, streams bigint, skipped bigint, skip_known bigint, engaged bigint, engaged_known bigint, "
+    "completion_sum double, completion_known bigint, liked bigint, like_known bigint"
+)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        append_batch(mart_from_counters(batch).select(*MART_COLUMNS), batch_id, out)
 
-    return _start(counters, "complete", sink, state_dir)
+def discovery_mart_stream(events: DataFrame, tracks: DataFrame, state_dir: str) -> StreamingQuery:
+    """Keep the mart's counters per source and batch under `<state_dir>/mart`."""
+    return _count_batches(
+        stage_listens(events), lambda batch: mart_counters(batch, tracks), f"{state_dir}/mart", state_dir
+    )
 
 
 def read_mart(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest_snapshot(spark, f"{state_dir}/mart").orderBy(
+    """The mart over all events seen so far."""
+    batches = stored_batches(spark, f"{state_dir}/mart", MART_COUNTERS)
+    counters = batches.groupBy("stream_source").agg(
+        *[F.sum(c).alias(c) for c in batches.columns if c != "stream_source"]
+    )
+    return mart_from_counters(counters).select(*MART_COLUMNS).orderBy(
         F.col("skip_rate_pct").desc_nulls_last(), F.col("stream_source").asc_nulls_last()
     )
 
@@ -66,24 +73,19 @@ def read_mart(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def daily_activity_stream(events: DataFrame, state_dir: str) -> StreamingQuery:
-    """Running streams per (day, user); every row counts, however late it arrives.
-
-    Updated per-(day, user) totals are appended to a log under `<state_dir>/log`.
-    """
-    staged = stage_listens(events).where(F.col("listen_date").isNotNull())
-    pairs = (
-        staged.groupBy("listen_date", "user_id").agg(F.count(F.lit(1)).alias("streams"))
+    """Streams per (day, user) and batch; every row counts, however late it arrives."""
+    return _count_batches(
+        stage_listens(events).where(F.col("listen_date").isNotNull()),
+        lambda batch: batch.groupBy("listen_date", "user_id").agg(F.count(F.lit(1)).alias("streams")),
+        f"{state_dir}/log",
+        state_dir,
     )
-    out = f"{state_dir}/log"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, batch_id, out)
-
-    return _start(pairs, "update", sink, state_dir)
 
 
 def read_daily_activity(spark: SparkSession, state_dir: str) -> DataFrame:
-    per_pair = latest_values(spark, f"{state_dir}/log", ["listen_date", "user_id"], ["streams"])
+    """Streams and active users per day over all events seen so far."""
+    batches = stored_batches(spark, f"{state_dir}/log", "listen_date date, user_id bigint, streams bigint")
+    per_pair = batches.groupBy("listen_date", "user_id").agg(F.sum("streams").alias("streams"))
     return per_pair.groupBy("listen_date").agg(
         F.sum("streams").cast("bigint").alias("streams"),
         F.count("user_id").alias("active_users"),
@@ -105,63 +107,65 @@ QUALITY_CHECKS = [
 ]
 
 
+def quality_counters(events: DataFrame, tracks: DataFrame, platforms: DataFrame) -> DataFrame:
+    """One row: the events and how many of them violate each row-level check.
+
+    The keys are looked up once per (track, platform), not once per event.
+    """
+    row_checks = dict(row_level_checks())
+    per_key = events.groupBy("track_id", "platform_id").agg(
+        F.count(F.lit(1)).alias("rows_seen"), *[F.count_if(check).alias(name) for name, check in row_checks.items()]
+    )
+    known = {
+        "track_in_tracks": tracks.select("track_id").distinct().withColumn("track_in_tracks", F.lit(True)),
+        "platform_in_platforms": platforms.select("platform_id").distinct().withColumn("platform_in_platforms", F.lit(True)),
+    }
+    for keys in known.values():
+        per_key = per_key.join(checked_broadcast(keys), keys.columns[0], "left")
+    counts = {name: F.sum(name) for name in ("rows_seen", *row_checks)}
+    counts |= {name: F.sum(F.when(F.col(name).isNull(), F.col("rows_seen"))) for name in known}
+    return per_key.agg(*[F.coalesce(counts[n], F.lit(0)).alias(n) for n in ("rows_seen", *QUALITY_CHECKS)])
+
+
 def quality_counter_stream(
     events: DataFrame, tracks: DataFrame, platforms: DataFrame, state_dir: str
 ) -> StreamingQuery:
-    """Running violation counts of the gate's row-level checks."""
-    track_keys = tracks.select(F.col("track_id").alias("_tk")).where(F.col("_tk").isNotNull()).distinct()
-    platform_keys = (
-        platforms.select(F.col("platform_id").alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    )
-    flagged = events.join(
-        checked_broadcast(track_keys), F.col("track_id") == F.col("_tk"), "left"
-    ).join(checked_broadcast(platform_keys), F.col("platform_id") == F.col("_pk"), "left")
-    checks = dict(row_level_checks())
-    checks["track_in_tracks"] = F.col("_tk").isNull()
-    checks["platform_in_platforms"] = F.col("_pk").isNull()
-    counters = flagged.groupBy().agg(
-        F.count(F.lit(1)).alias("rows_seen"),
-        *[F.count_if(checks[name]).alias(name) for name in QUALITY_CHECKS],
+    """Violation counts of the gate's row-level checks, per batch."""
+    return _count_batches(
+        events, lambda batch: quality_counters(batch, tracks, platforms), f"{state_dir}/counters", state_dir
     )
-    out = f"{state_dir}/counters"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, batch_id, out)
-
-    return _start(counters, "complete", sink, state_dir)
 
 
 def read_quality_counters(spark: SparkSession, state_dir: str) -> DataFrame:
-    wide = latest_snapshot(spark, f"{state_dir}/counters")
-    rows = F.array(
-        *[F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("violations")) for n in QUALITY_CHECKS]
-    )
-    return wide.select(F.inline(rows), F.col("rows_seen").cast("bigint").alias("rows_seen"))
+    """Violations of each check over all events seen so far."""
+    names = ["rows_seen", *QUALITY_CHECKS]
+    batches = stored_batches(spark, f"{state_dir}/counters", ", ".join(f"{n} bigint" for n in names))
+    wide = batches.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
+    rows = F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("violations")) for n in QUALITY_CHECKS])
+    return wide.select(F.inline(rows), "rows_seen")
 
 
 # Breakout watch --------------------------------------------------------------
 
 
 def breakout_stream(events: DataFrame, calendar: DataFrame, state_dir: str) -> StreamingQuery:
-    """Running event counts per (track, calendar month), appended to a log."""
+    """Event counts per (track, calendar month) and batch."""
     days = calendar.select("time_key", F.col("month").cast("bigint").alias("month"))
-    staged = stage_listens(events).where(F.col("track_id").isNotNull())
-    counts = (
-        staged.join(checked_broadcast(days), F.col("listen_date") == F.col("time_key"))
-        .groupBy("track_id", "month")
-        .agg(F.count(F.lit(1)).alias("streams"))
-    )
-    out = f"{state_dir}/log"
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, batch_id, out)
+    def count(batch: DataFrame) -> DataFrame:
+        per_day = batch.groupBy("track_id", "listen_date").agg(F.count(F.lit(1)).alias("streams"))
+        dated = per_day.join(checked_broadcast(days), F.col("listen_date") == F.col("time_key"))
+        return dated.groupBy("track_id", "month").agg(F.sum("streams").alias("streams"))
 
-    return _start(counts, "update", sink, state_dir)
+    return _count_batches(
+        stage_listens(events).where(F.col("track_id").isNotNull()), count, f"{state_dir}/log", state_dir
+    )
 
 
 def read_breakouts(spark: SparkSession, state_dir: str, threshold: int = 3) -> DataFrame:
     """Track-months at `threshold` times the track's mean month, no limit."""
-    counts = latest_values(spark, f"{state_dir}/log", ["track_id", "month"], ["streams"])
+    batches = stored_batches(spark, f"{state_dir}/log", "track_id bigint, month bigint, streams bigint")
+    counts = batches.groupBy("track_id", "month").agg(F.sum("streams").alias("streams"))
     per_track = Window.partitionBy("track_id")
     n = F.count(F.lit(1)).over(per_track)
     total = F.sum("streams").over(per_track)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.operators.joins import checked_broadcast
 from encore.sources.warehouse import work_dir
 
 LISTENS_SCHEMA = T.StructType(
@@ -47,16 +48,21 @@ def read_event_stream(
     return reader.parquet(folder)
 
 
-def stream_input(table_path: str) -> tuple[str, str | None]:
-    """(folder, file pattern) to stream a table stored as one file or a folder."""
-    if os.path.isfile(table_path):
-        return os.path.dirname(table_path), os.path.basename(table_path)
+def stream_input(spark: SparkSession, table_path: str) -> tuple[str, str | None]:
+    """(folder, file pattern) to stream a table stored as one file or a folder.
+
+    Spark lists the table, so this works on any storage that Spark reads.
+    """
+    stored_file = spark.read.parquet(table_path).inputFiles()[:1]
+    name = os.path.basename(table_path)
+    if stored_file and os.path.basename(stored_file[0]) == name:
+        return os.path.dirname(table_path), name
     return table_path, None
 
 
 # Raise when a streaming query's state or output layout changes, so new code
 # never resumes from a checkpoint written by an incompatible query.
-STATE_LAYOUT_VERSION = 2
+STATE_LAYOUT_VERSION = 3
 
 
 def job_state_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -86,21 +92,8 @@ def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def _latest_attempts(spark: SparkSession, path: str) -> DataFrame:
-    log = spark.read.parquet(path)
-    # one short row per batch; the log itself stays where it is
+def stored_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows (`schema`, a DDL string) of the latest attempt of every batch."""
+    log = spark.read.schema(f"{schema}, batch_id bigint, written_at timestamp").parquet(path)
     last = log.groupBy("batch_id").agg(F.max("written_at").alias("written_at"))
-    return log.join(F.broadcast(last), ["batch_id", "written_at"], "left_semi")
-
-
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the most recent batch (a full result written every batch)."""
-    rows = _latest_attempts(spark, path)
-    newest = rows.agg(F.max("batch_id")).scalar()
-    return rows.where(F.col("batch_id") == newest).drop("batch_id", "written_at")
-
-
-def latest_values(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The most recent value of each key in a log of running totals."""
-    rows = _latest_attempts(spark, path)
-    return rows.groupBy(*keys).agg(*[F.max_by(F.col(v), F.col("batch_id")).alias(v) for v in values])
+    return log.join(checked_broadcast(last), ["batch_id", "written_at"], "left_semi").drop("batch_id", "written_at")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from encore.operators.joins import skew_split_join
 from encore.plans import approximate, charts, engagement, lifecycle, measures, questions, quality
 
 JVM_ONLY = [
@@ -82,3 +84,18 @@ def test_training_rows_are_counted_in_parallel(spark, mid_dir):
     rows = learning.as_levels(stage_listens(Star(spark, mid_dir).listens), factors)
     plan = _plan(learning.weighted_rows(rows, factors, "is_skipped"))
     assert "Coalesce" not in plan and "hashpartitioning(_lvl_stream_source" in plan
+
+
+def test_hot_and_missing_keys_are_spread_over_one_join(spark):
+    # made-up plays: track 1 has most of them, some have no track
+    fact = spark.range(3000).select("id", F.expr("CASE WHEN id % 3 < 2 THEN 1 WHEN id % 5 > 0 THEN id END").alias("track_id"))
+    dim = spark.range(0, 3000, 2).select(F.col("id").alias("track_id"), (F.col("id") * 2).alias("x"))
+    dim = dim.union(spark.createDataFrame([(1, 7), (1, 8), (None, 9)], "track_id bigint, x bigint"))
+    for how in ("inner", "left"):
+        joined = skew_split_join(fact, dim, "track_id", how, max_rows=10)
+        key = lambda r: tuple((v is None, v) for v in r)
+        expected = fact.join(dim, "track_id", how)
+        assert joined.columns == expected.columns
+        assert sorted(map(tuple, joined.collect()), key=key) == sorted(map(tuple, expected.collect()), key=key)
+        plan = joined._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Join ") == 1 and "Union" not in plan.split("Join ")[0]

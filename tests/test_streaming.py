@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -76,6 +77,26 @@ def test_daily_users_accept_rows_twenty_days_late(spark, mid_dir):
     assert _sorted(s.read_daily_activity(spark, state).collect()) == _sorted(expected.collect())
 
 
+def test_daily_users_count_a_row_nine_months_late(spark):
+    row = "user_id bigint, track_id bigint, platform_id bigint, listen_date date, listen_hour bigint, stream_source string, "
+    row += "listen_duration_sec bigint, is_skipped boolean, is_liked boolean, is_subscriber boolean, revenue_cents bigint"
+    day = lambda month: (1, 1, 1, datetime.date(2024, month, 5), 9, "Search", 30, False, False, True, 1)
+    work = tempfile.mkdtemp(prefix="stream-very-late-")
+    source, state = os.path.join(work, "in"), os.path.join(work, "state")
+    for month in (1, 10, 1):
+        spark.createDataFrame([day(month)], row).coalesce(1).write.mode("append").parquet(source)
+        s.run_to_end(s.daily_activity_stream(read_event_stream(spark, source), state))
+    got = {(r.listen_date.month, r.streams, r.active_users) for r in s.read_daily_activity(spark, state).collect()}
+    assert got == {(1, 2, 1), (10, 1, 1)}
+
+
+def test_streams_keep_no_state(spark, mid_dir):
+    events = read_event_stream(spark, mid_dir, "listens.parquet")
+    query = s.daily_activity_stream(events, os.path.join(tempfile.mkdtemp(prefix="stream-stateless-"), "daily"))
+    s.run_to_end(query)
+    assert query.lastProgress["stateOperators"] == []
+
+
 def test_stream_enrichment_with_a_large_catalog(spark, mid_dir):
     # a 20-row broadcast bound makes the catalog count as large
     tracks = spark.read.parquet(os.path.join(mid_dir, "tracks.parquet"))
