@@ -1,101 +1,124 @@
 """Remove passages that repeat across documents, sentence by sentence.
 
-A window of consecutive sentences slides over every document.  Equal windows
-are found by a join over the whole corpus, and every sentence that lies in any
-but the first of them is removed.  The first occurrence, by document and
-position, stays, so each passage is kept once.
+A window of consecutive sentences slides over every document; where sentences
+are short it takes in more of them.  Equal windows are found by a join over the
+whole corpus, and every sentence that lies in any but the first of them is
+removed.  The first occurrence, by document and position, stays, so each
+passage is kept once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import let, text_or_empty, words_of
+from encore.llm.common import text_or_empty
 
 # A sentence keeps the white space before it, so joining sentences gives the text back.
-SENTENCE_START = r"(?<=[.!?…])(?=\s)|(?=\n)"
+SENTENCE_START = re.compile(r"(?<=[.!?…])(?=[ \t\n\x0b\f\r])|(?=\n)")
 
 
-def sentences_of(text: Column) -> Column:
+def sentences_of(text: str) -> list[str]:
     """Sentences of a text, in order; together they are the text."""
-    return F.split(text, SENTENCE_START, -1)
+    return [s for s in SENTENCE_START.split(text) if s] or [""]
 
 
-def spans(text: Column, length: int, min_words: int) -> Column:
-    """Array of (pos, end, key) of the runs of `length` sentences with enough words.
+def runs_of(sentences: list[str], length: int, min_words: int) -> list[tuple[int, int, int]]:
+    """(key, pos, end) of the shortest runs with `length` sentences and `min_words` words.
 
-    `pos` and `end` are the places of the first and last sentence.  Sentences
-    without words, such as blank lines, lie inside a run but don't count.
+    `pos` and `end` are the places of the first and last sentence.  There is one
+    run from each sentence on and one up to each sentence, so the runs inside a
+    passage cover it to both ends.  Sentences without words, such as blank
+    lines, lie inside a run but don't count.
     """
-
-    def keyed(sentence: Column, i: Column) -> Column:
-        return let(
-            words_of(F.lower(sentence)),
-            lambda w: F.struct(i.alias("pos"), F.xxhash64(w).alias("key"), F.size(w).alias("n")),
-        )
-
-    def slide(worded: Column) -> Column:
-        starts = F.slice(worded, 1, F.greatest(F.size(worded) - (length - 1), F.lit(0)))
-
-        def run(s: Column, i: Column) -> Column:
-            members = [s, *[F.get(worded, i + k) for k in range(1, length)]]
-            return F.struct(
-                s["pos"].alias("pos"),
-                members[-1]["pos"].alias("end"),
-                F.xxhash64(*[m["key"] for m in members]).alias("key"),
-                sum((m["n"] for m in members[1:]), s["n"]).alias("n"),
-            )
-
-        return F.filter(F.transform(starts, run), lambda r: r["n"] >= min_words)
-
-    return let(F.filter(F.transform(sentences_of(text), keyed), lambda s: s["n"] > 0), slide)
+    import xxhash
+
+    places, keys, total = [], [], [0]
+    for place, sentence in enumerate(sentences):
+        if words := sentence.lower().split():
+            places.append(place)
+            keys.append(xxhash.xxh64_digest(" ".join(words).encode("utf-8", "replace")))
+            total.append(total[-1] + len(words))
+    runs = {}
+    start = 0
+    for end in range(length, len(keys) + 1):
+        # the starts whose run becomes long enough here
+        while start + length <= end and total[end] - total[start] >= min_words:
+            runs[start, end] = None
+            start += 1
+        if start:  # the shortest run up to `end`
+            runs[start - 1, end] = None
+    return [(xxhash.xxh64_intdigest(b"".join(keys[i:j])), places[i], places[j - 1]) for i, j in runs]
 
 
 def remove_repeated_passages(documents: DataFrame, span_sentences: int = 2, min_words: int = 12) -> DataFrame:
     """`documents` with repeated passages taken out of `text`.
 
     Adds n_sentences (before) and n_removed.  A passage counts as repeated when
-    `span_sentences` consecutive sentences with at least `min_words` words in
-    all occur more than once, in other documents or the same one; letter case
-    and white space don't matter.  Exact repeats of a row count as one
-    document.  A null text becomes an empty one.
+    at least `span_sentences` consecutive sentences with at least `min_words`
+    words in all occur more than once, in other documents or the same one;
+    letter case and white space don't matter.  Exact repeats of a row count as
+    one document.  A null text becomes an empty one.
     """
     text = text_or_empty()
     keyed = documents.withColumns({"_text_key": F.xxhash64(text), "_id": F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text))})
-    found = keyed.select("_id", "_text_key", F.explode_outer(spans(text, span_sentences, min_words)).alias("s")).select(
-        F.col("s.key").alias("key"), "_id", "_text_key", F.col("s.pos").alias("pos"), F.col("s.end").alias("end")
+
+    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, text_keys, texts = batch.columns
+            runs = [runs_of(sentences_of(t.as_py()), span_sentences, min_words) for t in texts]
+            rows = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
+            flat = [run for r in runs for run in r]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.array([k for k, _, _ in flat], np.uint64).view(np.int64)),
+                    ids.take(pa.array(rows)),
+                    text_keys.take(pa.array(rows)),
+                    pa.array([pos for _, pos, _ in flat], pa.int32()),
+                    pa.array([end for _, _, end in flat], pa.int32()),
+                ],
+                ["key", "_id", "_text_key", "pos", "end"],
+            )
+
+    found = keyed.select("_id", "_text_key", text.alias("text")).mapInArrow(
+        find_runs, "key bigint, _id bigint, _text_key bigint, pos int, end int"
     )
-    place = F.struct("_id", "_text_key", "pos")
+    place = F.struct("_id", "_text_key", "pos", "end")
     firsts = (
-        found.where("key IS NOT NULL")
-        .groupBy("key")
+        found.groupBy("key")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where(F.col("first") != F.col("last"))
         .select("key", "first")
     )
+    # a repeat that overlaps the first occurrence leaves that whole
+    same_document = (F.col("_id") == F.col("first._id")) & (F.col("_text_key") == F.col("first._text_key"))
+    pos = F.when(same_document, F.greatest("pos", F.col("first.end") + 1)).otherwise(F.col("pos"))
     covered = (
         found.join(firsts, "key")
         .where(place != F.col("first"))
+        .select("_id", "_text_key", pos.alias("pos"), "end")
+        .where("pos <= end")
         .groupBy("_id", "_text_key")
         .agg(F.collect_set(F.struct("pos", "end")).alias("_runs"))
     )
 
-    def keep(sentences: Column) -> Column:
-        gone = F.flatten(F.transform("_runs", lambda r: F.sequence(r["pos"], r["end"])))
-        places = F.array_except(F.sequence(F.lit(0), F.size(sentences) - 1), gone)
-        return F.transform(places, lambda i: F.get(sentences, i))
-
-    joined = keyed.join(covered, ["_id", "_text_key"], "left").withColumn("_sentences", sentences_of(text))
-    kept = F.when(F.col("_runs").isNull(), F.col("_sentences")).otherwise(keep(F.col("_sentences")))
-    return (
-        joined.withColumn("_kept", kept)
-        .withColumns(
-            {
-                "text": F.array_join("_kept", ""),
-                "n_sentences": F.size("_sentences").cast("bigint"),
-                "n_removed": (F.size("_sentences") - F.size("_kept")).cast("bigint"),
-            }
-        )
-        .select(*[c for c in documents.columns if c not in ("n_sentences", "n_removed")], "n_sentences", "n_removed")
-    )
+    @F.pandas_udf("text string, n_sentences bigint, n_removed bigint")
+    def keep(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([without_runs(*row) for row in zip(texts, runs)], columns=["text", "n_sentences", "n_removed"])
+
+    kept = keyed.join(covered, ["_id", "_text_key"], "left").withColumn("_kept", keep(text, "_runs"))
+    others = [c for c in documents.columns if c not in ("n_sentences", "n_removed")]
+    return kept.select(*[F.col("_kept.text") if c == "text" else F.col(c) for c in others], "_kept.n_sentences", "_kept.n_removed")
+
+
+def without_runs(text: str, runs) -> tuple[str, int, int]:
+    """(text without the sentences of `runs`, its sentences before, how many are removed)."""
+    sentences = sentences_of(text)
+    gone = set() if runs is None else {i for r in runs for i in range(r["pos"], r["end"] + 1)}
+    return "".join(s for i, s in enumerate(sentences) if i not in gone), len(sentences), len(gone)

@@ -254,3 +254,10 @@ def test_repeated_passages(spark, odd, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_of_short_sentences(spark):
+    talk = "".join(f"\n{w} {v}." for w, v in zip(WORDS, WORDS[9:27]))  # made-up dialogue of two words a line
+    rows = [(1, "One." + talk + "\nTwo."), (2, "Three." + talk + "\nFour."), (3, "Five." + talk[: talk.index(".") + 1]), (4, "Six." + " Ha!" * 40)]
+    got = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[1].text == rows[0][1] and got[2].text == "Three.\nFour." and got[3].text == rows[2][1]
+    assert (got[2].n_sentences, got[2].n_removed) == (20, 18)
+    assert got[4].text == "Six." + " Ha!" * 12  # the first run of twelve words stays whole
