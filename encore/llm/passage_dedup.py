@@ -5,6 +5,9 @@ are short it takes in more of them.  Equal windows are found by a join over the
 whole corpus, and every sentence that lies in any but the first of them is
 removed.  The first occurrence, by document and position, stays, so each
 passage is kept once.
+
+Long sentences are cut at clause marks first, so that a passage which starts or
+ends inside a sentence, or is a single long one, is found by its clauses.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from encore.llm.common import text_or_empty
 
 # A sentence keeps the white space before it, so joining sentences gives the text back.
 SENTENCE_START = re.compile(r"(?<=[.!?…])(?=[ \t\n\x0b\f\r])|(?=\n)")
+CLAUSE_START = re.compile(r"(?<=[,;:)–—])(?=\s)")
+WORD_START = re.compile(r"(?<=\S)(?=\s)")
 
 
 def sentences_of(text: str) -> list[str]:
@@ -29,27 +34,46 @@ def sentences_of(text: str) -> list[str]:
     return [s for s in SENTENCE_START.split(text) if s] or [""]
 
 
-def runs_of(sentences: list[str], length: int, min_words: int) -> list[tuple[int, int, int]]:
-    """(key, pos, end) of the shortest runs with `length` sentences and `min_words` words.
+def units_of(text: str, min_words: int) -> list[tuple[str, int, int]]:
+    """(text, sentence, weight) of the units of a text, in order; together they are the text.
 
-    `pos` and `end` are the places of the first and last sentence.  There is one
-    run from each sentence on and one up to each sentence, so the runs inside a
-    passage cover it to both ends.  Sentences without words, such as blank
-    lines, lie inside a run but don't count.
+    A unit is a sentence, or a clause of one with over twice `min_words` words;
+    a clause that is as long itself comes word by word.  Words of a whole
+    sentence weigh 2 and others 1, so that a phrase isn't taken for a passage.
+    """
+    units = []
+    for i, sentence in enumerate(sentences_of(text)):
+        words = len(sentence.split())
+        if words <= 2 * min_words:
+            units.append((sentence, i, 2 * words))
+            continue
+        for clause in CLAUSE_START.split(sentence):
+            long = len(clause.split()) > 2 * min_words
+            units += [(part, i, len(part.split())) for part in (WORD_START.split(clause) if long else [clause])]
+    return units
+
+
+def runs_of(units: list[tuple[str, int, int]], length: int, min_weight: int) -> list[tuple[int, int, int]]:
+    """(key, pos, end) of the shortest runs with `length` units and `min_weight`.
+
+    `pos` and `end` are the places of the first and last unit.  There is one
+    run from each unit on and one up to each unit, so the runs inside a passage
+    cover it to both ends.  Units without words, such as blank lines, lie
+    inside a run but don't count.
     """
     import xxhash
 
     places, keys, total = [], [], [0]
-    for place, sentence in enumerate(sentences):
-        if words := sentence.lower().split():
+    for place, (text, _, weight) in enumerate(units):
+        if weight:
             places.append(place)
-            keys.append(xxhash.xxh64_digest(" ".join(words).encode("utf-8", "replace")))
-            total.append(total[-1] + len(words))
+            keys.append(xxhash.xxh64_digest(" ".join(text.lower().split()).encode("utf-8", "replace")))
+            total.append(total[-1] + weight)
     runs = {}
     start = 0
     for end in range(length, len(keys) + 1):
         # the starts whose run becomes long enough here
-        while start + length <= end and total[end] - total[start] >= min_words:
+        while start + length <= end and total[end] - total[start] >= min_weight:
             runs[start, end] = None
             start += 1
         if start:  # the shortest run up to `end`
@@ -60,11 +84,13 @@ def runs_of(sentences: list[str], length: int, min_words: int) -> list[tuple[int
 def remove_repeated_passages(documents: DataFrame, span_sentences: int = 2, min_words: int = 12) -> DataFrame:
     """`documents` with repeated passages taken out of `text`.
 
-    Adds n_sentences (before) and n_removed.  A passage counts as repeated when
-    at least `span_sentences` consecutive sentences with at least `min_words`
-    words in all occur more than once, in other documents or the same one;
-    letter case and white space don't matter.  Exact repeats of a row count as
-    one document.  A null text becomes an empty one.
+    Adds n_sentences (before) and n_removed, which counts sentences removed in
+    whole or in part.  A passage counts as repeated when at least
+    `span_sentences` consecutive sentences with at least `min_words` words in
+    all occur more than once, in other documents or the same one; of clauses of
+    long sentences it takes as many, with twice the words.  Letter case and
+    white space don't matter.  Exact repeats of a row count as one document.  A
+    null text becomes an empty one.
     """
     text = text_or_empty()
     keyed = documents.withColumns({"_text_key": F.xxhash64(text), "_id": F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text))})
@@ -72,7 +98,7 @@ def remove_repeated_passages(documents: DataFrame, span_sentences: int = 2, min_
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, text_keys, texts = batch.columns
-            runs = [runs_of(sentences_of(t.as_py()), span_sentences, min_words) for t in texts]
+            runs = [runs_of(units_of(t.as_py(), min_words), span_sentences, 2 * min_words) for t in texts]
             rows = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
             flat = [run for r in runs for run in r]
             yield pa.RecordBatch.from_arrays(
@@ -110,15 +136,18 @@ def remove_repeated_passages(documents: DataFrame, span_sentences: int = 2, min_
 
     @F.pandas_udf("text string, n_sentences bigint, n_removed bigint")
     def keep(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([without_runs(*row) for row in zip(texts, runs)], columns=["text", "n_sentences", "n_removed"])
+        return pd.DataFrame([without_runs(*row, min_words) for row in zip(texts, runs)], columns=["text", "n_sentences", "n_removed"])
 
     kept = keyed.join(covered, ["_id", "_text_key"], "left").withColumn("_kept", keep(text, "_runs"))
     others = [c for c in documents.columns if c not in ("n_sentences", "n_removed")]
     return kept.select(*[F.col("_kept.text") if c == "text" else F.col(c) for c in others], "_kept.n_sentences", "_kept.n_removed")
 
 
-def without_runs(text: str, runs) -> tuple[str, int, int]:
-    """(text without the sentences of `runs`, its sentences before, how many are removed)."""
-    sentences = sentences_of(text)
-    gone = set() if runs is None else {i for r in runs for i in range(r["pos"], r["end"] + 1)}
-    return "".join(s for i, s in enumerate(sentences) if i not in gone), len(sentences), len(gone)
+def without_runs(text: str, runs, min_words: int) -> tuple[str, int, int]:
+    """(text without the units of `runs`, its sentences before, how many of them lost something)."""
+    if runs is None:
+        return text, len(sentences_of(text)), 0
+    units = units_of(text, min_words)
+    gone = {i for r in runs for i in range(r["pos"], r["end"] + 1)}
+    kept = "".join(part for i, (part, _, _) in enumerate(units) if i not in gone)
+    return kept, units[-1][1] + 1, len({units[i][1] for i in gone})

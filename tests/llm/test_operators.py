@@ -261,3 +261,15 @@ def test_repeated_passages_of_short_sentences(spark):
     assert got[1].text == rows[0][1] and got[2].text == "Three.\nFour." and got[3].text == rows[2][1]
     assert (got[2].n_sentences, got[2].n_removed) == (20, 18)
     assert got[4].text == "Six." + " Ha!" * 12  # the first run of twelve words stays whole
+
+
+def test_repeated_passages_inside_sentences(spark):
+    words = prose(34, 60).replace(".", "").split()
+    clauses = ", ".join(" ".join(words[i : i + 6]) for i in range(0, 60, 6))
+    plain = prose(35, 60).replace(".", "")
+    rows = [(1, f"Here {clauses}, he said."), (2, f"There, {clauses}, they wrote."), (3, f"One {plain} two."), (4, f"Three {plain} four."), (5, f"Five, {clauses[:80]}, six.")]
+    got = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[1].text == rows[0][1] and got[3].text == rows[2][1] and got[5].text == rows[4][1]
+    # the first clause differs, as it starts with another word in document 1
+    assert got[2].text == f"There, {' '.join(words[:6])}, they wrote." and (got[2].n_sentences, got[2].n_removed) == (1, 1)
+    assert got[4].text == "Three four."
