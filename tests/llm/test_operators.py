@@ -238,6 +238,16 @@ def test_pseudonyms_keep_format_and_links(spark, odd):
     assert pseudonymise(odd, "k").count() == odd.count()
 
 
+def test_pseudonyms_of_hexadecimal_keys(spark):
+    keys = ["0123456789ABCDEF" * 2, "0123456789abcdef" * 4, "0123456789abCDEF" * 2]  # made up for the test
+    rows = [(i, f'TOKEN = "{k}"') for i, k in enumerate(keys)] + [(3, "A" * 40), (4, "1" * 40)]
+    got = pseudonymise(spark.createDataFrame(rows, "doc_id bigint, text string"), "k").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in got] == [1, 1, 1, 0, 0]
+    for r, k in zip(got, keys):
+        assert k not in r.text and len(r.text) == len(k) + 10
+    assert re.fullmatch(r'TOKEN = "[0-9A-Z]{32}"', got[0].text)
+
+
 def test_repeated_passages(spark, odd, empty):
     passage = " Some words here make a sentence. And then another one follows it. The third one ends the whole passage."
     rows = [(1, prose(30, 40) + "." + passage), (2, "Mine." + passage + " Yours."), (3, prose(31, 60)), (4, None), (2, "Mine." + passage + " Yours.")]
