@@ -43,35 +43,46 @@ OUTSIDE = re.compile(
     re.I,
 )
 
+# Elements that a page marks as its article; their links don't make them navigation.
+MARKED = re.compile(r"(?:^|/)(?:article|main)\b")
 
-def blocks_of(page: str) -> Iterator[tuple[str, str, bool]]:
-    """(region path, text, whether a link holds it) of each text block in page order.
+
+def blocks_of(page: str) -> Iterator[tuple[str, str, int]]:
+    """(region path, text, characters of it inside links) of each text block in page order.
 
     Tags that are never closed end with the region around them.  White space
     inside a block becomes one space and character references are decoded.
     """
     path: list[tuple[str, str]] = []
     parts: list[str] = []
-    linked = in_link = False
+    links: list[str] = []
+    in_link = False
     at = 0
 
+    def add(part: str):
+        parts.append(part)
+        if in_link:
+            links.append(part)
+
+    def spaced(pieces: list[str]) -> str:
+        text = " ".join(html.unescape("".join(pieces)).split()) if pieces else ""
+        pieces.clear()
+        return text
+
     def flush():
-        text = " ".join(html.unescape("".join(parts)).split())
-        parts.clear()
+        text, link_text = spaced(parts), spaced(links)
         if text:
-            yield "/".join(label for _, label in path), text, linked
+            yield "/".join(label for _, label in path), text, len(link_text)
 
     for tag in MARKUP.finditer(page):
-        parts.append(page[at : tag.start()])
+        add(page[at : tag.start()])
         at = tag.end()
         if not (name := (tag[3] or "").lower()):
             continue
-        linked = linked or (in_link and bool(parts[-1].strip()))
         if name == "a":
             in_link = not tag[2]
         if name in BLOCKS:
             yield from flush()
-            linked = False
         if name in REGIONS:
             if not tag[2]:
                 names = " ".join(a or b or c for a, b, c in NAMES.findall(tag[4] or ""))
@@ -79,7 +90,7 @@ def blocks_of(page: str) -> Iterator[tuple[str, str, bool]]:
             elif any(open_ == name for open_, _ in path):
                 while path.pop()[0] != name:
                     pass
-    parts.append(page[at:])
+    add(page[at:])
     yield from flush()
 
 
@@ -92,7 +103,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 10, min_share: float = 0
 
     @F.pandas_udf("array<struct<region string, text string, chars int, links int>>")
     def tokens(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda page: [(r, t, len(t), len(t) * link) for r, t, link in blocks_of(page)])
+        return texts.map(lambda page: [(r, t, len(t), links) for r, t, links in blocks_of(page)])
 
     found = pages.select("host", "page_key", F.explode(tokens("html")).alias("t")).select("host", "page_key", "t.*")
     per_page = found.groupBy("host", "page_key", "region", F.xxhash64("text").alias("text")).agg(
@@ -115,7 +126,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 10, min_share: float = 0
     regions = (
         texts.groupBy("host", "region")
         .agg(F.sum("chars").alias("chars"), F.sum("links").alias("links"))
-        .where(F.col("links") * 2 > F.col("chars"))
+        .where((F.col("links") * 2 > F.col("chars")) & ~F.col("region").rlike(MARKED.pattern))
         .groupBy("host")
         .agg(F.collect_set("region").alias("link_regions"))
     )
@@ -157,7 +168,7 @@ def select_blocks(page: str, fixed, link_regions) -> str:
     fixed = set() if fixed is None else set(fixed)
     link_regions = set() if link_regions is None else set(link_regions)
     blocks = [(r, t) for r, t, _ in blocks_of(page) if not OUTSIDE.search(r) and r not in link_regions]
-    marked = [(r, t) for r, t in blocks if re.search(r"(?:^|/)(?:article|main)\b", r)]
+    marked = [(r, t) for r, t in blocks if MARKED.search(r)]
 
     def is_fixed(text):
         value = xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), 42)

@@ -222,6 +222,21 @@ def test_page_text(spark):
     assert texts == Counter([*[(i, f"Head {i}\n\nFirst & {i}") for i in range(12)], (20, ""), (21, "open text"), (21, "")])
 
 
+def test_page_text_with_inline_links(spark):
+    menu = "<div><p><a href=/a>One page</a> <a href=/b>Another page</a></div>"
+    pages = {
+        "plain": menu + "<div class=text><p>Head {i} and <a href=/x>a link</a> in running text</div>",
+        "marked": menu + "<article><p><a href=/x>Only links {i}</a></article>",
+    }
+    rows = [(i, f"http://{host}.example/{i}", page.replace("{i}", str(i))) for host, page in pages.items() for i in range(3)]
+    got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    texts = {(r.url.split("/")[2], r.page_id): r.text for r in got}
+    assert texts == {
+        **{("plain.example", i): f"Head {i} and a link in running text" for i in range(3)},
+        **{("marked.example", i): f"Only links {i}" for i in range(3)},
+    }
+
+
 def test_pseudonyms_keep_format_and_links(spark, odd):
     text = "Card 4111 1111 1111 1111, call +1 (918) 555-2191 or mail jo.doe@mail.example on 2024-02-29 from 10.20.30.40."
     rows = [(1, text), (2, "again 4111 1111 1111 1111"), (3, "no data 12"), (4, None)]
