@@ -1,11 +1,9 @@
-"""Main text of web pages by template deduction.
-
-Pages of one host are made from a template.  Its parts show in the tokens that
-occur equally often on the same pages: those tokens form an equivalence class,
-found by comparing one hash sum per token instead of whole occurrence vectors.
-Classes that cover a good part of a host's pages are its template: their tags
-nest into regions, and their texts are fixed wording.  What is left are the
-slots that pages fill, and those in regions of running text are the main text.
+"""Main text of web pages, with the help of the other pages of their host.
+
+Pages of one host are made from a template.  Its wording shows in texts that
+many different pages share, its menus in regions that are mostly links on all
+pages.  What is left, outside of regions named as something else than content,
+is the main text; an article or main element marks it directly.
 """
 
 from __future__ import annotations
@@ -45,6 +43,7 @@ OUTSIDE = re.compile(
 
 # Elements that a page marks as its article; their links don't make them navigation.
 MARKED = re.compile(r"(?:^|/)(?:article|main)\b")
+ARTICLE = re.compile(r"(?:^|/)article\b")
 
 
 def blocks_of(page: str) -> Iterator[tuple[str, str, int]]:
@@ -95,34 +94,37 @@ def blocks_of(page: str) -> Iterator[tuple[str, str, int]]:
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 10, min_share: float = 0.5) -> DataFrame:
-    """(host, fixed, regions): hashes of each host's fixed texts, and its regions of running text.
+    """(host, fixed, link_regions): hashes of each host's fixed texts, and its regions made of links.
 
-    A class of tokens belongs to the template when it occurs on at least
-    `min_pages` pages and `min_share` of the host's pages.
+    A text is fixed when it occurs in at least `min_pages` page contents and
+    `min_share` of the host's.  Pages with the same content, such as copies of
+    an article, count as one.
     """
 
-    @F.pandas_udf("array<struct<region string, text string, chars int, links int>>")
-    def tokens(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda page: [(r, t, len(t), links) for r, t, links in blocks_of(page)])
-
-    found = pages.select("host", "page_key", F.explode(tokens("html")).alias("t")).select("host", "page_key", "t.*")
-    per_page = found.groupBy("host", "page_key", "region", F.xxhash64("text").alias("text")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("chars").alias("chars"), F.sum("links").alias("links")
+    @F.pandas_udf("struct<content: bigint, blocks: array<struct<region: string, text: string, chars: int, links: int>>>")
+    def tokens(pages: pd.Series) -> pd.DataFrame:
+        blocks = [list(blocks_of(page)) for page in pages]
+        contents = [hash_of("\n".join(t for _, t in content_of([(r, t) for r, t, _ in b]))) for b in blocks]
+        # an empty text on every page, whose count is that of the host's contents
+        rows = [[("", "", 0, 0), *((r, t, len(t), links) for r, t, links in b)] for b in blocks]
+        return pd.DataFrame({"content": contents, "blocks": rows})
+
+    found = pages.select("host", tokens("html").alias("p")).select("host", "p.content", F.explode("p.blocks").alias("t"))
+    texts = (
+        found.groupBy("host", "content", "t.region", F.xxhash64("t.text").alias("text"))
+        .agg(F.sum("t.chars").alias("chars"), F.sum("t.links").alias("links"))
+        .groupBy("host", "region", "text")
+        .agg(F.count(F.lit(1)).alias("contents"), F.sum("chars").alias("chars"), F.sum("links").alias("links"))
     )
-    # a token's occurrence vector as one number: the sum of a hash for each page and count
-    vector = F.sum(F.xxhash64("page_key", "n").cast("decimal(20,0)")).alias("vector")
-    texts = per_page.groupBy("host", "region", "text").agg(
-        vector, F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("chars"), F.sum("links").alias("links")
-    )
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
-    classes = (
-        texts.where(F.col("pages") >= min_pages)
-        .groupBy("host", "vector")
-        .agg(F.max("pages").alias("pages"), F.collect_set("text").alias("fixed"))
+    is_count = F.col("text") == F.xxhash64(F.lit(""))
+    sizes = texts.where(is_count).select("host", F.col("contents").alias("host_contents"))
+    fixed = (
+        texts.where(~is_count & (F.col("contents") >= min_pages))
         .join(sizes, "host")
-        .where(F.col("pages") >= min_share * F.col("host_pages"))
+        .where(F.col("contents") >= min_share * F.col("host_contents"))
+        .groupBy("host")
+        .agg(F.collect_set("text").alias("fixed"))
     )
-    fixed = classes.groupBy("host").agg(F.flatten(F.collect_list("fixed")).alias("fixed"))
     regions = (
         texts.groupBy("host", "region")
         .agg(F.sum("chars").alias("chars"), F.sum("links").alias("links"))
@@ -136,10 +138,11 @@ def deduce_templates(pages: DataFrame, min_pages: int = 10, min_share: float = 0
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """`pages` with `text`: the main text of `html`, its blocks joined by blank lines.
 
-    Blocks of the template's fixed texts, of regions made of links and of
-    regions named as something else than content are left out; where a page
-    marks an article or main region, only its blocks count.  A null or empty
-    page has an empty text.  Pages without a host form a group of their own.
+    Blocks of regions made of links and of regions named as something else than
+    content are left out.  Where a page marks an article or main region, only
+    its blocks count, and all of an article stays; elsewhere the host's fixed
+    texts are left out too.  A null or empty page has an empty text.  Pages
+    without a host form a group of their own.
     """
     source = pages.withColumns(
         {
@@ -147,9 +150,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             "_host": F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]+)", 1)), F.lit("")),
         }
     )
-    templates = deduce_templates(
-        source.select(F.col("_host").alias("host"), F.xxhash64("page_id", "url", "_html").alias("page_key"), F.col("_html").alias("html"))
-    ).toDF("_host", "_fixed", "_links")
+    templates = deduce_templates(source.select(F.col("_host").alias("host"), F.col("_html").alias("html"))).toDF(
+        "_host", "_fixed", "_links"
+    )
 
     @F.pandas_udf("string")
     def main_text(htmls: pd.Series, fixed: pd.Series, links: pd.Series) -> pd.Series:
@@ -161,17 +164,25 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
 
 
-def select_blocks(page: str, fixed, link_regions) -> str:
-    """Main text of one page, given its host's template."""
+def hash_of(text: str) -> int:
+    """The same number as Spark's xxhash64."""
     import xxhash
 
-    fixed = set() if fixed is None else set(fixed)
-    link_regions = set() if link_regions is None else set(link_regions)
-    blocks = [(r, t) for r, t, _ in blocks_of(page) if not OUTSIDE.search(r) and r not in link_regions]
-    marked = [(r, t) for r, t in blocks if MARKED.search(r)]
+    value = xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), 42)
+    return value - (1 << 64) if value >> 63 else value
+
 
-    def is_fixed(text):
-        value = xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), 42)
-        return (value - (1 << 64) if value >> 63 else value) in fixed
+def content_of(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The blocks that can be main text: those of an article or main element, if there is one."""
+    blocks = [(r, t) for r, t in blocks if not OUTSIDE.search(r)]
+    return [(r, t) for r, t in blocks if MARKED.search(r)] or blocks
 
-    return "\n\n".join(t for _, t in marked or blocks if not (fixed and is_fixed(t)))
+
+def select_blocks(page: str, fixed, link_regions) -> str:
+    """Main text of one page, given its host's template."""
+    fixed = set() if fixed is None else set(fixed)
+    link_regions = set() if link_regions is None else set(link_regions)
+    blocks = content_of([(r, t) for r, t, _ in blocks_of(page) if r not in link_regions])
+    # a main element can hold template texts around its article
+    article = ARTICLE if any(ARTICLE.search(r) for r, _ in blocks) else MARKED
+    return "\n\n".join(t for r, t in blocks if article.search(r) or not (fixed and hash_of(t) in fixed))

@@ -218,8 +218,8 @@ def test_page_text(spark):
     rows = [(i, "http://a.example/x", page.replace("{i}", str(i))) for i in range(12)] + [(20, None, None), (21, "x", "<p>open <b>text"), (21, "x", "")]
     got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
     texts = Counter((r.page_id, r.text) for r in got)
-    # `Second` and `line` stand on every page, so they are the template's
-    assert texts == Counter([*[(i, f"Head {i}\n\nFirst & {i}") for i in range(12)], (20, ""), (21, "open text"), (21, "")])
+    # `Second` and `line` stand on every page, but in the article
+    assert texts == Counter([*[(i, f"Head {i}\n\nFirst & {i}\n\nSecond\n\nline") for i in range(12)], (20, ""), (21, "open text"), (21, "")])
 
 
 def test_page_text_with_inline_links(spark):
@@ -237,6 +237,13 @@ def test_page_text_with_inline_links(spark):
     }
 
 
+def test_page_text_of_copies(spark):
+    copy, own = "<p>Site motto<div><p>One text<p>on many pages</div>", "<p>Site motto<div><p>Own text {i}</div>"
+    rows = [(i, f"http://a.example/{i}", (copy if i < 30 else own).replace("{i}", str(i))) for i in range(50)]
+    got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: "One text\n\non many pages" if i < 30 else f"Own text {i}" for i in range(50)}
+
+
 def test_pseudonyms_keep_format_and_links(spark, odd):
     text = "Card 4111 1111 1111 1111, call +1 (918) 555-2191 or mail jo.doe@mail.example on 2024-02-29 from 10.20.30.40."
     rows = [(1, text), (2, "again 4111 1111 1111 1111"), (3, "no data 12"), (4, None)]
