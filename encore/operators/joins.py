@@ -30,11 +30,13 @@ _FIXED_WIDTH = {T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType:
 
 
 def _row_bytes(dim: DataFrame):
-    """Approximate bytes of a row: fixed widths plus the actual string lengths."""
+    """Approximate bytes of a row: fixed widths plus the actual length of strings and nested values."""
     size = F.lit(0).cast("bigint")
     for field in dim.schema.fields:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             size = size + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            size = size + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         else:
             size = size + F.lit(_FIXED_WIDTH.get(type(field.dataType), 8))
     return size

@@ -18,14 +18,14 @@ MART_COLUMNS = [
 ]
 
 
-def discovery_mart(enriched: DataFrame) -> DataFrame:
+def discovery_mart(enriched: DataFrame, by=()) -> DataFrame:
     """Volume, skip, engaged, capped completion and like rates per source.
 
     Rates are of non-NULL flags; completion is the mean of the capped ratio.
-    Highest skip rate first.
+    Highest skip rate first.  Columns of `by` split the mart further.
     """
     return (
-        enriched.groupBy("stream_source")
+        enriched.groupBy(*by, "stream_source")
         .agg(
             F.count(F.lit(1)).alias("streams"),
             rate_pct("is_skipped", 1).alias("skip_rate_pct"),
@@ -33,7 +33,7 @@ def discovery_mart(enriched: DataFrame) -> DataFrame:
             round_mean(F.avg("completion_ratio") * 100.0, 1).alias("avg_completion_pct"),
             rate_pct("is_liked", 2).alias("like_rate_pct"),
         )
-        .orderBy(F.col("skip_rate_pct").desc_nulls_last(), F.col("stream_source").asc_nulls_last())
+        .orderBy(*by, F.col("skip_rate_pct").desc_nulls_last(), F.col("stream_source").asc_nulls_last())
     )
 
 

@@ -16,7 +16,7 @@ from encore.operators.marts import discovery_mart
 from encore.operators.model_tests import run_model_tests
 from encore.operators.quality import gate_failures
 from encore.operators.staging import enrich_listens, stage_listens, stage_tracks
-from encore.sources.warehouse import save_table
+from encore.sources.warehouse import store_version, switch_to
 from encore.tables import Star
 
 MODELS_DATABASE = "listening_models"
@@ -29,20 +29,22 @@ def build_models_from(
 
     The test results are stored as `<database>.model_test_results` and the
     overall outcome as `<database>.build_status` (status passed or failed).
+    The tables change together at the end, so a stopped build changes nothing.
     """
     stage_listens(listens).createOrReplaceTempView("stg_streams")
     stage_tracks(tracks).createOrReplaceTempView("stg_tracks")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     fct_name = f"{database}.fct_streams"
     mart_name = f"{database}.mart_discovery_efficiency"
-    save_table(spark, enrich_listens(spark.table("stg_streams"), spark.table("stg_tracks")), fct_name)
-    save_table(spark, discovery_mart(spark.table(fct_name)), mart_name)
-
-    tests = run_model_tests(spark.table(fct_name), spark.table("stg_tracks"), spark.table(mart_name))
-    save_table(spark, tests, f"{database}.model_test_results")
-    stored_tests = spark.table(f"{database}.model_test_results")
-    status = "failed" if gate_failures(stored_tests, "test_name") else "passed"
-    save_table(spark, spark.createDataFrame([(status,)], "status string"), f"{database}.build_status")
+    fct = store_version(spark, enrich_listens(spark.table("stg_streams"), spark.table("stg_tracks")), fct_name)
+    mart = store_version(spark, discovery_mart(fct.read(spark)), mart_name)
+
+    tests = run_model_tests(fct.read(spark), spark.table("stg_tracks"), mart.read(spark))
+    tests = store_version(spark, tests, f"{database}.model_test_results")
+    stored_tests = tests.read(spark)
+    outcome = "failed" if gate_failures(stored_tests, "test_name") else "passed"
+    status = store_version(spark, spark.createDataFrame([(outcome,)], "status string"), f"{database}.build_status")
+    switch_to(spark, [fct, mart, tests, status])
 
     def count(model: str, kind: str, source: str) -> DataFrame:
         return spark.table(source).agg(F.count(F.lit(1)).alias("row_count")).select(

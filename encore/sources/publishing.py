@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from encore.operators.joins import checked_broadcast
 from encore.operators.quality import QualityGateError, rate_counters, row_level_checks, table_level_violations
 from encore.sources.drops import classify_lines, rejected_rows, typed_rows
-from encore.sources.warehouse import save_table, write_partitioned_fact
+from encore.sources.warehouse import save_table, store_fact, store_version, switch_to, write_partitioned_fact
 from encore.tables import EVENT_COLUMNS
 
 REPORT_DATABASE = "listening_report"
@@ -54,7 +54,7 @@ def publish_model(
 
     Returns (table_name, source_rows, stored_rows, set_aside_rows, published).
     The gate's report is stored as `gate_report` before anything is replaced,
-    and rows left out as `<table>_set_aside`.
+    and rows left out as `<table>_set_aside`.  All other tables change together.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     judged = {
@@ -71,15 +71,12 @@ def publish_model(
     save_table(spark, report.withColumn("passed", F.col("violations") == 0), f"{database}.gate_report")
     published = spark.table(f"{database}.gate_report").where("NOT passed").isEmpty()
 
-    counts = []
+    counts, versions = [], []
     for name, rows in judged.items():
-        save_table(spark, rows.where("reason IS NOT NULL"), f"{database}.{name}_set_aside")
+        versions.append(store_version(spark, rows.where("reason IS NOT NULL"), f"{database}.{name}_set_aside"))
         if published:
-            accepted = rows.where("reason IS NULL").drop("reason")
-            if name == "fct_streams":
-                write_partitioned_fact(accepted, f"{database}.{name}")
-            else:
-                save_table(spark, accepted, f"{database}.{name}")
+            accepted, table = rows.where("reason IS NULL").drop("reason"), f"{database}.{name}"
+            versions.append(store_fact(accepted, table) if name == "fct_streams" else store_version(spark, accepted, table))
         counts.append(
             rows.agg(F.count(F.lit(1)).alias("source_rows"), F.count("reason").alias("set_aside_rows")).select(
                 F.lit(name).alias("table_name"),
@@ -89,6 +86,7 @@ def publish_model(
                 F.lit(published).alias("published"),
             )
         )
+    switch_to(spark, versions)
     return reduce(DataFrame.union, counts)
 
 

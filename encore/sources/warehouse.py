@@ -1,18 +1,24 @@
 """The star schema in the session catalog: namespaces, typed tables and the
 date-partitioned event fact.
 
-Tables are replaced whole (static overwrite), so a rerun after a stop gives
-the same tables.  Row counts are read back from storage.
+Every rebuild of a table writes a folder of its own, and the catalog is pointed
+to it at the end.  So a rebuild that stops leaves the old table, frames that
+were read before stay readable, and several tables can change together.  Row
+counts are read back from storage.
 """
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.tables import EVENT_COLUMNS, REQUIRED_EVENT_COLUMNS
 
@@ -70,26 +76,17 @@ def table_location(spark: SparkSession, table: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database}.db/{name}"
 
 
-def register_existing(spark: SparkSession, table: str) -> bool:
-    """Make `table` known to the catalog, adopting data an earlier session left.
-
-    A session catalog that forgets tables between sessions still leaves their
-    files in the warehouse; adopting them keeps partitions written before and
-    avoids re-creating a table over an existing folder.  False when there is
-    no such table and no data at its location.
-    """
-    if spark.catalog.tableExists(table):
-        return True
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Run statements with a session setting changed, and put it back."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{table_location(spark, table)}'")
-    except AnalysisException:
-        return False
-    if spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = '# Partition Information'").count():
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    return True
+        yield
+    finally:
+        spark.conf.set(key, previous)
 
 
-@contextmanager
 def overwrite_mode(spark: SparkSession, mode: str):
     """Run a write with the session's partition overwrite mode set to `mode`.
 
@@ -97,38 +94,115 @@ def overwrite_mode(spark: SparkSession, mode: str):
     it as a writer option instead would be stored with the table and override
     every later write.
     """
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, mode)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
+    return session_setting(spark, "spark.sql.sources.partitionOverwriteMode", mode)
+
+
+@dataclass(frozen=True)
+class Version:
+    """Stored rows of a table: a folder that is written once and never changed by a rebuild."""
+
+    table: str
+    path: str
+    schema: T.StructType
+    partition_by: tuple[str, ...] = ()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path)
+
+
+VERSION_LOG_SCHEMA = "table_name string, path string, columns string, partition_by array<string>, saved_at bigint"
+
+
+def version_log(spark: SparkSession) -> str:
+    """Folder that records which version of each table became current, and when."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_encore_versions"
+
+
+def store_version(spark: SparkSession, frame: DataFrame, table: str, partition_by=()) -> Version:
+    """Write `frame` into a new folder of `table`; the table itself stays as it is."""
+    path = f"{table_location(spark, table)}/{uuid.uuid4().hex}"
+    writer = frame.write.partitionBy(*partition_by) if partition_by else frame.write
+    writer.parquet(path)
+    fields = sorted(frame.schema.fields, key=lambda f: f.name in partition_by)  # partition columns come last
+    return Version(table, path, T.StructType([T.StructField(f.name, f.dataType) for f in fields]), tuple(partition_by))
+
+
+def point_table(spark: SparkSession, version: Version) -> None:
+    """Make the catalog's table read the rows of `version`."""
+    table, columns = version.table, spark.catalog.listColumns(version.table) if spark.catalog.tableExists(version.table) else []
+    known = [(c.name, c.dataType, c.isPartition) for c in columns]
+    if known == [(f.name, f.dataType.simpleString(), f.name in version.partition_by) for f in version.schema]:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version.path}'")
+        return
+    spark.sql(f"DROP TABLE IF EXISTS {table}")  # forgets the entry; the files stay
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in version.schema)
+    partition = f" PARTITIONED BY ({', '.join(version.partition_by)})" if version.partition_by else ""
+    # the partitions are those in the folder, so a frame keeps to the folder it was read from
+    with session_setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+        spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet{partition} LOCATION '{version.path}'")
+
+
+def switch_to(spark: SparkSession, versions: list[Version]) -> None:
+    """Make all `versions` current together.
+
+    They are recorded in one write first: a session that starts later finds
+    all of them or none.  Frames read from earlier versions stay readable.
+    """
+    now = time.time_ns()
+    rows = [(v.table, v.path, v.schema.json(), list(v.partition_by), now) for v in versions]
+    spark.createDataFrame(rows, VERSION_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(version_log(spark))
+    for version in versions:
+        point_table(spark, version)
 
 
 def save_table(spark: SparkSession, frame: DataFrame, table: str, partition_by=()) -> None:
-    """Replace `table` with `frame` in full, stored at its warehouse location.
+    """Replace `table` with `frame` in full, once all of it is stored."""
+    switch_to(spark, [store_version(spark, frame, table, partition_by)])
+
+
+def table_versions(spark: SparkSession) -> DataFrame:
+    """Every version that ever was current: (table_name, path, saved_at, is_current).
+
+    Folders of versions that are not current can be deleted once nothing reads
+    them any more; this library never does so.
+    """
+    log = spark.read.schema(VERSION_LOG_SCHEMA).parquet(version_log(spark))
+    latest = Window.partitionBy("table_name")
+    return log.select(
+        "table_name",
+        "path",
+        F.timestamp_micros(F.floor(F.col("saved_at") / 1000)).alias("saved_at"),
+        (F.col("saved_at") == F.max("saved_at").over(latest)).alias("is_current"),
+    )
 
-    The table is written with an explicit location, so replacing it works the
-    same whether or not this session's catalog already knows it.
+
+def register_existing(spark: SparkSession, table: str) -> bool:
+    """Make `table` known to the catalog, adopting data an earlier session left.
+
+    A session catalog that forgets tables between sessions still leaves their
+    files in the warehouse; the latest recorded version is adopted.  False when
+    there is none.
     """
-    writer = frame.write.mode("overwrite").format("parquet").option("path", table_location(spark, table))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    with overwrite_mode(spark, "static"):
-        writer.saveAsTable(table)
+    if spark.catalog.tableExists(table):
+        return True
+    try:
+        log = spark.read.schema(VERSION_LOG_SCHEMA).parquet(version_log(spark))
+    except AnalysisException:  # nothing was ever stored
+        return False
+    last = log.where(F.col("table_name") == table).orderBy(F.desc("saved_at")).first()
+    if last:
+        schema = T.StructType.fromJson(json.loads(last.columns))
+        point_table(spark, Version(table, last.path, schema, tuple(last.partition_by)))
+    return last is not None
 
 
 def create_star_schema(spark: SparkSession, database: str = STAR_DATABASE) -> None:
     """Create the namespace and the four empty tables when they are absent."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, ddl in STAR_TABLES.items():
-        table = f"{database}.{name}"
-        partition = " PARTITIONED BY (listen_date)" if name == "fct_streams" else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet{partition} "
-            f"LOCATION '{table_location(spark, table)}'"
-        )
+        if not register_existing(spark, f"{database}.{name}"):
+            partition = ["listen_date"] if name == "fct_streams" else []
+            save_table(spark, spark.createDataFrame([], ddl), f"{database}.{name}", partition)
 
 
 def ordered_by_day(events: DataFrame) -> DataFrame:
@@ -148,12 +222,17 @@ def ordered_by_day(events: DataFrame) -> DataFrame:
     )
 
 
+def store_fact(events: DataFrame, table: str) -> Version:
+    """Write `events` into a new version of `table`, partitioned by listen_date."""
+    return store_version(events.sparkSession, ordered_by_day(events), table, ["listen_date"])
+
+
 def write_partitioned_fact(events: DataFrame, table: str) -> None:
     """Replace `table` with `events`, partitioned by listen_date.
 
     A full replace: dates absent from the new input disappear.
     """
-    save_table(events.sparkSession, ordered_by_day(events), table, ["listen_date"])
+    switch_to(events.sparkSession, [store_fact(events, table)])
 
 
 def read_fact(spark: SparkSession, table: str, columns=None) -> DataFrame:
@@ -191,7 +270,7 @@ def load_star_schema(
     calendar: DataFrame,
     database: str = STAR_DATABASE,
 ) -> DataFrame:
-    """Replace the three dimensions, then the fact, with typed copies.
+    """Replace the three dimensions and the fact, all together, with typed copies.
 
     A row without a value in a required column goes to the table's reject
     table, `<table>_rejects`, with all its values and a reason; so loaded and
@@ -200,16 +279,15 @@ def load_star_schema(
     from storage.
     """
     sources = {"dim_track": tracks, "dim_platform": platforms, "dim_time": calendar, "fct_streams": listens}
-    create_star_schema(spark, database)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    versions = []
     for name, source in sources.items():
         typed = source.selectExpr(*[f"CAST({c} AS {t})" for c, t in _columns(name)])
         judged = typed.withColumn("reason", null_reason(REQUIRED_COLUMNS[name]))
-        save_table(spark, judged.where("reason IS NOT NULL"), f"{database}.{name}_rejects")
-        accepted = judged.where("reason IS NULL").drop("reason")
-        if name == "fct_streams":
-            write_partitioned_fact(accepted, f"{database}.{name}")
-        else:
-            save_table(spark, accepted, f"{database}.{name}")
+        versions.append(store_version(spark, judged.where("reason IS NOT NULL"), f"{database}.{name}_rejects"))
+        accepted, table = judged.where("reason IS NULL").drop("reason"), f"{database}.{name}"
+        versions.append(store_fact(accepted, table) if name == "fct_streams" else store_version(spark, accepted, table))
+    switch_to(spark, versions)
     loaded = table_counts(spark, [(n, f"{database}.{n}") for n in sources])
     rejected = table_counts(spark, [(n, f"{database}.{n}_rejects") for n in sources])
     return loaded.join(rejected.withColumnRenamed("row_count", "rejected_count"), "table_name")

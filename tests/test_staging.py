@@ -98,8 +98,8 @@ def test_enrichment_splits_hot_tracks_when_the_catalog_is_large(spark, mid_dir):
     tracks = spark.read.parquet(os.path.join(mid_dir, "tracks.parquet"))
     staged = stage_listens(listens)
     broadcast = enrich_listens(staged, tracks)
-    # a 20-row bound forbids broadcasting the whole catalog, forcing the hot-key split
+    # a 20-row bound forbids broadcasting the catalog, so events of hot tracks are dealt by track and salt
     split = enrich_listens(staged, tracks, max_broadcast_rows=20)
     plan = split._jdf.queryExecution().executedPlan().toString()
-    assert "Union" in plan
+    assert "_salt" in plan
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, broadcast.collect()), key=str)

@@ -178,3 +178,34 @@ def test_inferred_csv_read_names_and_types_from_the_header(spark):
     assert frame.columns == ["user_id", "listen_date", "is_skipped", "stream_source"]
     assert types["user_id"] == "int" and types["listen_date"] == "date" and types["is_skipped"] == "boolean"
     assert frame.count() == 2
+
+
+def test_frames_outlive_rebuilds_and_a_stopped_rebuild_changes_nothing(spark):
+    from encore.sources.warehouse import register_existing, save_table, store_version, table_versions
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS version_test")
+    days = "day date, n int"
+    save_table(spark, spark.createDataFrame([(dt.date(2024, 1, 1), 1), (None, 2)], days), "version_test.t", ["day"])
+    before = spark.table("version_test.t")
+    save_table(spark, spark.createDataFrame([(dt.date(2024, 1, 2), 3)], days), "version_test.t", ["day"])
+    store_version(spark, spark.createDataFrame([], days), "version_test.t", ["day"])  # never made current
+    assert {(r.n, r.day) for r in before.collect()} == {(1, dt.date(2024, 1, 1)), (2, None)}
+    assert [r.n for r in spark.table("version_test.t").collect()] == [3]
+    # a catalog that forgot the table finds its latest version again
+    spark.sql("DROP TABLE version_test.t")
+    assert register_existing(spark, "version_test.t") and not register_existing(spark, "version_test.other")
+    assert [r.n for r in spark.table("version_test.t").collect()] == [3]
+    # a table can change its columns
+    save_table(spark, spark.createDataFrame([], "other string"), "version_test.t")
+    assert spark.table("version_test.t").columns == ["other"] and spark.table("version_test.t").count() == 0
+    versions = table_versions(spark).where("table_name = 'version_test.t'")
+    assert versions.count() == 3 and versions.where("is_current").count() == 1
+
+
+def test_models_can_be_rebuilt_while_their_report_is_read(spark, small_dir):
+    from encore.plans.models import build_models, model_tests
+
+    report = build_models(spark, small_dir)
+    first = sorted(map(tuple, report.collect()))
+    model_tests(spark, small_dir)
+    assert sorted(map(tuple, report.collect())) == first and len(first) == 4
