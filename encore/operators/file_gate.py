@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.joins import join_dimension
@@ -46,15 +46,30 @@ def events_by_header(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def own_key(key: str, owner: str) -> Column:
+    """A key that is only equal within one owner, such as the tracks of one file; NULL stays NULL."""
+    return F.concat(F.col(key).cast("string"), F.lit("\n"), F.col(owner))
+
+
 def gate_files(drops: DataFrame, tracks: DataFrame, platforms: DataFrame) -> DataFrame:
+    """`gate_headed_files` for files given by their lines."""
+    return gate_headed_files(*headed_lines(drops), tracks, platforms)
+
+
+def gate_headed_files(files: DataFrame, lines: DataFrame, tracks: DataFrame, platforms: DataFrame) -> DataFrame:
     """(file_name, check_name, violations, passed, admitted): every gate check of every file.
 
     A file without all event columns has one row, `columns_present`.  Values
-    of a wrong type aren't missing, but fail the checks that read them.
+    of a wrong type aren't missing, but fail the checks that read them.  Tracks
+    and platforms with a column file_name count for the events of that file alone.
     """
-    files, lines = headed_lines(drops)
     checks = row_level_checks(lambda c: F.array_contains("missing", c))
-    totals = gate_totals(events_by_header(files, lines), tracks, platforms, ["file_name"], checks)
+    events = events_by_header(files, lines)
+    if "file_name" in tracks.columns:
+        events, tracks = (x.withColumn("track_id", own_key("track_id", "file_name")) for x in (events, tracks))
+    if "file_name" in platforms.columns:
+        events, platforms = (x.withColumn("platform_id", own_key("platform_id", "file_name")) for x in (events, platforms))
+    totals = gate_totals(events, tracks, platforms, ["file_name"], checks)
     named = F.coalesce(F.size(F.array_intersect("header", F.array(*map(F.lit, EVENT_COLUMNS)))), F.lit(0))
     absent = files.select("file_name", F.greatest(len(EVENT_COLUMNS) - named, F.lit(0)).cast("bigint").alias("absent"))
     # files without events have no totals and count as zero

@@ -128,3 +128,30 @@ def peak_hours(staged: DataFrame, k: int = 3) -> DataFrame:
         ),
     )
     return ranked.where(F.col("rank") <= k).select("rank", "listen_hour", "streams").orderBy("rank")
+
+
+def daily_breakout_alerts(staged: DataFrame, min_streams: int = 100, times_usual: float = 3.0) -> DataFrame:
+    """Days on which a track's last seven days reach `times_usual` its usual week.
+
+    The usual week is a quarter of the 28 days before those seven.  Only days
+    whose 28 days lie within the data can alert.  Events are counted per track
+    and day first, so a hot track has one row per day to order.
+    """
+    daily = (
+        staged.where("track_id IS NOT NULL AND listen_date IS NOT NULL")
+        .groupBy("track_id", "listen_date")
+        .agg(F.count(F.lit(1)).alias("streams"))
+    )
+    by_day = Window.partitionBy("track_id").orderBy(F.unix_date("listen_date"))
+    earliest = daily.agg(F.min("listen_date")).scalar()
+    return (
+        daily.select(
+            "track_id",
+            F.col("listen_date").alias("alert_date"),
+            F.sum("streams").over(by_day.rangeBetween(-6, 0)).alias("recent_streams"),
+            (F.coalesce(F.sum("streams").over(by_day.rangeBetween(-34, -7)), F.lit(0)) / 4).alias("usual_streams"),
+        )
+        .where((F.col("recent_streams") >= min_streams) & (F.col("recent_streams") >= times_usual * F.col("usual_streams")))
+        .where(F.col("alert_date") >= F.date_add(earliest, 34))
+        .withColumn("spike_ratio", F.try_divide(F.col("recent_streams").cast("double"), F.col("usual_streams")))
+    )

@@ -145,7 +145,7 @@ def skip_drivers(spark: SparkSession, enriched_with_genre: DataFrame) -> DataFra
 
 CHURN_FACTORS = [
     "month", "volume_band", "days_band", "skip_band", "liked", "premium", "tenure_band", "signup_band", "country",
-]
+]
 
 
 def last_full_month(staged: DataFrame):

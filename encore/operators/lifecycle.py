@@ -264,3 +264,33 @@ def revenue_bridge(staged_with_revenue: DataFrame) -> DataFrame:
     amounts = [c for c in parts.columns if c not in ("month_start", "active")]
     months = parts.groupBy("month_start").agg(F.max("active").alias("active"), *[F.sum(c).alias(c) for c in amounts])
     return months.where("active").select("month_start", *amounts)
+
+
+def plan_history(staged_with_revenue: DataFrame) -> DataFrame:
+    """Each listener's successive premium and free periods, from the plan seen on the days with events.
+
+    A day is Premium if any of its events is a subscriber's.  A period lasts
+    until the day before the next one; the last has no end.  Events are
+    counted per day first, so a listener has at most one row per day to order.
+    """
+    known = staged_with_revenue.where("user_id IS NOT NULL AND listen_date IS NOT NULL AND is_subscriber IS NOT NULL")
+    days = known.groupBy("user_id", "listen_date").agg(
+        F.max("is_subscriber").alias("premium"),
+        F.count(F.lit(1)).alias("streams"),
+        F.sum("revenue_cents").alias("revenue_cents"),
+    )
+    in_order = Window.partitionBy("user_id").orderBy("listen_date")
+    changes = (~F.lag("premium").over(in_order).eqNullSafe(F.col("premium"))).cast("int")
+    periods = (
+        days.withColumn("changes", changes)
+        .withColumn("period", F.sum("changes").over(in_order))
+        .groupBy("user_id", "period")
+        .agg(
+            F.min("listen_date").alias("valid_from"),
+            F.when(F.first("premium"), "Premium").otherwise("Free").alias("plan"),
+            F.sum("streams").alias("streams"),
+            F.coalesce(F.sum("revenue_cents"), F.lit(0)).cast("bigint").alias("revenue_cents"),
+        )
+    )
+    next_start = F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("valid_from"))
+    return periods.select("user_id", "valid_from", F.date_sub(next_start, 1).alias("valid_to"), "plan", "streams", "revenue_cents")

@@ -91,3 +91,24 @@ def session_exits_by_source(plays: DataFrame) -> DataFrame:
     )
     both = counted.union(exits).groupBy(*group).agg(F.sum("plays").alias("plays"), F.sum("exits").alias("exits"))
     return both.withColumn("exit_rate_pct", 100.0 * F.col("exits") / F.col("plays"))
+
+
+def discovery_payoff(plays: DataFrame, since: str = "2024-01-01") -> DataFrame:
+    """Per source, how many tracks new to a listener they later play again without skipping.
+
+    Plays before `since` come from devices whose clock was never set.  A copy
+    of a play is neither earlier nor later than the play, so copies need no
+    removal: only the first play and the last unskipped one matter.
+    """
+    known = plays.where("user_id IS NOT NULL AND track_id IS NOT NULL").where(F.col("started_at") >= F.lit(since).cast("timestamp_ntz"))
+    order = ["started_at", "play_id"]
+    pairs = known.groupBy("user_id", "track_id").agg(
+        F.min(F.struct(*order, "stream_source")).alias("first"),
+        F.max(F.when(~F.col("is_skipped"), F.struct(*order))).alias("liked"),
+    )
+    later = F.col("liked") > F.struct("first.started_at", "first.play_id")
+    return (
+        pairs.groupBy(F.col("first.stream_source").alias("stream_source"))
+        .agg(F.count(F.lit(1)).alias("discoveries"), F.count_if(later).alias("kept"))
+        .withColumn("kept_rate_pct", 100.0 * F.col("kept") / F.col("discoveries"))
+    )

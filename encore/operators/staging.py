@@ -88,17 +88,13 @@ def enrich_listens(
     )
 
 
-def build_calendar(spark: SparkSession, year: int) -> DataFrame:
-    """One row per day of `year`: time_key, year, month, day_of_week, is_weekend.
+def calendar_of(years: DataFrame) -> DataFrame:
+    """One row per day of every year in `years` (year): time_key, year, month, day_of_week, is_weekend.
 
     Day names are full English names; Saturday and Sunday are the weekend.
     """
-    days = spark.range(1).select(
-        F.explode(
-            F.sequence(F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(31)))
-        ).alias("time_key")
-    )
-    return days.select(
+    january, december = (F.make_date("year", F.lit(month), F.lit(day)) for month, day in ((1, 1), (12, 31)))
+    return years.select(F.explode(F.sequence(january, december)).alias("time_key")).select(
         "time_key",
         F.year("time_key").cast("bigint").alias("year"),
         F.month("time_key").cast("bigint").alias("month"),
@@ -107,4 +103,14 @@ def build_calendar(spark: SparkSession, year: int) -> DataFrame:
     )
 
 
-__all__ = ["stage_listens", "stage_tracks", "enrich_listens", "build_calendar", "TRACK_COLUMNS"]
+def build_calendar(spark: SparkSession, year: int) -> DataFrame:
+    """The calendar of one year."""
+    return calendar_of(spark.range(1).select(F.lit(year).alias("year")))
+
+
+def event_calendar(events: DataFrame) -> DataFrame:
+    """The calendar of every year that has an event, so that joins on the date lose none."""
+    return calendar_of(events.where("listen_date IS NOT NULL").select(F.year("listen_date").alias("year")).distinct())
+
+
+__all__ = ["stage_listens", "stage_tracks", "enrich_listens", "build_calendar", "event_calendar", "TRACK_COLUMNS"]

@@ -9,6 +9,7 @@ from encore.operators.joins import checked_broadcast
 from encore.sources import drops as d
 from encore.sources.landing import land_listen_drops
 from encore.sources.publishing import RAW_DATABASE, append_delivered_events as append
+from encore.sources.star_folders import load_star_folders as load_folders, require_loaded
 from encore.sources.warehouse import save_table
 from encore.tables import Star
 
@@ -46,3 +47,15 @@ def gate_delivered_files(spark: SparkSession, folder: str, database: str = RAW_D
     events = events_by_header(*headed_lines(star.listen_drops)).drop("missing")
     save_table(spark, events.join(admitted, "file_name", "left_semi"), f"{database}.admitted_events")
     return report
+
+
+def load_star_folders(spark: SparkSession, folder: str, fact_file: str | None = None) -> DataFrame:
+    """Gate, load and build every delivered star export; report each folder's stages."""
+    return load_folders(spark, Star(spark, folder).star_files, fact_file)
+
+
+def nightly_exports(spark: SparkSession, folder: str, fact_file: str | None = None) -> DataFrame:
+    """`load_star_folders` for schedulers: raises an error if any folder fails."""
+    report = load_star_folders(spark, folder, fact_file)
+    require_loaded(report)
+    return report

@@ -37,3 +37,8 @@ def breakout_vs_median(spark: SparkSession, folder: str) -> DataFrame:
 def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The three busiest hours of the day."""
     return f.peak_hours(stage_listens(Star(spark, folder).listens), 3)
+
+
+def daily_breakout_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracks and days whose last seven days reach three times the usual week."""
+    return f.daily_breakout_alerts(stage_listens(Star(spark, folder).listens))

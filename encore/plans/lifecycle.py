@@ -44,3 +44,8 @@ def conversion_by_source(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue change by new, returned, staying and lost listeners."""
     return lc.revenue_bridge(stage_listens(Star(spark, folder).listens, keep_revenue=True))
+
+
+def plan_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's premium and free periods."""
+    return lc.plan_history(stage_listens(Star(spark, folder).listens, keep_revenue=True))

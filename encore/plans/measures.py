@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import measures as m
 from encore.operators.joins import join_dimension
+from encore.operators.segments import skip_segments as find_segments
 from encore.operators.staging import stage_listens
 from encore.tables import Star
 
@@ -67,14 +68,22 @@ def streams_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return m.streams_by_country(stage_listens(star.listens), star.listeners)
 
 
-def key_influencers(spark: SparkSession, folder: str) -> DataFrame:
-    """Factor levels ranked by their lift on the skip rate."""
-    star = Star(spark, folder)
+def factor_counts(star: Star) -> DataFrame:
+    """Events counted in `n` per track and influence factors, skipped or not."""
     # the catalog joins one row per track and factor values, not one per event
     keys = ["track_id", "is_skipped", *[f for f in m.INFLUENCE_FACTORS if f != "main_genre"]]
     counted = stage_listens(star.listens).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    with_genre = join_dimension(counted, star.tracks.select("track_id", "main_genre"), "track_id", "left")
-    return m.key_influencers(with_genre, weight="n")
+    return join_dimension(counted, star.tracks.select("track_id", "main_genre"), "track_id", "left")
+
+
+def key_influencers(spark: SparkSession, folder: str) -> DataFrame:
+    """Factor levels ranked by their lift on the skip rate."""
+    return m.key_influencers(factor_counts(Star(spark, folder)), weight="n")
+
+
+def skip_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of factor levels that are skipped more than any of their parts explains."""
+    return find_segments(factor_counts(Star(spark, folder)))
 
 
 def decomposition_tree(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,3 +78,10 @@ def validate_raw_listens(spark: SparkSession, folder: str) -> DataFrame:
     """Report of every gate check over the raw event table."""
     star = Star(spark, folder)
     return qc.raw_listens_gate(spark, star.listens, star.tracks, star.platforms)
+
+
+def require_valid_listens(spark: SparkSession, folder: str) -> DataFrame:
+    """`validate_raw_listens` for schedulers: raises an error that names the failed checks."""
+    report = validate_raw_listens(spark, folder)
+    qc.enforce_gate(report)
+    return report

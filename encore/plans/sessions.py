@@ -29,3 +29,8 @@ def recommendation_hits(spark: SparkSession, folder: str, split: str = "2024-12-
     """Recommended tracks that listeners played from `split` on, beside those of most-played lists."""
     star = Star(spark, folder)
     return count_hits(star.plays, star.tracks, split)
+
+
+def discovery_payoff(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tracks new to a listener they keep playing, per source."""
+    return s.discovery_payoff(Star(spark, folder).plays)

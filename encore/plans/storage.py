@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import charts as c
+from encore.operators.reach import reach_bitmaps, reach_report, slicer_measures
+from encore.operators.staging import event_calendar, stage_listens
 from encore.sources.csv_export import export_csv
 from encore.plans.models import build_models_from
 from encore.sources.publishing import REPORT_DATABASE, publish_model, require_published
@@ -86,3 +88,27 @@ def nightly_report(spark: SparkSession, folder: str) -> DataFrame:
     outcome = publish_report_model(spark, folder)
     require_published(outcome)
     return outcome
+
+
+def build_calendar(spark: SparkSession, folder: str, database: str = STAR_DATABASE) -> DataFrame:
+    """Replace the star's calendar by one that covers every year with events; return its days."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    save_table(spark, event_calendar(Star(spark, folder).listens), f"{database}.dim_time")
+    return spark.table(f"{database}.dim_time")
+
+
+def report_slicer_measures(spark: SparkSession, folder: str, database: str = REPORT_DATABASE) -> DataFrame:
+    """Store the measures under every setting of the report's slicers as one table and return it."""
+    star = Star(spark, folder)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    measures = slicer_measures(stage_listens(star.listens, keep_revenue=True), star.listeners, star.tracks)
+    save_table(spark, measures, f"{database}.slicer_measures")
+    return spark.table(f"{database}.slicer_measures")
+
+
+def active_users_by_grain(spark: SparkSession, folder: str, database: str = REPORT_DATABASE) -> DataFrame:
+    """Store each day's users per platform as bitmaps; read active users of every grain from them."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    bitmaps = reach_bitmaps(stage_listens(Star(spark, folder).listens, keep_revenue=True))
+    save_table(spark, bitmaps, f"{database}.user_bitmaps")
+    return reach_report(spark.table(f"{database}.user_bitmaps"))

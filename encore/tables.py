@@ -82,3 +82,7 @@ class Star:
     @property
     def plays(self) -> DataFrame:
         return self.table("plays")
+
+    @property
+    def star_files(self) -> DataFrame:
+        return self.table("star_files")
