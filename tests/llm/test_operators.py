@@ -38,7 +38,7 @@ def odd(spark):
         (8, prose(3, 30_000)), (9, "x" * 200_000), (4, prose(2, 40)), (None, prose(4, 50)), (None, None),
         (10, "Shared line.\n" + prose(5, 30) + "\n shared LINE.\t"), (11, "shared line.\nown"), (12, "one two"),
         (13, "Ünï çödé ß\n\n\x0b" + prose(6, 12)),
-    ]
+    ]
     return spark.createDataFrame([(i, t, "kept?") for i, t in rows], SCHEMA)
 
 

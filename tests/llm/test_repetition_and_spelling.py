@@ -108,7 +108,7 @@ def test_word_counts(spark):
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n int")
     assert {tuple(r) for r in spelling_variants.count_words(docs, 5, 1).collect()} == {
         ("straße", 3), ("Äpfel", 1), ("äpfel", 1), ("apfelsine", 2), ("x" * 100_000, 1),
-    }
+    }
     assert {r.word for r in spelling_variants.count_words(docs, 6, 2).collect()} == {"straße", "apfelsine"}
     none = spelling_variants.count_words(docs.limit(0))
     assert spelling_variants.spelling_variants(none).count() == 0
@@ -129,7 +129,7 @@ def test_likeness_follows_shared_text(spark):
     near = prints.select(
         fingerprints.likeness(F.col("one"), F.col("one")), fingerprints.likeness(F.col("one"), F.col("half")),
         fingerprints.likeness(F.col("one"), F.col("other")),
-    ).collect()
+    ).collect()
     assert all(same == 1 and half > 0.25 > other for same, half, other in near)
     assert 0.4 < np.mean([half for _, half, _ in near]) < 0.6
 
