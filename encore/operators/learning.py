@@ -47,13 +47,12 @@ def weighted_rows(frame: DataFrame, factors, label: str) -> DataFrame:
     """Distinct (levels, label) combinations with their row count as `weight`.
 
     Their number is bounded by the product of the factor level counts, not by
-    the events.  They are counted in parallel; only the finished rows move into
-    one cached partition, so that each optimiser iteration is one small task.
+    the events.  They stay in the partitions in which they were counted, which
+    adaptive execution merges while they are small.
     """
     return (
         frame.groupBy(*[f"_lvl_{f}" for f in factors], F.col(label).cast("double").alias("label"))
         .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-        .repartition(1)
         .cache()
     )
 
