@@ -5,6 +5,7 @@ whole table of the folder and returns one row per document, page or finding.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return pack_documents(read_table(spark, folder, "documents"), tokenizer).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
@@ -98,10 +99,10 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by linked pseudonyms.
 
-    The key comes from PSEUDONYM_KEY; without it the pseudonyms only hide values
-    from readers who don't know this code.
+    The key comes from PSEUDONYM_KEY.  Without it a new one is drawn, so that
+    pseudonyms are linked within this result only.
     """
-    key = os.environ.get("PSEUDONYM_KEY", "encore")
+    key = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
     return pseudonymise(read_table(spark, folder, "documents"), key).select("doc_id", "text", "n_replaced")
 
 

@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from functools import lru_cache
 from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ SEQUENCE_LENGTH = 2048
 BODY_UNIT = 64
 END_OF_DOCUMENT = 1
 
-PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, _part bigint, _rank bigint"
+PIECES = "start bigint, length bigint, ids binary, ids_crc32 bigint, doc_tokens bigint, _part bigint, _rank bigint"
 
 
 class WordIds(dict):
@@ -48,6 +49,7 @@ class WordIds(dict):
     """
 
     runs = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
+    separators = "\x1c\x1d\x1e\x1f"  # white space to Python, but part of a word to the tokenizer
 
     def __init__(self, path: str, limit: int = 600_000):
         from tokenizers import Tokenizer
@@ -71,6 +73,8 @@ class WordIds(dict):
     def of_text(self, text: str) -> bytes:
         if len(self) > self.limit:
             self.clear()
+        if any(c in text for c in self.separators):
+            return b"".join(map(self.encode, re.findall(rf"(?:\S|[{self.separators}])+", text)))
         return b"".join(map(self.__getitem__, text.split()))
 
 
@@ -107,14 +111,15 @@ def tokenize_and_cut(documents: DataFrame, tokenizer_path: str, capacity: int =
                     lengths = cut_points(len(ids) // 4, capacity)
                     for length, end in zip(lengths, accumulate(lengths)):
                         start = end - length
-                        rows.append((doc_id, start, length, ids[4 * start : 4 * end], len(ids) // 4, part, seen[length]))
+                        piece = ids[4 * start : 4 * end]
+                        rows.append((doc_id, start, length, piece, crc32(piece), len(ids) // 4, part, seen[length]))
                         seen[length] += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), [batch["doc_id"].type, *kinds])],
-                    ["doc_id", "start", "length", "ids", "doc_tokens", "_part", "_rank"],
+                    ["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens", "_part", "_rank"],
                 )
 
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
     return documents.select("doc_id", text_or_empty().alias("text")).mapInArrow(pieces, f"doc_id {id_type}, {PIECES}")
 
 
@@ -236,7 +241,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
         "_place", place("length", F.col("_rank") + F.col("_before"))
     )
     return placed.select(
-        "doc_id", "start", "length", "doc_tokens", "_place.sequence_id", "_place.offset", "ids"
+        "doc_id", "start", "length", "doc_tokens", "_place.sequence_id", "_place.offset", "ids", "ids_crc32"
     )
 
 
@@ -244,8 +249,9 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = SE
     """Cut and pack all documents into sequences of at most `capacity` tokens.
 
     Returns one row per piece: doc_id, start (tokens of the document before
-    it), length, doc_tokens, sequence_id, offset (its place in the sequence)
-    and ids (little-endian unsigned 32-bit).  Every document ends with token 1,
+    it), length, doc_tokens, sequence_id, offset (its place in the sequence),
+    ids (little-endian unsigned 32-bit) and ids_crc32, their checksum, which
+    tells whether pieces are equal without reading them.  Every document ends with token 1,
     so an empty or null text is one token long.  Concatenating the pieces of a
     sequence by offset gives its tokens; only its end may need padding.
 

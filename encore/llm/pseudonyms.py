@@ -24,49 +24,52 @@ PATTERNS = {
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?![\d.]*\d)",
     "date": r"(?<!\d)(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
-    "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)",
+    # with a country code and at least eight digits, or in national groups
+    "phone": r"\+(?=(?:[ .()-]{0,3}\d){8})\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    r"|(?<!\d)(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)",
 }
 ANY = "|".join(PATTERNS.values())
 ROUNDS = 8
 DAYS = 146_097  # of 400 years, after which the calendar repeats; 189 * 773
 
 
-def keyed_number(value: Column, label: str, key: str, below: int) -> Column:
+def keyed_number(value: Column, label: Column, key: str, below: Column) -> Column:
     """A pseudo-random number under `below` that depends on value, label and key."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(label), value.cast("string")), 256)
-    return F.pmod(F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint"), F.lit(below))
+    digest = F.sha2(F.concat_ws("|", F.lit(key), label, value.cast("string")), 256)
+    return F.pmod(F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint"), below)
 
 
-def permute(high: Column, low: Column, sizes: tuple[int, int], label: str, key: str) -> tuple[Column, Column]:
-    """Feistel network over pairs (high < sizes[0], low < sizes[1]): a permutation of them.
+def permute(high: Column, low: Column, sizes: tuple[Column, Column], label: Column, key: str) -> Column:
+    """Feistel network over pairs (a = high < sizes[0], b = low < sizes[1]): a permutation of them.
 
-    Each round shifts one half by a keyed function of the other.
+    Each round shifts one half by a keyed function of the other.  The result
+    is a struct with the fields a and b.
     """
 
     def step(pair: Column, i: int) -> Column:
         a, b = pair["a"], pair["b"]
+        turn = F.concat(label, F.lit(str(i)))
         if i % 2:
-            b = F.pmod(b + keyed_number(a, f"{label}{i}", key, sizes[1]), F.lit(sizes[1]))
+            b = F.pmod(b + keyed_number(a, turn, key, pair["n"]), pair["n"])
         else:
-            a = F.pmod(a + keyed_number(b, f"{label}{i}", key, sizes[0]), F.lit(sizes[0]))
-        return F.struct(a.alias("a"), b.alias("b"))
+            a = F.pmod(a + keyed_number(b, turn, key, pair["m"]), pair["m"])
+        return F.struct(a.alias("a"), b.alias("b"), pair["m"].alias("m"), pair["n"].alias("n"))
 
     def rounds(pair: Column, i: int = 0) -> Column:
         return pair if i == ROUNDS else let(step(pair, i), lambda p: rounds(p, i + 1))
 
-    pair = rounds(F.struct(high.cast("bigint").alias("a"), low.cast("bigint").alias("b")))
-    return pair["a"], pair["b"]
+    named = {"a": high, "b": low, "m": sizes[0], "n": sizes[1]}
+    return rounds(F.struct(*[c.cast("bigint").alias(name) for name, c in named.items()]))
 
 
-def permute_digits(digits: Column, lengths: range, key: str) -> Column:
-    """Digit strings permuted among those of their length."""
-    out = digits
-    for n in lengths:
-        half = n // 2
-        a, b = permute(F.substring(digits, 1, half), F.substring(digits, half + 1, n - half), (10**half, 10 ** (n - half)), f"d{n}", key)
-        joined = F.concat(F.lpad(a.cast("string"), half, "0"), F.lpad(b.cast("string"), n - half, "0"))
-        out = F.when(F.length(digits) == n, joined).otherwise(out)
-    return out
+def permute_digits(digits: Column, key: str) -> Column:
+    """Digit strings of any length up to 36, permuted among those of their length."""
+    n = F.length(digits)
+    half = F.floor(n / 2).cast("int")
+    sizes = tuple(F.rpad(F.lit("1"), width + 1, F.lit("0")).cast("bigint") for width in (half, n - half))
+    parts = F.substring(digits, F.lit(1), half), F.substring(digits, half + 1, n - half)
+    whole = lambda p: F.concat(F.lpad(p["a"].cast("string"), half, F.lit("0")), F.lpad(p["b"].cast("string"), n - half, F.lit("0")))
+    return let(permute(*[F.coalesce(x.try_cast("bigint"), F.lit(0)) for x in parts], sizes, F.concat(F.lit("d"), n.cast("string"), F.lit("r")), key), whole)
 
 
 def refill(shape: Column, digits: Column) -> Column:
@@ -112,28 +115,28 @@ def same_kinds(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one matched value."""
+    """The pseudonym of one matched value; NULL for dates and card numbers that aren't valid, as they stay."""
 
     def is_a(kind: str) -> Column:
         return F.rlike(value, F.lit(f"^(?:{PATTERNS[kind]})$"))
 
     octet = lambda i: F.get(F.split(value, r"\."), F.lit(i)).cast("bigint")
-    high, low = permute(octet(0) * 256 + octet(1), octet(2) * 256 + octet(3), (65536, 65536), "ip", key)
-    address = F.concat_ws(".", *[x.cast("string") for h in (high, low) for x in (F.floor(h / 256), h % 256)])
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1800-01-01").cast("date"))
-    a, b = permute(F.floor(day / 773), day % 773, (189, 773), "date", key)
-    date = F.date_format(F.date_add(F.lit("1800-01-01").cast("date"), (a * 773 + b).cast("int")), "yyyy-MM-dd")
+    halves = permute(octet(0) * 256 + octet(1), octet(2) * 256 + octet(3), (F.lit(65536), F.lit(65536)), F.lit("ip"), key)
+    address = let(halves, lambda p: F.concat_ws(".", *[x.cast("string") for h in ("a", "b") for x in (F.floor(p[h] / 256), p[h] % 256)]))
+    first_day = F.lit("1800-01-01").cast("date")
+    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), first_day)
+    moved = permute(F.floor(day / 773), day % 773, (F.lit(189), F.lit(773)), F.lit("date"), key)
+    date = let(moved, lambda p: F.date_format(F.date_add(first_day, (p["a"] * 773 + p["b"]).cast("int")), "yyyy-MM-dd"))
     digits = F.regexp_replace(value, r"\D", "")
-    body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    card = F.when(luhn_valid(digits), with_check_digit(permute_digits(body, range(12, 19), key))).otherwise(
-        permute_digits(digits, range(13, 20), key)
-    )
+    # the first digit, the kind of issuer, stays; the last one is the check digit
+    inner = permute_digits(F.substring(digits, F.lit(2), F.length(digits) - 2), key)
+    card = with_check_digit(F.concat(F.substring(digits, 1, 1), inner))
     return (
         F.when(is_a("email") | is_a("secret"), same_kinds(value, key))
         .when(is_a("ip"), address)
-        .when(is_a("date"), F.coalesce(date, value))
-        .when(is_a("card"), refill(value, card))
-        .otherwise(refill(value, permute_digits(digits, range(10, 14), key)))
+        .when(is_a("date"), F.when(day.isNotNull(), date))
+        .when(is_a("card"), F.when(F.rlike(digits, F.lit("^[2-6]")) & luhn_valid(digits), refill(value, card)))
+        .otherwise(refill(value, permute_digits(digits, key)))
     )
 
 
@@ -145,12 +148,13 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """
     text = text_or_empty()
     found = documents.withColumn("_found", F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1)))
-    names = F.transform("_found", lambda v: pseudonym(v, key))
-    # the text between the values and the pseudonyms, in turn
-    mixed = F.zip_with(F.split(text, ANY, -1), names, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    return found.withColumns(
+    named = found.withColumn("_names", F.transform("_found", lambda v: pseudonym(v, key)))
+    # the text between the values and the values or their pseudonyms, in turn
+    values = F.zip_with("_found", "_names", lambda v, name: F.coalesce(name, v))
+    mixed = F.zip_with(F.split(text, ANY, -1), values, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    return named.withColumns(
         {
             "text": F.when(F.size("_found") == 0, text).otherwise(F.array_join(mixed, "")),
-            "n_replaced": F.size("_found").cast("bigint"),
+            "n_replaced": F.size(F.array_compact("_names")).cast("bigint"),
         }
     ).select(*[c for c in documents.columns if c != "n_replaced"], "n_replaced")

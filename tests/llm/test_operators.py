@@ -260,6 +260,35 @@ def test_pseudonyms_keep_format_and_links(spark, odd):
     assert pseudonymise(odd, "k").count() == odd.count()
 
 
+def luhn(number: str) -> bool:
+    digits = [int(c) for c in number if c.isdigit()][::-1]
+    return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
+
+
+def test_pseudonyms_leave_no_value_readable_and_never_meet(spark):
+    rnd = random.Random(7)
+    digits = lambda n: "".join(rnd.choice("0123456789") for _ in range(n))
+    numbers = ["4" + digits(n - 1) for n in (13, 15, 16, 19) for _ in range(500)]
+    # numbers made up for the test, in many formats
+    phones = [f"({digits(n)}) {digits(3)}-{digits(4)}" for n in (2, 3, 4) for _ in range(100)]
+    phones += [f"+44 20 {digits(4)} {digits(4)}" for _ in range(100)] + [f"+{digits(3)} ({digits(4)}) {digits(3)}-{digits(4)}" for _ in range(100)]
+    rows = list(enumerate(dict.fromkeys(numbers + phones)))
+    got = {r.doc_id: r for r in pseudonymise(spark.createDataFrame(rows, "doc_id bigint, text string"), "k").collect()}
+    for i, text in rows:
+        found = text in phones or luhn(text)
+        assert got[i].n_replaced == found and (got[i].text != text) == found, (text, got[i])
+        assert re.sub(r"\d", "0", got[i].text) == re.sub(r"\d", "0", text)
+        assert text in phones or luhn(got[i].text) == found
+    assert len({r.text for r in got.values()}) == len(rows)
+
+
+def test_pseudonyms_spare_time_stamps_and_impossible_dates(spark, empty):
+    rows = [(1, "at 1712345678901 or 1712345678904"), (2, "on 2023-02-30"), (3, "sum +12 34 56")]
+    got = pseudonymise(spark.createDataFrame(rows, "doc_id bigint, text string"), "k").collect()
+    assert {(r.doc_id, r.text, r.n_replaced) for r in got} == {(i, t, 0) for i, t in rows}
+    assert pseudonymise(empty, "k").count() == 0
+
+
 def test_pseudonyms_of_hexadecimal_keys(spark):
     keys = ["0123456789ABCDEF" * 2, "0123456789abcdef" * 4, "0123456789abCDEF" * 2]  # made up for the test
     rows = [(i, f'TOKEN = "{k}"') for i, k in enumerate(keys)] + [(3, "A" * 40), (4, "1" * 40)]
