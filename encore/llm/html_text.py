@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 from encore.llm.common import text_or_empty
 from encore.operators.joins import checked_broadcast
 
+# Every alternative reads on to the next < at most or takes the rest of the page, so that broken pages take linear time.
+# A quote only opens a value after an equals sign.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"  # comments
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
+    r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"'=]++|=\s*\"[^\"]*\"|=\s*'[^']*'|[\"'=])*+)>"
+    r"|<[!?][^<>]*>",
     re.S | re.I,
 )
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -33,17 +36,34 @@ BLOCKS = set(
     "h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 REGIONS = set("address article aside details dialog div fieldset footer form header main nav section table ul ol dl".split())
-# Region names that never hold the article, as tags or in class, id and role.
-OUTSIDE = re.compile(
-    r"(?:^|[\s/._-])(?:nav|navigation|menu|header|footer|aside|sidebar|form|dialog|ad|ads|advert|advertisement|banner|promo|"
-    r"sponsored|cookie|cookies|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comment|comments|"
-    r"respond|breadcrumb|breadcrumbs|pagination|widget|toolbar|login|search)(?:$|[\s/._-])",
-    re.I,
+# Names of regions that never hold the article, as tags or in class, id and role.
+OUTSIDE_NAMES = (
+    "nav navigation menu header footer aside sidebar form dialog ad ads advert advertisement banner promo sponsored cookie "
+    "cookies consent notice popup modal newsletter subscribe share social related comment comments respond breadcrumb "
+    "breadcrumbs pagination widget toolbar login search"
+)
+OUTSIDE_PART, OUTSIDE_WHOLE = (
+    re.compile(rf"(?:^|[{ends}])(?:{'|'.join(OUTSIDE_NAMES.split())})(?:$|[{ends}])", re.I) for ends in (r"\s/._-", r"\s/.")
 )
 
 # Elements that a page marks as its article; their links don't make them navigation.
 MARKED = re.compile(r"(?:^|/)(?:article|main)\b")
 ARTICLE = re.compile(r"(?:^|/)article\b")
+ARTICLE_START = re.compile(r"(?:.*?/)?article\b[^/]*")
+
+
+@lru_cache(maxsize=100_000)
+def is_outside(region: str) -> bool:
+    """True for regions named as something else than content.
+
+    Parts of names count, as in `site-footer`.  On an article and around it
+    only whole names do: `comments` holds no article, but `search-results` and
+    `category-social` may.
+    """
+    around = ARTICLE_START.match(region)
+    if not around:
+        return bool(OUTSIDE_PART.search(region))
+    return bool(OUTSIDE_WHOLE.search(around[0]) or OUTSIDE_PART.search(region[around.end() :]))
 
 
 def blocks_of(page: str) -> Iterator[tuple[str, str, int]]:
@@ -174,7 +194,7 @@ def hash_of(text: str) -> int:
 
 def content_of(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
     """The blocks that can be main text: those of an article or main element, if there is one."""
-    blocks = [(r, t) for r, t in blocks if not OUTSIDE.search(r)]
+    blocks = [(r, t) for r, t in blocks if not is_outside(r)]
     return [(r, t) for r, t in blocks if MARKED.search(r)] or blocks
 
 

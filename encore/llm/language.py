@@ -29,19 +29,22 @@ def letters_of(text: str) -> str:
 
 
 def learn_dictionaries(labelled: DataFrame, documents: int = 600, chars: int = 400) -> dict[str, bytes]:
-    """Dictionary per value of `lang`, from about `documents` texts of `chars` characters each.
+    """Dictionary per value of `lang`, from about `documents` passages of `chars` characters.
 
     The sample is bounded whatever the size of the table: it is spread evenly
-    over each language's documents by a hash of the id.
+    over each language's documents by a hash of the id, and the passages over
+    the whole texts by a hash of the text.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return {}
     step = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, max(1, n // documents))])[F.col("lang")]
+    passages = F.greatest(F.ceil(F.length("text") / chars), F.lit(1))
+    start = (F.pmod(F.xxhash64("text"), passages) * chars + 1).cast("int")
     rows = (
         labelled.where(F.pmod(F.xxhash64("doc_id"), step) == 0)
-        .select("lang", F.xxhash64("doc_id", "text").alias("order"), F.substring("text", 1, chars).alias("text"))
+        .select("lang", F.xxhash64("doc_id", "text").alias("order"), F.substring("text", start, F.lit(chars)).alias("text"))
         .groupBy("lang")
         .agg(F.slice(F.array_sort(F.collect_list(F.struct("order", "text"))), 1, 2 * documents).alias("texts"))
         .collect()

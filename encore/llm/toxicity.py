@@ -45,14 +45,13 @@ def learn_insults(
     min_contexts: int = 5,
     min_log_odds: float = 3.5,
     max_clean_share: float = 0.03,
-    max_entries: int = 500,
 ) -> tuple[dict[str, float], float]:
     """(weights of words and of stems marked `*`, log-odds of any document).
 
     `labelled` has doc_id, text and toxic.  At most about `sample` documents of
     each label are used, spread evenly by a hash of the id.  An entry must
     occur after several different words, so that copies of one toxic document
-    don't make all its words insults.
+    don't make all its words insults.  The bounded sample bounds the entries.
     """
     labelled = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "text", F.col("toxic").cast("int"))
     counts = {r["toxic"]: r["count"] for r in labelled.select("toxic").groupBy("toxic").count().collect()}
@@ -85,8 +84,6 @@ def learn_insults(
         .withColumn("odds", odds)
         .where((F.col("contexts") >= min_contexts) & (F.col("odds") >= min_log_odds))
         .where(F.col("in_clean") <= max_clean_share * F.col("in_toxic"))
-        .orderBy(F.desc("contexts"), "entry")
-        .limit(max_entries)
         .collect()
     )
     # of stems that find the same words, the longest is the most exact
@@ -146,7 +143,7 @@ def toxicity_score(insults: dict[str, float], prior: float) -> Column:
                 begin = end - len(match) + 1
                 if begin <= done or (begin and text[begin - 1].isalpha()):
                     continue  # in a clause that is scored already, or inside a word
-                before = max(text.rfind(c, 0, begin) for c in ".!?;:\n")
+                before = max(text.rfind(c, max(done, 0), begin) for c in ".!?;:\n")
                 after = CLAUSE_END.search(text, end)
                 done = after.start() if after else len(text)
                 total += clause_weight(WORD.findall(text[before + 1 : done]), insults)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -222,6 +223,37 @@ def test_page_text(spark):
     assert texts == Counter([*[(i, f"Head {i}\n\nFirst & {i}\n\nSecond\n\nline") for i in range(12)], (20, ""), (21, "open text"), (21, "")])
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<article class="post category-social"><p>Own words.</p></article>', "Own words."),
+        ('<div id="search-results"><article><p>Own words.</p></article></div>', "Own words."),
+        ("<article><p title=it's>Own words.</p><p>It's more.</p></article>", "Own words.\n\nIt's more."),
+        ('<article><p>Own words.</p><section class="comments"><article class="comment"><p>Hi!</p></article></section></article>', "Own words."),
+        ('<div id="comments"><article><p>Hi!</p></article></div><p>Own words.</p>', "Own words."),
+        ("<article><p>Own words.</p><div class='share-bar'>Tell all</div></article>", "Own words."),
+        ("<p>Own words.</p><div class=site-footer>Imprint</div>", "Own words."),
+    ],
+)
+def test_names_of_regions_around_an_article(page, text):
+    assert html_text.select_blocks(page, None, None) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!", "<script ", "<p title='", '<p x="', "<!--", "<", "</div>", "<b =' \""])
+def test_broken_pages_take_linear_time(piece):
+    started = time.process_time()
+    html_text.select_blocks(piece * (1_000_000 // len(piece)), None, None)
+    assert time.process_time() - started < 10
+
+
+def test_toxicity_of_a_long_text_takes_linear_time(spark):
+    text = "you are a zorgo " * 60_000  # one clause with a made-up insult
+    rows = spark.createDataFrame([(text,), (text.replace("zorgo ", "zorgo. "),)], "text string")
+    started = time.monotonic()
+    scores = [r[0] for r in rows.select(toxicity.toxicity_score({"zorgo": 5.0}, -2.0)).collect()]
+    assert min(scores) > 0.99 and time.monotonic() - started < 20
+
+
 def test_page_text_with_inline_links(spark):
     menu = "<div><p><a href=/a>One page</a> <a href=/b>Another page</a></div>"
     pages = {
