@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import text_or_empty
+from encore.llm.common import stored, text_or_empty
 from encore.operators.joins import checked_broadcast
 
 # Every alternative reads on to the next < at most or takes the rest of the page, so that broken pages take linear time.
@@ -130,7 +130,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = 10, min_share: float = 0
         return pd.DataFrame({"content": contents, "blocks": rows})
 
     found = pages.select("host", tokens("html").alias("p")).select("host", "p.content", F.explode("p.blocks").alias("t"))
-    texts = (
+    # kept, as the counts below would parse the pages again
+    texts = stored(
         found.groupBy("host", "content", "t.region", F.xxhash64("t.text").alias("text"))
         .agg(F.sum("t.chars").alias("chars"), F.sum("t.links").alias("links"))
         .groupBy("host", "region", "text")
