@@ -7,10 +7,10 @@ so that any grain is read from them without the events.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.joins import skew_split_join
+from encore.operators.joins import checked_broadcast, skew_split_join
 
 
 def revenue_per_thousand(revenue: Column, users: Column) -> Column:
@@ -72,26 +72,59 @@ def slicer_measures(staged: DataFrame, listeners: DataFrame, tracks: DataFrame)
 
     by_month, by_country and by_genre tell which slicers are set; the others'
     columns are NULL.  A key that a dimension lists repeatedly has its smallest
-    value.  Each user has one country, so users are told apart only within the
-    settings of month and genre, and those of several countries add up.
+    value.  All events of a user come together once.  There the user's first
+    event of all, of each month, of each genre and of each month and genre are
+    marked, so that distinct users of any setting are sums of marks.  Each user
+    has one country, so users of several countries add up.
     """
-    country = listeners.groupBy("user_id").agg(F.min("country").alias("country"))
+    country = listeners.groupBy(F.col("user_id").alias("listener")).agg(F.min("country").alias("country"))
     genre = tracks.groupBy("track_id").agg(F.min("main_genre").alias("main_genre"))
-    sums = [F.sum("streams").alias("streams"), F.sum("revenue_cents").alias("revenue_cents")]
-    per_track = staged.groupBy(F.trunc("listen_date", "month").alias("month_start"), "user_id", "track_id").agg(
-        F.count(F.lit(1)).alias("streams"), F.coalesce(F.sum("revenue_cents"), F.lit(0)).alias("revenue_cents")
+    month, tag = "month_start", "main_genre"
+    events = staged.select(
+        # events without a user are spread over all tasks
+        F.coalesce("user_id", F.xxhash64("track_id", "listen_date", "listen_hour", "listen_duration_sec")).alias("listener"),
+        F.col("user_id").isNotNull().alias("known"),
+        F.trunc("listen_date", "month").alias(month),
+        "track_id",
+        "revenue_cents",
     )
-    per_genre = skew_split_join(per_track, genre, "track_id", "left").groupBy("user_id", "month_start", "main_genre").agg(*sums)
-    month, tag = F.col("month_start"), F.col("main_genre")
-    per_user = per_genre.groupingSets(
-        [["user_id", month, tag], ["user_id", month], ["user_id", tag], ["user_id"]], "user_id", month, tag
-    ).agg((F.grouping("month_start") == 0).alias("by_month"), (F.grouping("main_genre") == 0).alias("by_genre"), *sums)
-    settings = ["by_month", "by_genre", "month_start", "main_genre"]
-    users = F.count("user_id").alias("active_users")
-    per_country = skew_split_join(per_user, country, "user_id", "left").groupBy(*settings, "country").agg(*sums, users)
-    overall = per_country.groupBy(*settings).agg(*sums, F.sum("active_users").alias("active_users"))
-    columns = ["by_month", "by_country", "by_genre", "month_start", "country", "main_genre", "streams", "active_users", "revenue_cents"]
-    both = per_country.withColumn("by_country", F.lit(True)).select(*columns).union(
-        overall.withColumns({"by_country": F.lit(False), "country": F.lit(None).cast("string")}).select(*columns)
+    by_user = skew_split_join(events, genre, "track_id", "left").drop("track_id").repartition("listener")
+    user = ["listener", "known"]
+    in_time = Window.partitionBy(*user).orderBy(month, tag)
+    in_genre = Window.partitionBy(*user, tag).orderBy(month)
+    marked = (
+        by_user.withColumns({"nth": F.row_number().over(in_time), "last_month": F.lag(month).over(in_time)})
+        .withColumns({"nth_of_genre": F.row_number().over(in_genre), "last_of_genre": F.lag(month).over(in_genre)})
+        .select(
+            *user, month, tag, "revenue_cents",
+            (F.col("known") & (F.col("nth") == 1)).alias("first"),
+            (F.col("known") & ((F.col("nth") == 1) | ~F.col(month).eqNullSafe(F.col("last_month")))).alias("first_of_month"),
+            (F.col("known") & (F.col("nth_of_genre") == 1)).alias("first_of_genre"),
+            (F.col("known") & ((F.col("nth_of_genre") == 1) | ~F.col(month).eqNullSafe(F.col("last_of_genre")))).alias("first_of_both"),
+        )
     )
-    return both.withColumn("rpm", revenue_per_thousand(F.col("revenue_cents"), F.col("active_users")))
+    marks = ["first", "first_of_month", "first_of_genre", "first_of_both"]
+    finest = (
+        marked.join(checked_broadcast(country), "listener", "left")
+        .groupBy(month, F.when(F.col("known"), F.col("country")).alias("country"), tag)
+        .agg(
+            F.count(F.lit(1)).alias("streams"),
+            F.coalesce(F.sum("revenue_cents"), F.lit(0)).alias("revenue_cents"),
+            *[F.count_if(F.col(m)).alias(m) for m in marks],
+        )
+    )
+    settings = finest.cube(month, "country", tag).agg(
+        (F.grouping(month) == 0).alias("by_month"),
+        (F.grouping("country") == 0).alias("by_country"),
+        (F.grouping(tag) == 0).alias("by_genre"),
+        *[F.sum(c).alias(c) for c in ["streams", "revenue_cents", *marks]],
+    )
+    users = (
+        F.when(F.col("by_month") & F.col("by_genre"), F.col("first_of_both"))
+        .when(F.col("by_month"), F.col("first_of_month"))
+        .when(F.col("by_genre"), F.col("first_of_genre"))
+        .otherwise(F.col("first"))
+    )
+    return settings.select(
+        "by_month", "by_country", "by_genre", month, "country", tag, "streams", users.alias("active_users"), "revenue_cents"
+    ).withColumn("rpm", revenue_per_thousand(F.col("revenue_cents"), F.col("active_users")))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from encore.operators.findings import daily_breakout_alerts
-from encore.operators.reach import reach_bitmaps, reach_by
+from encore.operators.reach import reach_bitmaps, reach_by, slicer_measures
 from encore.operators.segments import skip_segments
 from encore.sources.warehouse import save_table
 
@@ -61,3 +61,30 @@ def test_bitmaps_count_users_of_any_grain_without_the_events(spark):
         got = reach_by(stored, *grain).drop("rpm").fillna(0, ["revenue_cents"])
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, direct.fillna(0, ["sum(revenue_cents)"]).collect()), key=str)
     assert [tuple(r) for r in reach_by(stored.limit(0)).collect()] == [(0, 0, 0, None)]
+
+
+def test_slicer_measures_shuffle_every_event_once(spark):
+    january, may = dt.date(2024, 1, 5), dt.date(2024, 5, 5)
+    events = spark.createDataFrame(
+        [(1, 10, january, 5), (1, 11, january, 1), (1, 10, may, None), (2, 10, may, 2), (None, 10, may, 3), (None, 99, None, 4), (1, 99, january, 1)],
+        "user_id bigint, track_id bigint, listen_date date, revenue_cents bigint",
+    ).withColumns({"listen_hour": F.lit(1), "listen_duration_sec": F.lit(1)})
+    listeners = spark.createDataFrame([(1, "Peru"), (1, "Spain"), (2, None), (None, "Chad")], "user_id bigint, country string")
+    tracks = spark.createDataFrame([(10, "Pop"), (11, "Rock"), (11, "Soul")], "track_id bigint, main_genre string")
+    measures = slicer_measures(events, listeners, tracks)
+    # the two dimensions, the events, and two sums over few groups
+    assert measures._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 5
+    rows = {tuple(r)[:-1] for r in measures.collect()}
+    assert {r[3:] for r in rows if r[:3] == (False, False, False)} == {(None, None, None, 7, 2, 16)}
+    assert {r[3:] for r in rows if r[:3] == (True, False, False)} == {
+        (dt.date(2024, 1, 1), None, None, 3, 1, 7),
+        (dt.date(2024, 5, 1), None, None, 3, 2, 5),
+        (None, None, None, 1, 0, 4),
+    }
+    assert {r[3:] for r in rows if r[:3] == (False, True, True)} == {
+        (None, "Peru", "Pop", 2, 1, 5),
+        (None, "Peru", "Rock", 1, 1, 1),
+        (None, "Peru", None, 1, 1, 1),
+        (None, None, "Pop", 2, 1, 5),
+        (None, None, None, 1, 0, 4),
+    }
