@@ -347,6 +347,24 @@ def test_repeated_passages(spark, odd, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_equal_a_search_of_all_windows(spark):
+    rng = random.Random(5)
+    known = [" " + " ".join(f"w{i}x{j}" for j in range(rng.randint(1, 9))) + "." for i in range(60)]
+    texts = [rng.sample(known, rng.randint(0, 12)) for _ in range(150)] + [known[:5]] * 40
+    seen, expected = set(), {}
+    for doc_id, text in enumerate(texts):
+        windows = {(i, j): tuple(text[i:j]) for j in range(len(text) + 1) for i in range(j - 1) if len("".join(text[i:j]).split()) >= 12}
+        gone = {k for (i, j), window in windows.items() if window in seen for k in range(i, j)}
+        seen |= set(windows.values())
+        expected[doc_id] = ("".join(s for k, s in enumerate(text) if k not in gone), len(gone))
+    documents = spark.createDataFrame([(i, "".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = remove_repeated_passages(documents.repartition(3))
+    # every text is searched once, and its runs are shuffled once
+    assert got._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {r.doc_id: (r.text, r.n_removed) for r in got.collect()} == expected
+    assert sum(n for _, n in expected.values()) > 200
+
+
 def test_repeated_passages_of_short_sentences(spark):
     talk = "".join(f"\n{w} {v}." for w, v in zip(WORDS, WORDS[9:27]))  # made-up dialogue of two words a line
     rows = [(1, "One." + talk + "\nTwo."), (2, "Three." + talk + "\nFour."), (3, "Five." + talk[: talk.index(".") + 1]), (4, "Six." + " Ha!" * 40)]
