@@ -42,36 +42,74 @@ class WordIds(dict):
     """Token ids of white-space separated words, as little-endian 32-bit bytes.
 
     The tokenizer's rules never reach across white space, so a text's ids are
-    those of its words.  Most words repeat; each is tokenized once.  ASCII
-    words are further taken apart at the borders the tokenizer itself splits
-    at, so that `The,` and `the` share an entry.  The table is emptied when it
-    holds `limit` entries, which affects speed only.
+    those of its words.  Most words repeat; each is tokenized once.  Words of
+    `plain` characters are further taken apart at the borders the tokenizer
+    itself splits at, so that `The,` and `the` share an entry, and only the
+    tokenizer's vocabulary model sees the runs: its normalizing and splitting
+    cost several times as much.
+
+    When the table holds `limit` entries, it is set aside and a new one begun,
+    which takes over the words still in use; the one set aside before is
+    dropped.  This bounds the memory and affects speed only.
     """
 
-    runs = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
+    # Latin and Cyrillic letters, digits and punctuation: each is lower-cased by itself and combines with no other
+    plain = "".join(
+        c
+        for c in map(chr, (*range(0x180), *range(0x400, 0x460), *range(0x2010, 0x2028)))
+        if not c.isspace() and len(c.lower()) == 1
+    )
+    letters = "".join(c for c in plain if c.isalpha() and c == c.lower())
+    digits = "".join(c for c in plain if c.isnumeric())
+    runs = re.compile(rf"[{letters}]+|[{digits}]|'(?:[stmd]|re|ve|ll)|[^{letters}{digits}]+")
+    unusual = re.compile(f"[^{re.escape(plain)}]")
     separators = "\x1c\x1d\x1e\x1f"  # white space to Python, but part of a word to the tokenizer
 
     def __init__(self, path: str, limit: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.lower = "Lowercase" in str(self.tokenizer.normalizer)
+        self.model = self.tokenizer.model
         self.limit = limit
+        self.older: dict[str, bytes] = {}
+        self.spelling = {ord(c): "".join(self.split(c)) for c in self.plain}  # as the vocabulary writes them
+        self.splits_at_runs = self.has_these_runs()
+
+    def split(self, text: str) -> list[str]:
+        """What the tokenizer hands to its vocabulary model for a text."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def has_these_runs(self) -> bool:
+        """Whether the tokenizer splits at the borders of `runs`, tried with every plain character."""
+        words = ["we're", "we've", "we'll", *(f"a{c}a1{c}{c}1!{c}!a'{c}a" for c in self.plain)]
+        expected = [run.translate(self.spelling) for word in words for run in self.runs.findall(word.lower())]
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        return self.split(" ".join(words)) == expected and all("<|" in token.content for token in added)
 
     def encode(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def encode_run(self, run: str) -> bytes:
+        tokens = self.model.tokenize(run.translate(self.spelling))
+        return np.array([token.id for token in tokens], "<u4").tobytes()
+
     def __missing__(self, word: str) -> bytes:
-        if self.lower and word.isascii() and "'" not in word and "<|" not in word:
-            parts = self.runs.findall(word.lower())
-            ids = b"".join(map(self.__getitem__, parts)) if parts != [word] else self.encode(word)
-        else:
-            ids = self.encode(word)
+        ids = self.older.get(word)
+        if ids is None:
+            if self.splits_at_runs and "<|" not in word and (word.isascii() or not self.unusual.search(word)):
+                lower = word.lower()
+                parts = [lower] if lower.isalpha() else self.runs.findall(lower)
+                ids = self.encode_run(word) if parts == [word] else b"".join(map(self.__getitem__, parts))
+            else:
+                ids = self.encode(word)
         self[word] = ids
         return ids
 
     def of_text(self, text: str) -> bytes:
         if len(self) > self.limit:
+            self.older = dict(self)
             self.clear()
         if any(c in text for c in self.separators):
             return b"".join(map(self.encode, re.findall(rf"(?:\S|[{self.separators}])+", text)))

@@ -166,6 +166,24 @@ def test_word_table_equals_the_tokenizer():
         assert np.frombuffer(words.of_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_plain_words_take_only_the_vocabulary_model(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, words = Tokenizer.from_file(path), packing.WordIds(path)
+    monkeypatch.setattr(words, "encode", None)  # the whole tokenizer, several times slower
+    for text in ["The café’s “Straße” isn't 42½ m² – they'RE sure", "Ёлка, МИР! Łódź's", "a''s 'tis rock'n'roll\x00 !'s _x_"]:
+        assert np.frombuffer(words.of_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_word_table_stays_small_and_right():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, words, rnd = Tokenizer.from_file(path), packing.WordIds(path, limit=50), random.Random(7)
+    characters = words.plain + "'strevlmd <|>" * 20 + "\u0301İΣς中\x85\x1c"
+    for _ in range(3000):
+        text = "".join(rnd.choices(characters, k=30))
+        assert np.frombuffer(words.of_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(words) <= 50 + 60 and len(words.older) <= 50 + 60  # a text is never cut short
+
+
 def test_benchmark_leaks(spark, odd, empty):
     item = prose(20, 40)
     changed = item.split()
